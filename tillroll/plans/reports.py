@@ -149,3 +149,67 @@ def invoice_totals(fact: DataFrame) -> DataFrame:
     return fact.groupBy("InvoiceNo").agg(
         F.count(F.lit(1)).cast("long").alias("lines"),
         F.sum(money(F.col("line_total"))).cast("double").alias("revenue"))
+
+
+# Reference statements of the reports in DuckDB SQL over the landed tables,
+# used by the tests. Money is summed as the same exact decimals the engine uses.
+def _reference(select: str) -> str:
+    from .star import star_sql
+    return star_sql(select)
+
+
+_MONEY = "CAST(sum(CAST({} AS DECIMAL(38, 12))) AS DOUBLE)"
+
+SUM_BY_MONTH_SQL = _reference(
+    f"SELECT year, month, {_MONEY.format('line_total')} AS revenue "
+    "FROM fact_orders JOIN dim_date USING (date_key) GROUP BY year, month")
+MONTHLY_REVENUE_SQL = _reference(
+    f"SELECT year, month, {_MONEY.format('line_total')} AS revenue "
+    "FROM fact_orders JOIN dim_date USING (date_key) GROUP BY year, month "
+    "ORDER BY year NULLS LAST, month NULLS LAST")
+SORT_MONTHS_SQL = MONTHLY_REVENUE_SQL
+MONTHLY_REVENUE_PERIODS_SQL = _reference(
+    "SELECT CASE WHEN year IS NOT NULL AND month IS NOT NULL "
+    "THEN lpad(CAST(year AS VARCHAR), 4, '0') || '-' || lpad(CAST(month AS VARCHAR), 2, '0') END AS period, "
+    f"year, month, {_MONEY.format('line_total')} AS revenue "
+    "FROM fact_orders JOIN dim_date USING (date_key) GROUP BY year, month "
+    "ORDER BY year NULLS LAST, month NULLS LAST")
+PERIOD_LABEL_SQL = _reference(
+    "SELECT year, month, CASE WHEN year IS NOT NULL AND month IS NOT NULL "
+    "THEN lpad(CAST(year AS VARCHAR), 4, '0') || '-' || lpad(CAST(month AS VARCHAR), 2, '0') END AS period "
+    "FROM fact_orders JOIN dim_date USING (date_key) GROUP BY year, month")
+SUM_BY_DESCRIPTION_SQL = _reference(
+    f"SELECT Description AS description, {_MONEY.format('line_total')} AS revenue "
+    "FROM fact_orders JOIN dim_products USING (product_key) GROUP BY 1")
+TOP_PRODUCTS_SQL = _reference(
+    f"SELECT Description AS description, {_MONEY.format('line_total')} AS revenue "
+    "FROM fact_orders JOIN dim_products USING (product_key) GROUP BY 1 "
+    "ORDER BY 2 DESC NULLS FIRST, 1 LIMIT 10")
+TOP_N_SQL = _reference(
+    f"SELECT Description AS description, {_MONEY.format('line_total')} AS revenue "
+    "FROM fact_orders JOIN dim_products USING (product_key) GROUP BY 1 "
+    "ORDER BY 2 DESC NULLS FIRST, 1 LIMIT 100")
+DAILY_REVENUE_SQL = _reference(
+    f"SELECT d.invoice_date, (SELECT {_MONEY.format('f.line_total')} FROM fact_orders f "
+    "WHERE f.date_key = d.date_key) AS revenue FROM dim_date d ORDER BY d.invoice_date NULLS LAST")
+REVENUE_BY_WEEKDAY_SQL = _reference(
+    f"SELECT weekday, {_MONEY.format('line_total')} AS revenue "
+    "FROM fact_orders JOIN dim_date USING (date_key) GROUP BY weekday ORDER BY weekday NULLS LAST")
+TOP_PRODUCTS_BY_MONTH_SQL = _reference(
+    "SELECT year, month, CAST(rank AS INT) AS rank, description, revenue FROM ("
+    f"SELECT year, month, Description AS description, {_MONEY.format('line_total')} AS revenue, "
+    "row_number() OVER (PARTITION BY year, month ORDER BY "
+    f"{_MONEY.format('line_total')} DESC NULLS FIRST, Description) AS rank "
+    "FROM fact_orders JOIN dim_date USING (date_key) JOIN dim_products USING (product_key) "
+    "GROUP BY year, month, Description) t WHERE rank <= 5")
+REVENUE_BY_COUNTRY_SQL = _reference(
+    f"SELECT c.Country AS country, {_MONEY.format('f.line_total')} AS revenue, "
+    "count(DISTINCT f.customer_key) AS customers "
+    "FROM fact_orders f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key GROUP BY 1")
+TOP_CUSTOMERS_SQL = _reference(
+    f"SELECT c.CustomerID, {_MONEY.format('f.line_total')} AS revenue "
+    "FROM fact_orders f JOIN dim_customers c ON f.customer_key = c.customer_key "
+    "GROUP BY c.CustomerID ORDER BY 2 DESC NULLS FIRST, 1 LIMIT 10")
+INVOICE_TOTALS_SQL = _reference(
+    f"SELECT InvoiceNo, count(*) AS lines, {_MONEY.format('line_total')} AS revenue "
+    "FROM fact_orders GROUP BY InvoiceNo")

@@ -190,3 +190,84 @@ def build_star(staging: DataFrame, star_dir: str) -> DataFrame:
 def read_star_dimensions(spark: SparkSession, star_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return tuple(spark.read.schema(schemas.STAR_TABLES[n]).parquet(f"{star_dir}/{n}.parquet")
                  for n in ("dim_customers", "dim_products", "dim_date"))
+
+
+# Reference statements of the star in DuckDB SQL over the landed tables, used
+# by the tests. Unpartitioned row_number() is fine for checking small tables
+# but is not how the engine computes keys.
+_STAR_CTES = {
+    "dim_customers": """
+SELECT CustomerID, arg_min_null(Country, row_id) AS Country,
+       CAST(row_number() OVER (ORDER BY min(row_id)) AS BIGINT) AS customer_key
+FROM staging WHERE CustomerID IS NOT NULL GROUP BY CustomerID""",
+    "dim_products": """
+SELECT StockCode, arg_min_null(Description, row_id) AS Description,
+       CAST(row_number() OVER (ORDER BY min(row_id)) AS BIGINT) AS product_key
+FROM staging GROUP BY StockCode""",
+    "dim_date": """
+SELECT CAST(d AS TIMESTAMP) AS invoice_date, min(row_id) + 1 AS date_key,
+       CAST(year(d) AS INT) AS year, CAST(month(d) AS INT) AS month,
+       CAST(day(d) AS INT) AS day, CAST(isodow(d) - 1 AS INT) AS weekday,
+       monthname(d) AS month_name
+FROM (SELECT CAST(InvoiceDate AS DATE) AS d, row_id FROM staging) t
+GROUP BY d ORDER BY d NULLS LAST""",
+    "fact_orders": """
+SELECT d.invoice_date, d.date_key, c.customer_key, p.product_key, s.InvoiceNo, s.Quantity,
+       s.UnitPrice, s.Quantity * s.UnitPrice AS line_total
+FROM staging s
+LEFT JOIN dim_customers c ON s.CustomerID = c.CustomerID
+LEFT JOIN dim_products p ON s.StockCode = p.StockCode
+LEFT JOIN dim_date d
+  ON CAST(CAST(s.InvoiceDate AS DATE) AS TIMESTAMP) IS NOT DISTINCT FROM d.invoice_date""",
+}
+
+
+def star_sql(select: str) -> str:
+    """``select`` over the reference star: staging and the four tables as named CTEs."""
+    from .staging import STAGING_SQL
+    ctes = ",\n".join(f"{name} AS ({body})" for name, body in _STAR_CTES.items())
+    return f"WITH staging AS ({STAGING_SQL}),\n{ctes}\n{select}"
+
+
+DIM_CUSTOMERS_SQL = star_sql("SELECT * FROM dim_customers")
+DIM_PRODUCTS_SQL = star_sql("SELECT * FROM dim_products")
+DIM_DATE_SQL = star_sql("SELECT * FROM dim_date ORDER BY invoice_date NULLS LAST")
+FACT_ORDERS_SQL = star_sql("SELECT * FROM fact_orders")
+DROP_GUESTS_SQL = star_sql("SELECT * FROM staging WHERE CustomerID IS NOT NULL")
+DEDUP_KEEP_FIRST_SQL = star_sql(
+    "SELECT * FROM staging QUALIFY row_number() OVER (PARTITION BY StockCode ORDER BY row_id) = 1")
+DENSE_SURROGATE_KEY_SQL = star_sql(
+    "SELECT StockCode, min(row_id) AS first_row_id, "
+    "CAST(row_number() OVER (ORDER BY min(row_id)) AS BIGINT) AS product_key "
+    "FROM staging GROUP BY StockCode")
+DISTINCT_DAYS_SQL = star_sql(
+    "SELECT CAST(CAST(InvoiceDate AS DATE) AS TIMESTAMP) AS invoice_date, min(row_id) AS first_row_id "
+    "FROM staging GROUP BY 1")
+POSITIONAL_DATE_KEY_SQL = star_sql("SELECT invoice_date, date_key FROM dim_date")
+SORT_DAYS_SQL = DIM_DATE_SQL
+LOOKUP_CUSTOMER_KEY_SQL = star_sql(
+    "SELECT s.row_id, s.CustomerID, c.customer_key FROM staging s "
+    "LEFT JOIN dim_customers c ON s.CustomerID = c.CustomerID")
+LOOKUP_PRODUCT_KEY_SQL = star_sql(
+    "SELECT s.row_id, s.StockCode, p.product_key FROM staging s "
+    "LEFT JOIN dim_products p ON s.StockCode = p.StockCode")
+LOOKUP_DATE_KEY_SQL = star_sql(
+    "SELECT s.row_id, d.invoice_date, d.date_key FROM staging s LEFT JOIN dim_date d "
+    "ON CAST(CAST(s.InvoiceDate AS DATE) AS TIMESTAMP) IS NOT DISTINCT FROM d.invoice_date")
+JOIN_FACT_DATE_SQL = star_sql(
+    "SELECT f.date_key, f.customer_key, f.product_key, f.InvoiceNo, f.Quantity, f.UnitPrice, "
+    "f.line_total, f.invoice_date, d.year, d.month, d.day, d.weekday, d.month_name "
+    "FROM fact_orders f JOIN dim_date d ON f.date_key = d.date_key")
+JOIN_FACT_PRODUCT_SQL = star_sql(
+    "SELECT f.product_key, f.invoice_date, f.date_key, f.customer_key, f.InvoiceNo, f.Quantity, "
+    "f.UnitPrice, f.line_total, p.Description "
+    "FROM fact_orders f JOIN dim_products p ON f.product_key = p.product_key")
+TRUNCATE_TO_DAY_SQL = star_sql(
+    "SELECT row_id, CAST(CAST(InvoiceDate AS DATE) AS TIMESTAMP) AS invoice_date FROM staging")
+DATE_PARTS_SQL = star_sql(
+    "SELECT row_id, CAST(year(InvoiceDate) AS INT) AS year, CAST(month(InvoiceDate) AS INT) AS month, "
+    "CAST(day(InvoiceDate) AS INT) AS day FROM staging")
+WEEKDAY_SQL = star_sql("SELECT row_id, CAST(isodow(InvoiceDate) - 1 AS INT) AS weekday FROM staging")
+MONTH_NAME_SQL = star_sql("SELECT row_id, monthname(InvoiceDate) AS month_name FROM staging")
+LINE_TOTAL_SQL = star_sql(
+    "SELECT row_id, CAST(Quantity AS DOUBLE) * UnitPrice AS line_total FROM staging")

@@ -147,3 +147,36 @@ def date_text_cells(cells: DataFrame, sheet: int | str = 0) -> DataFrame:
     return body.select("source_file", F.col("row_num").cast("long"),
                        F.col("value").alias("text"),
                        parse_invoice_time(F.col("value")).alias("parsed"))
+
+
+# Reference statements in DuckDB SQL over the landed tables, used by the tests.
+STRINGIFY_CODES_SQL = """
+WITH header AS (
+  SELECT source_file, col_num, value AS "column" FROM sheet_cells
+  WHERE sheet_index = 0 AND row_num = 1 AND value IN ('InvoiceNo', 'StockCode')
+)
+SELECT c.source_file, c.row_num, h."column",
+  CASE WHEN c.cell_type IN ('s', 'inlineStr', 'str') THEN c.value
+       WHEN c.cell_type = 'e' THEN 'nan'
+       WHEN c.cell_type = 'n' THEN
+         CASE WHEN TRY_CAST(c.value AS DOUBLE) IS NULL THEN c.value
+              WHEN TRY_CAST(c.value AS DOUBLE) = floor(TRY_CAST(c.value AS DOUBLE))
+                THEN CAST(CAST(TRY_CAST(c.value AS DOUBLE) AS HUGEINT) AS VARCHAR)
+              ELSE CAST(TRY_CAST(c.value AS DOUBLE) AS VARCHAR) END
+       WHEN c.cell_type = 'b' THEN CASE WHEN c.value IN ('1', 'true', 'TRUE') THEN 'True' ELSE 'False' END
+       ELSE coalesce(c.value, 'nan') END AS code
+FROM sheet_cells c JOIN header h ON c.source_file = h.source_file AND c.col_num = h.col_num
+WHERE c.sheet_index = 0 AND c.row_num >= 2
+"""
+
+PARSE_TIMESTAMP_SQL = """
+WITH header AS (
+  SELECT source_file, col_num FROM sheet_cells
+  WHERE sheet_index = 0 AND row_num = 1 AND value = 'InvoiceDate'
+)
+SELECT c.source_file, c.row_num, c.value AS text,
+  coalesce(try_strptime(c.value, '%Y-%m-%d %H:%M:%S'), try_strptime(c.value, '%m/%d/%Y %H:%M'),
+           error('undated text in a date column: ' || c.value)) AS parsed
+FROM sheet_cells c JOIN header h ON c.source_file = h.source_file AND c.col_num = h.col_num
+WHERE c.sheet_index = 0 AND c.row_num >= 2 AND c.cell_type IN ('s', 'inlineStr', 'str')
+"""
