@@ -52,7 +52,7 @@ def weekday(ts: Column) -> Column:
 def month_name(ts: Column) -> Column:
     """Full English month name, independent of any locale setting."""
     names = F.array(*[F.lit(n) for n in MONTH_NAMES])
-    return F.element_at(names, F.month(ts))
+    return F.when(ts.isNotNull(), F.element_at(names, F.month(ts)))
 
 
 def period_label(year_col: Column, month_col: Column) -> Column:

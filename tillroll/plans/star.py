@@ -17,6 +17,7 @@ from ..functions import dates
 from ..functions.numbers import line_total
 from ..operators.joins import broadcast_if_small, lookup_key
 from ..operators.ordering import dense_keys, first_appearance
+from ..workspace import materialize
 
 STAR_TABLE_NAMES = ("dim_customers", "dim_products", "dim_date", "fact_orders")
 
@@ -142,10 +143,14 @@ class Star:
 
 
 def build_star_frames(staging: DataFrame) -> Star:
-    """The star over staging; dimensions are keyed on checkpointed positions."""
+    """The star over staging; dimensions are keyed on checkpointed positions.
+
+    All three dimensions are written under the checkpoint folder once, so the
+    fact's lookups and every report read them instead of re-aggregating staging.
+    """
     dc = dim_customers(staging)
     dp = dim_products(staging)
-    dd = dim_date(staging)
+    dd = sort_days(materialize(dim_date(staging), "dim-date"))
     return Star(dc, dp, dd, fact_orders(staging, dc, dp, dd))
 
 

@@ -133,7 +133,8 @@ def code_cells(cells: DataFrame, sheet: int | str = 0) -> DataFrame:
                .select("source_file", "col_num", F.col("value").alias("column")))
     body = chosen.where(F.col("row_num") >= 2).join(
         broadcast_if_small(headers), ["source_file", "col_num"])
-    code = F.coalesce(cell_text(F.col("cell_type"), F.col("value")), F.lit("nan"))
+    code = F.when(F.col("cell_type") == ERROR_CELL, F.lit("nan")).otherwise(
+        cell_text(F.col("cell_type"), F.col("value")))
     return body.select("source_file", F.col("row_num").cast("long"), "column", code.alias("code"))
 
 
@@ -164,7 +165,7 @@ SELECT c.source_file, c.row_num, h."column",
                 THEN CAST(CAST(TRY_CAST(c.value AS DOUBLE) AS HUGEINT) AS VARCHAR)
               ELSE CAST(TRY_CAST(c.value AS DOUBLE) AS VARCHAR) END
        WHEN c.cell_type = 'b' THEN CASE WHEN c.value IN ('1', 'true', 'TRUE') THEN 'True' ELSE 'False' END
-       ELSE coalesce(c.value, 'nan') END AS code
+       ELSE c.value END AS code
 FROM sheet_cells c JOIN header h ON c.source_file = h.source_file AND c.col_num = h.col_num
 WHERE c.sheet_index = 0 AND c.row_num >= 2
 """

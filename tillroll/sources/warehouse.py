@@ -84,7 +84,7 @@ class Warehouse:
                 return True
             except Exception:
                 return False
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"`{self.database}`.`{table}`")
 
     def base_tables(self) -> list[str]:
         """Names of the warehouse's base tables, views and temporary tables excluded."""

@@ -43,7 +43,18 @@ PROGRESS = T.StructType([
     T.StructField("lines", T.LongType()),
 ])
 
-TABLES = ("staging", "dim_customers", "dim_products", "dim_date", "fact_orders")
+ROLLUP_MONTHS = T.StructType([
+    T.StructField("year", T.IntegerType()),
+    T.StructField("month", T.IntegerType()),
+    T.StructField("partial", T.DecimalType(38, 12)),
+])
+ROLLUP_PRODUCTS = T.StructType([
+    T.StructField("product_key", T.LongType()),
+    T.StructField("partial", T.DecimalType(38, 12)),
+])
+
+# Batch id of the empty partition that creates each state folder.
+SEED_BATCH = -1
 
 
 def _with_batch(schema: T.StructType) -> T.StructType:
@@ -64,6 +75,7 @@ class IncrementalStar:
         self.lines = lines
         self.cells = cells
         self.warehouse = warehouse
+        self._seed()
 
     # --- storage layout ---------------------------------------------------------------
 
@@ -73,13 +85,22 @@ class IncrementalStar:
     def _batch_path(self, name: str, batch_id: int) -> str:
         return f"{self.path(name)}/{BATCH}={batch_id}"
 
+    def _schemas(self) -> dict[str, T.StructType]:
+        return {"progress": PROGRESS, "staging": schemas.STAGING, **schemas.STAR_TABLES,
+                "rollup_months": ROLLUP_MONTHS, "rollup_products": ROLLUP_PRODUCTS}
+
+    def _seed(self) -> None:
+        """Create every state folder with an empty partition, so reads always find it.
+
+        The seed partition has a batch id that is never committed, so it never
+        contributes rows; an existing folder is left as it is.
+        """
+        for name, schema in self._schemas().items():
+            (self.spark.createDataFrame([], schema).write.mode("ignore")
+             .parquet(self._batch_path(name, SEED_BATCH)))
+
     def _read_all(self, name: str, schema: T.StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(_with_batch(schema)).parquet(self.path(name))
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err):
-                return self.spark.createDataFrame([], _with_batch(schema))
-            raise
+        return self.spark.read.schema(_with_batch(schema)).parquet(self.path(name))
 
     def progress(self) -> DataFrame:
         """(source_file, arrived_at, lines, batch_id) of every committed workbook."""
@@ -195,9 +216,7 @@ class IncrementalStar:
 
     def rollup(self, name: str) -> DataFrame:
         """Committed per-batch partials of ``rollup_months`` or ``rollup_products``."""
-        keys = ([T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())]
-                if name == "rollup_months" else [T.StructField("product_key", T.LongType())])
-        schema = T.StructType(keys + [T.StructField("partial", T.DecimalType(38, 12))])
+        schema = ROLLUP_MONTHS if name == "rollup_months" else ROLLUP_PRODUCTS
         done = self.progress().select(BATCH).distinct()
         return (self._read_all(name, schema)
                 .join(broadcast_if_small(done), BATCH, "left_semi").drop(BATCH))
