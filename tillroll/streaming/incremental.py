@@ -228,13 +228,18 @@ class IncrementalStar:
         batch overwrites only its own partition and is never loaded twice.
         """
         for name in ("dim_customers", "dim_products", "dim_date", "fact_orders"):
-            rows = star_rows[name].withColumn(LOAD_BATCH, F.lit(batch_id).cast("long"))
             target = self.warehouse.qualified(name)
             if not self.warehouse.exists(name):
-                rows.write.partitionBy(LOAD_BATCH).format("parquet").saveAsTable(target)
-            else:
-                (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .insertInto(target))
+                empty = star_rows[name].limit(0).withColumn(LOAD_BATCH, F.lit(None).cast("long"))
+                empty.write.partitionBy(LOAD_BATCH).format("parquet").saveAsTable(target)
+            view = f"_tillroll_batch_{name}_{batch_id}"
+            star_rows[name].createOrReplaceTempView(view)
+            try:
+                # A static partition: only this batch's rows are replaced.
+                self.spark.sql(f"INSERT OVERWRITE TABLE {target} PARTITION ({LOAD_BATCH} = {int(batch_id)}) "
+                               f"SELECT * FROM {view}")
+            finally:
+                self.spark.catalog.dropTempView(view)
 
     def warehouse_table(self, name: str) -> DataFrame:
         """A warehouse table appended by this pipeline, batches of committed loads only."""
