@@ -34,6 +34,16 @@ def read_log(spark: SparkSession, data_dir: str, sheet: int | str = 0) -> DataFr
     return log_from(lines, decoded)
 
 
+def read_workbook_log(spark: SparkSession, path: str, sheet: int | str = 0,
+                      pattern: str = "*.xlsx") -> DataFrame:
+    """All rows of the ``.xlsx`` workbooks under ``path``, in the raw line layout."""
+    from ..sources import xlsx
+    no_lines = spark.createDataFrame([], schemas.INVOICE_LINES)
+    decoded = decode_cells(xlsx.read_cells(spark, path, pattern),
+                           xlsx.read_listing(spark, path, pattern), sheet)
+    return log_from(no_lines, decoded)
+
+
 def log_from(lines: DataFrame, decoded: DataFrame) -> DataFrame:
     """Union read rows and decoded rows, tagging read rows with a scan tiebreak."""
     return (lines.select(*LOG_FIELDS).withColumn(_TIE, F.monotonically_increasing_id())
