@@ -53,10 +53,10 @@ def with_positions(df: DataFrame, order_by: Sequence[str | Column], out_col: str
              .groupBy(_PART).agg(F.count(F.lit(1)).alias("_rows")))
     # One row per sort partition: the single-partition window and the broadcast
     # below are bounded by the partition count, not by the data.
-    starts = parts.select(
+    starts = materialize(parts.select(
         _PART,
         F.coalesce(F.sum("_rows").over(Window.orderBy(_PART).rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias(_START))
+            Window.unboundedPreceding, -1)), F.lit(0)).alias(_START)), f"{name}-starts")
     base = start if isinstance(start, Column) else F.lit(start)
     return (stable.withColumn(_PART, F.shiftright(seq, 33))
             .join(F.broadcast(starts), _PART)
