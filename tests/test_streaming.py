@@ -36,6 +36,8 @@ def split_listing(data_dir, landing, parts):
     for k in range(parts):
         path = os.path.join(landing, f"listing_{k}.parquet")
         pq.write_table(listing.slice(bounds[k], bounds[k + 1] - bounds[k]), path)
+        # Listing files land in arrival order; the stream takes them by modification time.
+        os.utime(path, (1_700_000_000 + 60 * k, 1_700_000_000 + 60 * k))
         paths.append(path)
     return paths
 
@@ -120,6 +122,6 @@ def test_replayed_batch_is_skipped(spark, streamed):
     _, inc = streamed
     before = inc.table("staging").count()
     committed = inc.progress().agg(F.min("batch_id")).first()[0]
-    inc.process_batch(spark.createDataFrame([], tables.workbook_files(spark, "x").schema
-                                            if False else inc.progress().schema), committed)
+    from tillroll import schemas
+    inc.process_batch(spark.createDataFrame([], schemas.WORKBOOK_FILES), committed)
     assert inc.table("staging").count() == before

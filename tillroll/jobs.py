@@ -210,74 +210,79 @@ def star_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- reports ---------------------------------------------------------------------------
 
+# Fact columns each report family reads; only the key lookups they need are made.
+BY_DAY = ("date_key", "line_total")
+BY_PRODUCT = ("product_key", "line_total")
+BY_CUSTOMER = ("customer_key", "line_total")
+
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     star = LogRun(spark, data_dir).star
-    return reports.monthly_revenue(star.fact_orders, star.dim_date)
+    return reports.monthly_revenue(star.fact(BY_DAY), star.dim_date)
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     star = LogRun(spark, data_dir).star
-    return reports.top_products(star.fact_orders, star.dim_products, 10)
+    return reports.top_products(star.fact(BY_PRODUCT), star.dim_products, 10)
 
 
 def monthly_revenue_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     star = LogRun(spark, data_dir).star
-    return reports.monthly_revenue_periods(star.fact_orders, star.dim_date)
+    return reports.monthly_revenue_periods(star.fact(BY_DAY), star.dim_date)
 
 
 def period_label(spark: SparkSession, data_dir: str) -> DataFrame:
     star = LogRun(spark, data_dir).star
-    return reports.period_label(reports.monthly_revenue(star.fact_orders, star.dim_date))
+    return reports.period_label(reports.monthly_revenue(star.fact(BY_DAY), star.dim_date))
 
 
 def sum_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     star = LogRun(spark, data_dir).star
-    return reports.sum_by_month(star.fact_orders, star.dim_date)
+    return reports.sum_by_month(star.fact(BY_DAY), star.dim_date)
 
 
 def sort_months(spark: SparkSession, data_dir: str) -> DataFrame:
     star = LogRun(spark, data_dir).star
-    return reports.sort_months(reports.sum_by_month(star.fact_orders, star.dim_date))
+    return reports.sort_months(reports.sum_by_month(star.fact(BY_DAY), star.dim_date))
 
 
 def sum_by_description(spark: SparkSession, data_dir: str) -> DataFrame:
     star = LogRun(spark, data_dir).star
-    return reports.sum_by_description(star.fact_orders, star.dim_products)
+    return reports.sum_by_description(star.fact(BY_PRODUCT), star.dim_products)
 
 
 def top_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 descriptions with the largest revenue."""
     star = LogRun(spark, data_dir).star
-    return reports.top_n(reports.sum_by_description(star.fact_orders, star.dim_products), 100)
+    return reports.top_n(reports.sum_by_description(star.fact(BY_PRODUCT), star.dim_products), 100)
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     star = LogRun(spark, data_dir).star
-    return reports.daily_revenue(star.fact_orders, star.dim_date)
+    return reports.daily_revenue(star.fact(BY_DAY), star.dim_date)
 
 
 def revenue_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     star = LogRun(spark, data_dir).star
-    return reports.revenue_by_weekday(star.fact_orders, star.dim_date)
+    return reports.revenue_by_weekday(star.fact(BY_DAY), star.dim_date)
 
 
 def top_products_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     star = LogRun(spark, data_dir).star
-    return reports.top_products_by_month(star.fact_orders, star.dim_date, star.dim_products, 5)
+    return reports.top_products_by_month(star.fact(("date_key", "product_key", "line_total")), star.dim_date, star.dim_products, 5)
 
 
 def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     star = LogRun(spark, data_dir).star
-    return reports.revenue_by_country(star.fact_orders, star.dim_customers)
+    return reports.revenue_by_country(star.fact(BY_CUSTOMER), star.dim_customers)
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     star = LogRun(spark, data_dir).star
-    return reports.top_customers(star.fact_orders, star.dim_customers, 10)
+    return reports.top_customers(star.fact(BY_CUSTOMER), star.dim_customers, 10)
 
 
 def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.invoice_totals(LogRun(spark, data_dir).star.fact_orders)
+    return reports.invoice_totals(LogRun(spark, data_dir).star.fact(("InvoiceNo", "line_total")))
 
 
 # --- audits and estimates --------------------------------------------------------------

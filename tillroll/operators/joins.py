@@ -26,20 +26,22 @@ def broadcast_row_limit(df: DataFrame) -> int:
     return int(conf) if conf else BROADCAST_ROW_LIMIT
 
 
-def broadcast_if_small(df: DataFrame, limit_rows: int | None = None) -> DataFrame:
+def broadcast_if_small(df: DataFrame, limit_rows: int | None = None,
+                       known_rows: int | None = None) -> DataFrame:
     """``F.broadcast(df)`` when ``df`` has at most ``limit_rows`` rows, else ``df``.
 
-    Counting is one cheap job over an already small, usually materialised
-    table; beyond the limit the caller's join falls back to a shuffle join.
+    ``known_rows`` is a count already measured (for example while the table was
+    written); otherwise counting is one cheap job over an already small table.
+    Beyond the limit the caller's join falls back to a shuffle join.
     """
     limit_rows = broadcast_row_limit(df) if limit_rows is None else limit_rows
-    rows = df.limit(limit_rows + 1).count()
+    rows = known_rows if known_rows is not None else df.limit(limit_rows + 1).count()
     return F.broadcast(df) if rows <= limit_rows else df
 
 
 def lookup_key(facts: DataFrame, dim: DataFrame, natural_key: str, surrogate_key: str,
                spread_col: Column | None = None, null_matches: bool = False,
-               limit_rows: int | None = None) -> DataFrame:
+               limit_rows: int | None = None, dim_rows: int | None = None) -> DataFrame:
     """Left-join ``dim``'s ``surrogate_key`` onto ``facts`` by ``natural_key``.
 
     Every fact row is kept exactly once (``dim`` has one row per natural key).
@@ -47,9 +49,10 @@ def lookup_key(facts: DataFrame, dim: DataFrame, natural_key: str, surrogate_key
     otherwise null keys get a null surrogate key without taking part in the
     join. ``spread_col`` (any well-distributed column) spreads those rows over
     many shuffle partitions when the dimension is too large to broadcast.
+    ``dim_rows`` is the dimension's row count when already known.
     """
     dim = dim.select(F.col(natural_key).alias("_dim_nk"), F.col(surrogate_key))
-    small = broadcast_if_small(dim, limit_rows)
+    small = broadcast_if_small(dim, limit_rows, dim_rows)
     broadcast = small is not dim
     if null_matches:
         cond = facts[natural_key].eqNullSafe(small["_dim_nk"])

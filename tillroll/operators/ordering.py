@@ -26,7 +26,6 @@ from ..workspace import materialize
 
 _SEQ = "_seq"
 _PART = "_part"
-_INDEX = "_index"
 _START = "_start"
 _LOW_BITS = (1 << 33) - 1  # monotonically_increasing_id keeps the row index in the low 33 bits
 

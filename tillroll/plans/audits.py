@@ -7,7 +7,7 @@ second descriptions of a code, the second countries of a customer).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numbers import money
@@ -41,15 +41,19 @@ def file_line_counts(staging: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def _value_conflicts(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """(key, value, lines, kept) for keys seen with two or more distinct values."""
+    """(key, value, lines, kept) for keys seen with two or more distinct values.
+
+    Per-key totals are a partial aggregate over the (key, value) pairs joined
+    back on the key, so even a key with millions of distinct values is spread
+    over many tasks rather than held in one window partition.
+    """
     pairs = rows.groupBy(key, value).agg(
         F.count(F.lit(1)).cast("long").alias("lines"),
         F.min("row_id").alias("_first"))
-    # One window partition per key, holding one row per distinct value of it.
-    per_key = Window.partitionBy(key)
-    return (pairs.withColumn("_values", F.count(F.lit(1)).over(per_key))
-            .withColumn("_key_first", F.min("_first").over(per_key))
-            .where(F.col("_values") >= 2)
+    per_key = (pairs.groupBy(F.col(key).alias("_key"))
+               .agg(F.count(F.lit(1)).alias("_values"), F.min("_first").alias("_key_first"))
+               .where(F.col("_values") >= 2))
+    return (pairs.join(per_key, pairs[key].eqNullSafe(per_key["_key"]), "inner")
             .select(key, value, "lines", (F.col("_first") == F.col("_key_first")).alias("kept")))
 
 

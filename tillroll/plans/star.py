@@ -9,6 +9,8 @@ total as its measure.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from ..functions import dates
 from ..functions.numbers import line_total
 from ..operators.joins import broadcast_if_small, lookup_key
 from ..operators.ordering import dense_keys, first_appearance
-from ..workspace import materialize
+from ..workspace import materialize_counted
 
 STAR_TABLE_NAMES = ("dim_customers", "dim_products", "dim_date", "fact_orders")
 
@@ -80,35 +82,53 @@ def dim_date(staging: DataFrame) -> DataFrame:
     return sort_days(date_attributes(positional_date_key(staging)))
 
 
-def fact_orders(staging: DataFrame, dim_cust: DataFrame, dim_prod: DataFrame,
-                dim_day: DataFrame) -> DataFrame:
-    """Every staging row with its surrogate keys and line total."""
+FACT_COLUMNS = tuple(schemas.FACT_ORDERS.fieldNames())
+
+
+def fact_orders(staging: DataFrame, dim_cust: DataFrame | None, dim_prod: DataFrame | None,
+                dim_day: DataFrame | None, dim_rows: dict[str, int] | None = None,
+                columns: tuple[str, ...] | list[str] | None = None) -> DataFrame:
+    """Every staging row with its surrogate keys and line total.
+
+    ``columns`` selects fact columns (default: all, in table order); a key
+    lookup whose column is not wanted is not performed, which is exact because
+    each lookup is a many-to-one left join that never changes the row count.
+    ``dim_rows`` holds dimension row counts already measured, by table name.
+    """
+    wanted = list(columns or FACT_COLUMNS)
+    counts = dim_rows or {}
     rows = staging.select(
         "row_id", "CustomerID", "StockCode", "InvoiceNo", "Quantity", "UnitPrice",
         dates.truncate_to_day(F.col("InvoiceDate")).alias("invoice_date"))
-    keyed = lookup_date_key(
-        lookup_product_key(lookup_customer_key(rows, dim_cust), dim_prod), dim_day)
-    return keyed.select(
-        "invoice_date", "date_key", "customer_key", "product_key", "InvoiceNo", "Quantity",
-        "UnitPrice", line_total(F.col("Quantity"), F.col("UnitPrice")).alias("line_total"))
-
-
-def lookup_customer_key(rows: DataFrame, dim_cust: DataFrame) -> DataFrame:
+    if "customer_key" in wanted:
+        rows = lookup_customer_key(rows, dim_cust, counts.get("dim_customers"))
+    if "product_key" in wanted:
+        rows = lookup_product_key(rows, dim_prod, counts.get("dim_products"))
+    if "date_key" in wanted:
+        rows = lookup_date_key(rows, dim_day, counts.get("dim_date"))
+    exprs = {c: F.col(c) for c in FACT_COLUMNS}
+    exprs["line_total"] = line_total(F.col("Quantity"), F.col("UnitPrice")).alias("line_total")
+    return rows.select(*[exprs[c] for c in wanted])
+
+
+def lookup_customer_key(rows: DataFrame, dim_cust: DataFrame, dim_rows: int | None = None) -> DataFrame:
     """Attach ``customer_key``; guests keep a null key and never enter the join."""
     return lookup_key(rows, dim_cust, "CustomerID", "customer_key",
-                      spread_col=F.col("row_id"))
+                      spread_col=F.col("row_id"), dim_rows=dim_rows)
 
 
-def lookup_product_key(rows: DataFrame, dim_prod: DataFrame) -> DataFrame:
+def lookup_product_key(rows: DataFrame, dim_prod: DataFrame, dim_rows: int | None = None) -> DataFrame:
     """Attach ``product_key`` by exact, case-sensitive stock code."""
-    return lookup_key(rows, dim_prod, "StockCode", "product_key", spread_col=F.col("row_id"))
+    return lookup_key(rows, dim_prod, "StockCode", "product_key", spread_col=F.col("row_id"),
+                      dim_rows=dim_rows)
 
 
-def lookup_date_key(rows: DataFrame, dim_day: DataFrame) -> DataFrame:
+def lookup_date_key(rows: DataFrame, dim_day: DataFrame, dim_rows: int | None = None) -> DataFrame:
     """Attach ``date_key`` by day; a null day matches the dimension's null row."""
     if "invoice_date" not in rows.columns:
         rows = rows.withColumn("invoice_date", dates.truncate_to_day(F.col("InvoiceDate")))
-    return lookup_key(rows, dim_day, "invoice_date", "date_key", null_matches=True)
+    return lookup_key(rows, dim_day, "invoice_date", "date_key", null_matches=True,
+                      dim_rows=dim_rows)
 
 
 def join_fact_date(fact: DataFrame, dim_day: DataFrame) -> DataFrame:
@@ -141,17 +161,57 @@ class Star:
         return {"dim_customers": self.dim_customers, "dim_products": self.dim_products,
                 "dim_date": self.dim_date, "fact_orders": self.fact_orders}
 
+    def fact(self, columns: list[str] | tuple[str, ...]) -> DataFrame:
+        """The fact's ``columns`` only."""
+        return self.fact_orders.select(*columns)
 
-def build_star_frames(staging: DataFrame) -> Star:
-    """The star over staging; dimensions are keyed on checkpointed positions.
 
-    All three dimensions are written under the checkpoint folder once, so the
-    fact's lookups and every report read them instead of re-aggregating staging.
+class StarBuild(Star):
+    """The star over staging, each table built on first use.
+
+    Dimensions are written under the checkpoint folder once, with their row
+    counts measured during the write, so the fact's lookups and every report
+    read them instead of re-aggregating staging, and broadcast decisions need
+    no extra counting job.
     """
-    dc = dim_customers(staging)
-    dp = dim_products(staging)
-    dd = sort_days(materialize(dim_date(staging), "dim-date"))
-    return Star(dc, dp, dd, fact_orders(staging, dc, dp, dd))
+
+    def __init__(self, staging: DataFrame):
+        self.staging = staging
+        self.rows: dict[str, int] = {}
+
+    def _keep(self, name: str, df: DataFrame) -> DataFrame:
+        saved, self.rows[name] = materialize_counted(df, name.replace("_", "-"))
+        return saved
+
+    @cached_property
+    def dim_customers(self) -> DataFrame:
+        return self._keep("dim_customers", dim_customers(self.staging))
+
+    @cached_property
+    def dim_products(self) -> DataFrame:
+        return self._keep("dim_products", dim_products(self.staging))
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return sort_days(self._keep("dim_date", date_attributes(positional_date_key(self.staging))))
+
+    @cached_property
+    def fact_orders(self) -> DataFrame:
+        return self.fact(FACT_COLUMNS)
+
+    def fact(self, columns: list[str] | tuple[str, ...]) -> DataFrame:
+        """Fact columns, performing only the key lookups those columns need."""
+        return fact_orders(
+            self.staging,
+            self.dim_customers if "customer_key" in columns else None,
+            self.dim_products if "product_key" in columns else None,
+            self.dim_date if "date_key" in columns else None,
+            self.rows, columns)
+
+
+def build_star_frames(staging: DataFrame) -> StarBuild:
+    """The star over staging; tables are built when first used."""
+    return StarBuild(staging)
 
 
 def read_star(spark: SparkSession, star_dir: str) -> Star:
@@ -179,13 +239,12 @@ def build_star(staging: DataFrame, star_dir: str) -> DataFrame:
     """
     spark = staging.sparkSession
     star_dir = star_dir.rstrip("/")
+    built = StarBuild(staging)
     counts = {}
-    for name, frame in (("dim_customers", dim_customers(staging)),
-                        ("dim_products", dim_products(staging)),
-                        ("dim_date", dim_date(staging))):
-        counts[name] = write_table(frame, f"{star_dir}/{name}.parquet")
+    for name in ("dim_customers", "dim_products", "dim_date"):
+        counts[name] = write_table(getattr(built, name), f"{star_dir}/{name}.parquet")
     saved = read_star_dimensions(spark, star_dir)
-    fact = fact_orders(staging, *saved)
+    fact = fact_orders(staging, *saved, dim_rows=counts)
     counts["fact_orders"] = write_table(fact, f"{star_dir}/fact_orders.parquet")
     return spark.createDataFrame(
         [(name, counts[name]) for name in STAR_TABLE_NAMES],

@@ -13,6 +13,9 @@ by :class:`IncrementalStar`:
   appended;
 * warehouse (optional): the batch's new dimension rows and facts are appended.
 
+Row ids follow processing order: the listing stream delivers files by
+modification time, which is arrival order as long as listings land in order.
+
 Every output of a batch is written to a folder (or table partition) named after
 the batch id, replacing whatever a failed earlier attempt left there, and a
 progress record written last commits the batch. A rerun after a stop therefore
