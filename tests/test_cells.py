@@ -17,6 +17,7 @@ def cell(f, sheet, name, row, col, kind, value, fmt=None):
 
 
 def workbook_a():
+    # Made-up workbook cells.
     header = ["Description", "UnitPrice", "StockCode", "Country", "Quantity", "InvoiceDate",
               "InvoiceNo", "CustomerID", "Notes"]
     out = [cell("A.xlsx", 0, "Sheet1", 1, i + 1, "s", h) for i, h in enumerate(header)]

@@ -14,6 +14,7 @@ from tillroll.plans import reports, staging, star
 
 D = dt.datetime
 
+# Made-up invoice lines.
 RAW = [
     (0, "1001", "200A", "RED MUG", 6, D(2011, 1, 3, 8, 26), 2.5, 17.0, "France"),
     (1, "1001", "300", "BLUE LAMP", 2, D(2011, 1, 3, 8, 26), 10.0, 17.0, "France"),
@@ -77,7 +78,9 @@ def test_fact_orders(golden):
         (D(2011, 2, 1), 8, 2, 3, "1006", 4, 1.25, 5.0),
         (D(2011, 2, 1), 8, 3, 5, "1007", 1, None, None),
         (None, 10, None, 6, "1008", 1, 7.0, 7.0)]
-    key = lambda r: tuple((v is None, str(v)) for v in r)
+    def key(row):
+        return tuple((v is None, str(v)) for v in row)
+
     assert sorted(rows(s.fact_orders), key=key) == sorted(expected, key=key)
 
 
