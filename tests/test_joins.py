@@ -16,8 +16,11 @@ def test_lookup_with_guests_spreads_null_keys(spark):
     small = joins.lookup_key(facts, dim, "CustomerID", "customer_key")
     large = joins.lookup_key(facts, dim, "CustomerID", "customer_key",
                              spread_col=facts["row_id"], limit_rows=0)
-    expected = sorted(tuple(r) for r in small.collect())
-    assert sorted(tuple(r) for r in large.collect()) == expected
+    def key(row):
+        return tuple((v is None, v if v is not None else 0) for v in row)
+
+    expected = sorted((tuple(r) for r in small.collect()), key=key)
+    assert sorted((tuple(r) for r in large.collect()), key=key) == expected
     assert len(expected) == 301
     assert dict((r[0], r[2]) for r in expected)[300] is None
     assert sum(1 for r in expected if r[1] is None and r[2] is None) == 100
