@@ -33,7 +33,7 @@ def test_star_without_broadcasts_matches(spark, data_root):
     spark.conf.set("spark.tillroll.broadcastRowLimit", "0")
     try:
         shuffled = LogRun(spark, data_dir).star
-        got_fact = sorted(tuple(r) for r in shuffled.fact_orders.collect())
+        got_fact = [tuple(r) for r in shuffled.fact_orders.collect()]
         got_top = reports.top_products(shuffled.fact_orders, shuffled.dim_products).collect()
     finally:
         if previous is None:
