@@ -36,6 +36,7 @@ from ..plans import staging as staging_plan
 from ..plans import star as star_plan
 from ..sources.cells import decode_cells
 from ..sources.warehouse import Warehouse
+from ..workspace import materialize_counted
 
 BATCH = "batch_id"
 LOAD_BATCH = "load_batch"
@@ -133,7 +134,9 @@ class IncrementalStar:
             return  # committed by an earlier attempt
         files = (landed.select("source_file", "arrived_at", "date1904")
                  .join(done.select("source_file"), "source_file", "left_anti"))
-        files = broadcast_if_small(files)
+        # The batch's workbook list is read five times below: write it once.
+        files, listed = materialize_counted(files, "batch-files")
+        files = broadcast_if_small(files, known_rows=listed)
 
         staged = self._stage(files, batch_id, done)
         star_rows = self._merge(staged, batch_id)
