@@ -5,7 +5,7 @@ distributed write job and queries run on the cluster. A JDBC database can be
 used instead; then each partition writes over its own connection in batches.
 Credentials are taken from the caller and are never logged or echoed.
 
-Load modes follow the star loader's contract: ``replace`` drops and recreates
+Load modes: ``replace`` drops and recreates
 the table, ``append`` adds rows, ``fail`` refuses to touch an existing table.
 """
 
