@@ -27,9 +27,11 @@ def test_missing_tokens_can_stay_null(spark):
 
 
 def test_numbers_print_as_typed(spark):
-    values = ["85123", "1000123.0", "1.000123E6", "2.5", "0.30000000000000004", "-7", "abc"]
+    values = ["85123", "1000123.0", "1.000123E6", "2.5", "0.30000000000000004", "-7", "abc",
+              "1E+20", "-0.0"]
     got = one_column(spark, values, "string", numbers.number_text)
-    assert got == ["85123", "1000123", "1000123", "2.5", "0.30000000000000004", "-7", "abc"]
+    assert got == ["85123", "1000123", "1000123", "2.5", "0.30000000000000004", "-7", "abc",
+                   "100000000000000000000", "0"]
 
 
 def test_customer_numbers_become_integers(spark):

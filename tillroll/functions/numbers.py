@@ -24,12 +24,15 @@ def number_text(value: Column) -> Column:
     number is returned unchanged.
     """
     exact = value.try_cast("decimal(38,18)")
+    # Whole numbers too large for 18 decimal places still print as integers.
+    large = value.try_cast("decimal(38,0)")
     whole = exact == F.floor(exact)
     as_integer = exact.cast("decimal(38,0)").cast("string")
     plain = F.regexp_replace(F.regexp_replace(exact.cast("string"), "0+$", ""), "\\.$", "")
-    return (F.when(exact.isNull(), value)
-            .when(whole, as_integer)
-            .otherwise(plain))
+    return (F.when(exact.isNotNull() & whole, as_integer)
+            .when(exact.isNotNull(), plain)
+            .when(large.isNotNull(), large.cast("string"))
+            .otherwise(value))
 
 
 def whole_number_or_fail(value: Column, what: str) -> Column:
