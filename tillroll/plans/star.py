@@ -9,7 +9,10 @@ total as its measure.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +26,8 @@ from ..workspace import materialize_counted
 
 STAR_TABLE_NAMES = ("dim_customers", "dim_products", "dim_date", "fact_orders")
 
+T = TypeVar("T")
+
 
 def drop_guests(staging: DataFrame) -> DataFrame:
     """Staging rows that carry a customer number; the only row filter of the star."""
@@ -223,6 +228,17 @@ def read_star(spark: SparkSession, star_dir: str) -> Star:
                 frames["dim_date"], frames["fact_orders"])
 
 
+def run_concurrently(tasks: dict[str, Callable[[], T]]) -> dict[str, T]:
+    """Run independent Spark actions from separate driver threads; return their results.
+
+    Spark schedules jobs from several threads at once, which keeps executors
+    busy while each action's own small jobs (sampling, counting) wait on each other.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def write_table(df: DataFrame, path: str) -> int:
     """Overwrite one Parquet dataset and return the rows written (counted during the write)."""
     from pyspark.sql import Observation
@@ -239,11 +255,11 @@ def build_star(staging: DataFrame, star_dir: str) -> DataFrame:
     """
     spark = staging.sparkSession
     star_dir = star_dir.rstrip("/")
-    counts = {}
-    for name, frame in (("dim_customers", dim_customers(staging)),
-                        ("dim_products", dim_products(staging)),
-                        ("dim_date", dim_date(staging))):
-        counts[name] = write_table(frame, f"{star_dir}/{name}.parquet")
+    builders = {"dim_customers": dim_customers, "dim_products": dim_products, "dim_date": dim_date}
+    # The three dimensions are independent: their jobs run side by side.
+    counts = run_concurrently({
+        name: (lambda n=name, b=build: write_table(b(staging), f"{star_dir}/{n}.parquet"))
+        for name, build in builders.items()})
     saved = read_star_dimensions(spark, star_dir)
     fact = fact_orders(staging, *saved, dim_rows=counts)
     counts["fact_orders"] = write_table(fact, f"{star_dir}/fact_orders.parquet")

@@ -165,36 +165,43 @@ class IncrementalStar:
         return self.spark.read.schema(schemas.STAGING).parquet(path)
 
     def _merge(self, staged: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        new_rows = {}
-
         customers = self.committed("dim_customers", before=batch_id).drop(BATCH)
-        fresh = (star_plan.customer_members(staged)
-                 .join(customers.select("CustomerID"), "CustomerID", "left_anti"))
-        last = customers.agg(F.max("customer_key")).first()[0] or 0
-        new_rows["dim_customers"] = dense_keys(fresh, "first_row_id", "customer_key", last,
-                                               name="new-customers").select(
-            *schemas.DIM_CUSTOMERS.fieldNames())
-
         products = self.committed("dim_products", before=batch_id).drop(BATCH)
-        fresh = (star_plan.product_members(staged)
-                 .join(products.select("StockCode"), "StockCode", "left_anti"))
-        last = products.agg(F.max("product_key")).first()[0] or 0
-        new_rows["dim_products"] = dense_keys(fresh, "first_row_id", "product_key", last,
-                                              name="new-products").select(
-            *schemas.DIM_PRODUCTS.fieldNames())
-
         days = self.committed("dim_date", before=batch_id).drop(BATCH)
-        batch_days = star_plan.positional_date_key(staged)
-        known = days.select(F.col("invoice_date").alias("_known"))
-        fresh_days = batch_days.join(known, batch_days["invoice_date"].eqNullSafe(known["_known"]),
-                                     "left_anti")
-        new_rows["dim_date"] = star_plan.date_attributes(fresh_days)
-
-        for name in ("dim_customers", "dim_products", "dim_date"):
-            new_rows[name].write.mode("overwrite").parquet(self._batch_path(name, batch_id))
-            new_rows[name] = self.spark.read.schema(schemas.STAR_TABLES[name]).parquet(
+
+        def new_customers() -> DataFrame:
+            fresh = (star_plan.customer_members(staged)
+                     .join(customers.select("CustomerID"), "CustomerID", "left_anti"))
+            last = customers.agg(F.max("customer_key")).first()[0] or 0
+            return dense_keys(fresh, "first_row_id", "customer_key", last,
+                              name="new-customers").select(*schemas.DIM_CUSTOMERS.fieldNames())
+
+        def new_products() -> DataFrame:
+            fresh = (star_plan.product_members(staged)
+                     .join(products.select("StockCode"), "StockCode", "left_anti"))
+            last = products.agg(F.max("product_key")).first()[0] or 0
+            return dense_keys(fresh, "first_row_id", "product_key", last,
+                              name="new-products").select(*schemas.DIM_PRODUCTS.fieldNames())
+
+        def new_days() -> DataFrame:
+            batch_days = star_plan.positional_date_key(staged)
+            known = days.select(F.col("invoice_date").alias("_known"))
+            fresh = batch_days.join(known, batch_days["invoice_date"].eqNullSafe(known["_known"]),
+                                    "left_anti")
+            return star_plan.date_attributes(fresh)
+
+        def insert(name: str, build) -> DataFrame:
+            build().write.mode("overwrite").parquet(self._batch_path(name, batch_id))
+            return self.spark.read.schema(schemas.STAR_TABLES[name]).parquet(
                 self._batch_path(name, batch_id))
 
+        # New members of the three dimensions are independent: built side by side.
+        new_rows = star_plan.run_concurrently({
+            "dim_customers": lambda: insert("dim_customers", new_customers),
+            "dim_products": lambda: insert("dim_products", new_products),
+            "dim_date": lambda: insert("dim_date", new_days),
+        })
+
         fact = star_plan.fact_orders(
             staged,
             customers.unionByName(new_rows["dim_customers"]),
