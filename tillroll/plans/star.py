@@ -206,6 +206,12 @@ class StarBuild(Star):
 
     def fact(self, columns: list[str] | tuple[str, ...]) -> DataFrame:
         """Fact columns, performing only the key lookups those columns need."""
+        needed = {"customer_key": "dim_customers", "product_key": "dim_products",
+                  "date_key": "dim_date"}
+        wanted = [needed[c] for c in columns if c in needed]
+        if len(wanted) > 1:
+            # Build the dimensions this fact needs side by side.
+            run_concurrently({name: (lambda n=name: getattr(self, n)) for name in wanted})
         return fact_orders(
             self.staging,
             self.dim_customers if "customer_key" in columns else None,
