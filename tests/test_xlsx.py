@@ -102,3 +102,13 @@ def test_workbooks_stage_like_landed_rows(spark, landing):
     staged = staging.build_staging(staging.read_workbook_log(spark, landing))
     got = [(r.row_id, r.sheet_row, r.InvoiceNo, r.Description) for r in staged.orderBy("row_id").collect()]
     assert got == [(0, 2, "1001", "RED MUG"), (1, 3, "C1002", "nan"), (2, 2, "5001", "nan")]
+
+
+def test_real_workbooks_match_the_same_cells_landed_as_a_table(spark, landing):
+    read = xlsx.read_cells(spark, landing)
+    landed = spark.createDataFrame(read.collect(), read.schema)
+    listing = xlsx.read_listing(spark, landing)
+    from_files = staging.build_staging(staging.read_workbook_log(spark, landing))
+    no_lines = spark.createDataFrame([], staging.schemas.INVOICE_LINES)
+    from_table = staging.build_staging(staging.log_from(no_lines, cells.decode_cells(landed, listing)))
+    assert sorted(map(tuple, from_files.collect()), key=str) == sorted(map(tuple, from_table.collect()), key=str)
