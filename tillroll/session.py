@@ -17,6 +17,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Read splits of the same size, so a scan task's rows fit a sort's memory.
+    "spark.sql.files.maxPartitionBytes": "256m",
     # Invoice times carry no zone; keep zone-free timestamps zone-free.
     "spark.sql.timestampType": "TIMESTAMP_NTZ",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
