@@ -105,3 +105,16 @@ def test_decoded_rows_stage_in_source_order(spark, landed):
            for r in staged.orderBy("row_id").collect()]
     assert got == [(0, "A.xlsx", 2, "RED MUG", 17), (1, "A.xlsx", 3, "nan", None),
                    (2, "A.xlsx", 4, "nan", None), (3, "B.xlsx", 2, "nan", None)]
+
+
+def test_customer_number_text(spark, landed):
+    c, f = landed
+    blank = c.unionByName(spark.createDataFrame(
+        [cell("A.xlsx", 0, "Sheet1", 5, 8, "s", "N/A"), cell("A.xlsx", 0, "Sheet1", 5, 7, "s", "9")],
+        schemas.SHEET_CELLS))
+    row = [r for r in cells.decode_cells(blank, f).collect() if r.sheet_row == 5][0]
+    assert row.CustomerID is None
+    bad = c.unionByName(spark.createDataFrame(
+        [cell("A.xlsx", 0, "Sheet1", 5, 8, "s", "abc")], schemas.SHEET_CELLS))
+    with pytest.raises(Exception, match="CustomerID is not a number"):
+        cells.decode_cells(bad, f).collect()

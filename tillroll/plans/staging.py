@@ -152,7 +152,9 @@ typed AS (
                       try_strptime(value, '%m/%d/%Y %H:%M'),
                       error('undated text in a date column: ' || value))
       END END AS ts,
-    num
+    CASE WHEN header = 'CustomerID' AND cell_type IN ('s', 'inlineStr', 'str') AND num IS NULL
+              AND value IS NOT NULL AND value NOT IN (__TOKENS__)
+         THEN error('CustomerID is not a number: ' || value) ELSE num END AS num
   FROM body
 )
 SELECT source_file, row_num AS sheet_row,
@@ -166,7 +168,7 @@ SELECT source_file, row_num AS sheet_row,
   max(txt) FILTER (WHERE header = 'Country') AS Country
 FROM typed
 GROUP BY source_file, row_num
-"""
+""".replace("__TOKENS__", ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS))
 
 STAGING_SQL = f"""
 WITH decoded AS ({DECODED_CELLS_SQL}),

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import parse_invoice_time, serial_to_time
 from ..functions.numbers import number_text
+from ..functions.text import is_missing
 from ..operators.joins import broadcast_if_small
 from ..schemas import LOG_COLUMNS
 
@@ -68,6 +69,19 @@ def cell_number(cell_type: Column, value: Column) -> Column:
             .when(cell_type == BOOLEAN_CELL, value.try_cast("double")))
 
 
+def customer_number(cell_type: Column, value: Column) -> Column:
+    """A customer-number cell as a double; text that is not a number fails the job.
+
+    Blank-like text (the missing-value tokens) and error cells are null, as a
+    spreadsheet reader leaves them; any other unreadable text cannot become a
+    customer number.
+    """
+    number = cell_number(cell_type, value)
+    unreadable = cell_type.isin(*TEXT_CELL_TYPES) & number.isNull() & ~is_missing(value)
+    return F.when(unreadable, F.raise_error(
+        F.concat(F.lit("CustomerID is not a number: "), value)).cast("double")).otherwise(number)
+
+
 def cell_time(cell_type: Column, value: Column, date1904: Column) -> Column:
     """A date cell: a serial number in the workbook's date system, or date text."""
     return (F.when(cell_type == NUMBER_CELL, serial_to_time(value.try_cast("double"), date1904))
@@ -97,7 +111,8 @@ def decode_cells(cells: DataFrame, files: DataFrame, sheet: int | str = 0) -> Da
     typed = body.select(
         "source_file", "row_num", "header",
         F.when(header.isin(*_TEXT_COLUMNS), cell_text(kind, value)).alias("_text"),
-        F.when(header.isin(*_NUMBER_COLUMNS), cell_number(kind, value)).alias("_number"),
+        F.when(header == "CustomerID", customer_number(kind, value))
+        .when(header.isin(*_NUMBER_COLUMNS), cell_number(kind, value)).alias("_number"),
         F.when(header == "InvoiceDate", cell_time(kind, value, date1904)).alias("_time"))
 
     def pick(column: str, source: str):
