@@ -99,10 +99,13 @@ class IncrementalStar:
         The seed partition has a batch id that is never committed, so it never
         contributes rows; an existing folder is left as it is.
         """
-        for name, schema in self._schemas().items():
+        def seed(name: str, schema: T.StructType) -> None:
             (self.spark.createDataFrame([], schema).write.mode("ignore")
              .parquet(self._batch_path(name, SEED_BATCH)))
 
+        star_plan.run_concurrently({name: (lambda n=name, s=schema: seed(n, s))
+                                    for name, schema in self._schemas().items()})
+
     def _read_all(self, name: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(_with_batch(schema)).parquet(self.path(name))
 
@@ -219,13 +222,14 @@ class IncrementalStar:
         Lines update the month of their own date however late they land: a
         month's revenue is the sum of its partials over all committed batches.
         """
-        (fact.groupBy(F.year("invoice_date").cast("int").alias("year"),
-                      F.month("invoice_date").cast("int").alias("month"))
-         .agg(F.sum(money(F.col("line_total"))).alias("partial"))
-         .write.mode("overwrite").parquet(self._batch_path("rollup_months", batch_id)))
-        (fact.groupBy("product_key")
-         .agg(F.sum(money(F.col("line_total"))).alias("partial"))
-         .write.mode("overwrite").parquet(self._batch_path("rollup_products", batch_id)))
+        months = (fact.groupBy(F.year("invoice_date").cast("int").alias("year"),
+                               F.month("invoice_date").cast("int").alias("month"))
+                  .agg(F.sum(money(F.col("line_total"))).alias("partial")))
+        products = (fact.groupBy("product_key")
+                    .agg(F.sum(money(F.col("line_total"))).alias("partial")))
+        star_plan.run_concurrently({
+            name: (lambda n=name, df=df: df.write.mode("overwrite").parquet(self._batch_path(n, batch_id)))
+            for name, df in (("rollup_months", months), ("rollup_products", products))})
 
     def rollup(self, name: str) -> DataFrame:
         """Committed per-batch partials of ``rollup_months`` or ``rollup_products``."""
