@@ -76,6 +76,9 @@ def test_breakdowns(landed):
           ordered=True)
     check(con, reports.daily_revenue(s.fact_orders, s.dim_date), reports.DAILY_REVENUE_SQL,
           ordered=True)
+    check(con, reports.guest_share(s.fact_orders, s.dim_date), reports.GUEST_SHARE_SQL, ordered=True)
+    check(con, reports.cancellation_share(s.fact_orders, s.dim_date), reports.CANCELLATION_SHARE_SQL,
+          ordered=True)
 
 
 def test_conflicts(landed):

@@ -137,3 +137,13 @@ def test_empty_log_gives_empty_tables_with_their_schemas(spark):
         assert df.count() == 0
         assert df.schema.fieldNames() == staging.schemas.STAR_TABLES[name].fieldNames()
     assert reports.monthly_revenue(s.fact_orders, s.dim_date).count() == 0
+
+
+def test_guest_and_cancellation_shares(golden):
+    _, s = golden
+    assert rows(reports.guest_share(s.fact_orders, s.dim_date)) == [
+        (2010, 12, 1, 0, 5.0, None), (2011, 1, 6, 1, 54.0, 5.0),
+        (2011, 2, 2, 0, 5.0, None), (None, None, 1, 1, 7.0, 7.0)]
+    assert rows(reports.cancellation_share(s.fact_orders, s.dim_date)) == [
+        (2010, 12, 1, 0, 5.0, None), (2011, 1, 6, 1, 54.0, -10.0),
+        (2011, 2, 2, 0, 5.0, None), (None, None, 1, 0, 7.0, None)]

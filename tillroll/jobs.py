@@ -281,6 +281,18 @@ def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_customers(star.fact(BY_CUSTOMER), star.dim_customers, 10)
 
 
+def guest_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and revenue per month, in total and of guest orders."""
+    star = LogRun(spark, data_dir).star
+    return reports.guest_share(star.fact(("date_key", "customer_key", "line_total")), star.dim_date)
+
+
+def cancellation_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and revenue per month, in total and on cancellation invoices."""
+    star = LogRun(spark, data_dir).star
+    return reports.cancellation_share(star.fact(("date_key", "InvoiceNo", "line_total")), star.dim_date)
+
+
 def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.invoice_totals(LogRun(spark, data_dir).star.fact(("InvoiceNo", "line_total")))
 

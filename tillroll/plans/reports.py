@@ -151,6 +151,37 @@ def invoice_totals(fact: DataFrame) -> DataFrame:
         F.sum(money(F.col("line_total"))).cast("double").alias("revenue"))
 
 
+def _share_by_month(fact: DataFrame, dim_day: DataFrame, flag: F.Column, prefix: str) -> DataFrame:
+    """Lines and revenue per month, in total and for the lines where ``flag`` holds."""
+    partial = fact.groupBy("date_key").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.count_if(flag).alias("_flag_lines"),
+        F.sum(money(F.col("line_total"))).alias("_revenue"),
+        F.sum(F.when(flag, money(F.col("line_total")))).alias("_flag_revenue"))
+    months = dim_day.select("date_key", "year", "month")
+    grouped = (partial.join(broadcast_if_small(months), "date_key", "inner")
+               .groupBy("year", "month")
+               .agg(F.sum("_lines").cast("long").alias("lines"),
+                    F.sum("_flag_lines").cast("long").alias(f"{prefix}_lines"),
+                    F.sum("_revenue").cast("double").alias("revenue"),
+                    F.sum("_flag_revenue").cast("double").alias(f"{prefix}_revenue")))
+    return sort_months(grouped).select("year", "month", "lines", f"{prefix}_lines",
+                                       "revenue", f"{prefix}_revenue")
+
+
+def guest_share(fact: DataFrame, dim_day: DataFrame) -> DataFrame:
+    """Per month: all lines and revenue, and those of guests (no customer number).
+
+    Guests are the part of the log the customer dimension leaves out.
+    """
+    return _share_by_month(fact, dim_day, F.col("customer_key").isNull(), "guest")
+
+
+def cancellation_share(fact: DataFrame, dim_day: DataFrame) -> DataFrame:
+    """Per month: all lines and revenue, and those on cancellation invoices (prefix C)."""
+    return _share_by_month(fact, dim_day, F.col("InvoiceNo").startswith("C"), "cancelled")
+
+
 # Reference statements of the reports in DuckDB SQL over the landed tables,
 # used by the tests. Money is summed as the same exact decimals the engine uses.
 def _reference(select: str) -> str:
@@ -213,3 +244,16 @@ TOP_CUSTOMERS_SQL = _reference(
 INVOICE_TOTALS_SQL = _reference(
     f"SELECT InvoiceNo, count(*) AS lines, {_MONEY.format('line_total')} AS revenue "
     "FROM fact_orders GROUP BY InvoiceNo")
+
+GUEST_SHARE_SQL = _reference(
+    "SELECT year, month, count(*) AS lines, count(*) FILTER (WHERE customer_key IS NULL) AS guest_lines, "
+    f"{_MONEY.format('line_total')} AS revenue, "
+    "CAST(sum(CAST(line_total AS DECIMAL(38, 12))) FILTER (WHERE customer_key IS NULL) AS DOUBLE) "
+    "AS guest_revenue FROM fact_orders JOIN dim_date USING (date_key) GROUP BY year, month "
+    "ORDER BY year NULLS LAST, month NULLS LAST")
+CANCELLATION_SHARE_SQL = _reference(
+    "SELECT year, month, count(*) AS lines, count(*) FILTER (WHERE starts_with(InvoiceNo, 'C')) "
+    f"AS cancelled_lines, {_MONEY.format('line_total')} AS revenue, "
+    "CAST(sum(CAST(line_total AS DECIMAL(38, 12))) FILTER (WHERE starts_with(InvoiceNo, 'C')) "
+    "AS DOUBLE) AS cancelled_revenue FROM fact_orders JOIN dim_date USING (date_key) "
+    "GROUP BY year, month ORDER BY year NULLS LAST, month NULLS LAST")
