@@ -87,6 +87,12 @@ def test_conflicts(landed):
     check(con, audits.customer_country_conflicts(run.staging), audits.CUSTOMER_COUNTRY_CONFLICTS_SQL)
 
 
+def test_arrival_lag(spark, landed):
+    data_dir, run, con = landed
+    check(con, audits.arrival_lag(run.staging, tables.workbook_files(spark, data_dir)),
+          audits.ARRIVAL_LAG_SQL)
+
+
 def test_reconciliation_passes(landed):
     _, run, _ = landed
     assert all(r.passed for r in audits.star_reconciliation(run.staging, run.star).collect())

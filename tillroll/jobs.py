@@ -314,6 +314,12 @@ def file_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.file_line_counts(run.staging, tables.workbook_files(spark, data_dir))
 
 
+def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed workbook: lines, lines landing over 30 days after their invoice, largest lag."""
+    run = LogRun(spark, data_dir)
+    return audits.arrival_lag(run.staging, tables.workbook_files(spark, data_dir))
+
+
 def description_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.description_conflicts(LogRun(spark, data_dir).staging)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numbers import money
+from ..operators.joins import broadcast_if_small
 from . import reports
 from .star import Star
 
@@ -40,6 +41,31 @@ def file_line_counts(staging: DataFrame, files: DataFrame) -> DataFrame:
                     F.coalesce(F.col("lines"), F.lit(0)).cast("long").alias("lines")))
 
 
+# Lines whose workbook landed more than this many days after the invoice are late.
+LATE_AFTER_DAYS = 30
+
+
+def arrival_lag(staging: DataFrame, files: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per landed workbook: its lines, the lines that landed late, and the largest lag in days.
+
+    A line is late when its workbook arrived more than ``late_after_days`` days
+    after the invoice time; lines without a date are counted but never late.
+    """
+    arrivals = files.select("source_file", "arrived_at")
+    lag_seconds = F.timestamp_diff("SECOND", F.col("InvoiceDate"), F.col("arrived_at"))
+    per_file = (staging.select("source_file", "InvoiceDate")
+                .join(broadcast_if_small(arrivals), "source_file", "inner")
+                .groupBy("source_file")
+                .agg(F.count(F.lit(1)).alias("lines"),
+                     F.count_if(lag_seconds > F.lit(late_after_days * 86400)).alias("late_lines"),
+                     F.max(lag_seconds).alias("_max_lag")))
+    return (arrivals.join(per_file, "source_file", "left")
+            .select("source_file", "arrived_at",
+                    F.coalesce(F.col("lines"), F.lit(0)).cast("long").alias("lines"),
+                    F.coalesce(F.col("late_lines"), F.lit(0)).cast("long").alias("late_lines"),
+                    (F.col("_max_lag") / F.lit(86400.0)).alias("max_lag_days")))
+
+
 def _value_conflicts(rows: DataFrame, key: str, value: str) -> DataFrame:
     """(key, value, lines, kept) for keys seen with two or more distinct values.
 
@@ -161,3 +187,9 @@ CUSTOMER_COUNTRY_CONFLICTS_SQL = _reference(
     "FROM (SELECT CustomerID, Country, count(*) AS lines, min(row_id) AS first_row, "
     "count(*) OVER (PARTITION BY CustomerID) AS n FROM staging WHERE CustomerID IS NOT NULL "
     "GROUP BY CustomerID, Country) t WHERE n >= 2")
+ARRIVAL_LAG_SQL = _reference(
+    "SELECT w.source_file, w.arrived_at, count(s.row_id) AS lines, "
+    "count(*) FILTER (WHERE date_diff('second', s.InvoiceDate, w.arrived_at) > 30 * 86400) AS late_lines, "
+    "max(date_diff('second', s.InvoiceDate, w.arrived_at)) / 86400.0 AS max_lag_days "
+    "FROM workbook_files w LEFT JOIN staging s ON s.source_file = w.source_file "
+    "GROUP BY w.source_file, w.arrived_at")
