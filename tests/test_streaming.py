@@ -125,3 +125,13 @@ def test_replayed_batch_is_skipped(spark, streamed):
     from tillroll import schemas
     inc.process_batch(spark.createDataFrame([], schemas.WORKBOOK_FILES), committed)
     assert inc.table("staging").count() == before
+
+
+def test_batch_rows_by_path_list_or_semi_join(spark, streamed):
+    data_dir, inc = streamed
+    files = tables.workbook_files(spark, data_dir).select("source_file").limit(3)
+    lines = tables.invoice_lines(spark, data_dir)
+    listed = inc._batch_rows(lines, files, 3)
+    joined = inc._batch_rows(lines, files, 10 ** 9)
+    assert listed.count() == joined.count() > 0
+    assert listed.exceptAll(joined).count() == 0

@@ -60,6 +60,9 @@ ROLLUP_PRODUCTS = T.StructType([
 # Batch id of the empty partition that creates each state folder.
 SEED_BATCH = -1
 
+# Largest batch, in workbooks, whose paths are pushed into the scans as a list.
+PUSHDOWN_PATHS = 10_000
+
 
 def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
@@ -141,7 +144,7 @@ class IncrementalStar:
         files, listed = materialize_counted(files, "batch-files")
         files = broadcast_if_small(files, known_rows=listed)
 
-        staged = self._stage(files, batch_id, done)
+        staged = self._stage(files, listed, batch_id, done)
         star_rows = self._merge(staged, batch_id)
 
         per_file = staged.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"))
@@ -154,9 +157,22 @@ class IncrementalStar:
         # Written last: this record is what commits the batch.
         record.write.mode("overwrite").parquet(self._batch_path("progress", batch_id))
 
-    def _stage(self, files: DataFrame, batch_id: int, done: DataFrame) -> DataFrame:
-        read = self.lines.join(files.select("source_file"), "source_file", "left_semi")
-        decoded = decode_cells(self.cells.join(files.select("source_file"), "source_file", "left_semi"),
+    def _batch_rows(self, store: DataFrame, files: DataFrame, listed: int) -> DataFrame:
+        """Rows of ``store`` that belong to the batch's workbooks.
+
+        A batch of at most :data:`PUSHDOWN_PATHS` workbooks is selected with a
+        literal path list, which reaches the Parquet scan as a pushed filter (so
+        row groups and partitions of other workbooks are skipped); a larger
+        batch uses a semi-join with its workbook list.
+        """
+        if listed <= PUSHDOWN_PATHS:
+            paths = [r.source_file for r in files.select("source_file").collect()]
+            return store.where(F.col("source_file").isin(paths))
+        return store.join(files.select("source_file"), "source_file", "left_semi")
+
+    def _stage(self, files: DataFrame, listed: int, batch_id: int, done: DataFrame) -> DataFrame:
+        read = self._batch_rows(self.lines, files, listed)
+        decoded = decode_cells(self._batch_rows(self.cells, files, listed),
                                files.select("source_file", "date1904"))
         log = staging_plan.log_from(read, decoded).join(
             files.select("source_file", "arrived_at"), "source_file", "inner")
