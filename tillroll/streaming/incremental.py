@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
+from ..functions.dates import truncate_to_day
 from ..functions.numbers import money
 from ..operators.joins import broadcast_if_small
 from ..operators.ordering import dense_keys
@@ -64,6 +65,21 @@ SEED_BATCH = -1
 PUSHDOWN_PATHS = 10_000
 
 
+def _for_batch(dim: DataFrame, staged: DataFrame, key: str) -> DataFrame:
+    """Dimension rows whose natural key occurs in the batch (null day included).
+
+    The batch's distinct keys are bounded by its size, so this semi-join
+    broadcasts them (after a size check) and the lookups that follow join the
+    batch with a table no larger than the batch itself.
+    """
+    if key == "invoice_date":
+        keys = staged.select(truncate_to_day(F.col("InvoiceDate")).alias("_key")).distinct()
+        return dim.join(broadcast_if_small(keys), dim["invoice_date"].eqNullSafe(F.col("_key")),
+                        "left_semi")
+    keys = staged.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull()).distinct()
+    return dim.join(broadcast_if_small(keys), dim[key] == F.col("_key"), "left_semi")
+
+
 def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
 
@@ -138,8 +154,12 @@ class IncrementalStar:
         done = self.progress()
         if done.where(F.col(BATCH) == batch_id).limit(1).count():
             return  # committed by an earlier attempt
-        files = (landed.select("source_file", "arrived_at", "date1904")
-                 .join(done.select("source_file"), "source_file", "left_anti"))
+        landed = landed.select("source_file", "arrived_at", "date1904")
+        # Only the progress rows of this batch's workbooks matter: a semi-join
+        # with the (small) batch keeps the anti-join small however long the log.
+        seen = done.select("source_file").join(
+            broadcast_if_small(landed.select("source_file")), "source_file", "left_semi")
+        files = landed.join(seen, "source_file", "left_anti")
         # The batch's workbook list is read five times below: write it once.
         files, listed = materialize_counted(files, "batch-files")
         files = broadcast_if_small(files, known_rows=listed)
@@ -189,22 +209,23 @@ class IncrementalStar:
         days = self.committed("dim_date", before=batch_id).drop(BATCH)
 
         def new_customers() -> DataFrame:
-            fresh = (star_plan.customer_members(staged)
-                     .join(customers.select("CustomerID"), "CustomerID", "left_anti"))
+            known = _for_batch(customers, staged, "CustomerID").select("CustomerID")
+            fresh = star_plan.customer_members(staged).join(known, "CustomerID", "left_anti")
             last = customers.agg(F.max("customer_key")).first()[0] or 0
             return dense_keys(fresh, "first_row_id", "customer_key", last,
                               name="new-customers").select(*schemas.DIM_CUSTOMERS.fieldNames())
 
         def new_products() -> DataFrame:
-            fresh = (star_plan.product_members(staged)
-                     .join(products.select("StockCode"), "StockCode", "left_anti"))
+            known = _for_batch(products, staged, "StockCode").select("StockCode")
+            fresh = star_plan.product_members(staged).join(known, "StockCode", "left_anti")
             last = products.agg(F.max("product_key")).first()[0] or 0
             return dense_keys(fresh, "first_row_id", "product_key", last,
                               name="new-products").select(*schemas.DIM_PRODUCTS.fieldNames())
 
         def new_days() -> DataFrame:
             batch_days = star_plan.positional_date_key(staged)
-            known = days.select(F.col("invoice_date").alias("_known"))
+            known = _for_batch(days, staged, "invoice_date").select(
+                F.col("invoice_date").alias("_known"))
             fresh = batch_days.join(known, batch_days["invoice_date"].eqNullSafe(known["_known"]),
                                     "left_anti")
             return star_plan.date_attributes(fresh)
@@ -221,11 +242,12 @@ class IncrementalStar:
             "dim_date": lambda: insert("dim_date", new_days),
         })
 
+        # The batch's lines only need the dimension rows of their own keys.
         fact = star_plan.fact_orders(
             staged,
-            customers.unionByName(new_rows["dim_customers"]),
-            products.unionByName(new_rows["dim_products"]),
-            days.unionByName(new_rows["dim_date"]))
+            _for_batch(customers.unionByName(new_rows["dim_customers"]), staged, "CustomerID"),
+            _for_batch(products.unionByName(new_rows["dim_products"]), staged, "StockCode"),
+            _for_batch(days.unionByName(new_rows["dim_date"]), staged, "invoice_date"))
         fact.write.mode("overwrite").parquet(self._batch_path("fact_orders", batch_id))
         new_rows["fact_orders"] = self.spark.read.schema(schemas.FACT_ORDERS).parquet(
             self._batch_path("fact_orders", batch_id))
