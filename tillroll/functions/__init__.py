@@ -1,0 +1 @@
+"""Column expressions for the log's values: text, numbers and dates."""

@@ -1,0 +1 @@
+"""Distributed building blocks: source-order positions, dense keys, keep-first, lookups."""

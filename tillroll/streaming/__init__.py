@@ -1,0 +1 @@
+"""Incremental staging and star maintenance over a stream of landed workbooks."""
