@@ -29,7 +29,8 @@ def test_positions_come_from_a_range_sort(run):
     cleaned = staging.clean(run.log)
     sorted_plan = cleaned.orderBy("source_file", "sheet_row", "_tie")._jdf.queryExecution() \
         .executedPlan().toString()
-    assert "rangepartitioning" in sorted_plan.lower() or "AdaptiveSparkPlan" in sorted_plan
+    assert "rangepartitioning" in sorted_plan.lower()
+    assert "SinglePartition" not in sorted_plan
 
 
 def test_reports_aggregate_before_joining(run):
