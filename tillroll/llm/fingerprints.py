@@ -22,6 +22,8 @@ BYTE_CODES = np.random.default_rng(20240607).integers(1, 1 << 63, 256, dtype=np.
 BATCH_BYTES = 2_000_000
 #: Space and the controls from tab to carriage return part words; every other byte belongs to one.
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+#: Every ASCII character but letters and digits; characters beyond ASCII belong to words.
+PUNCTUATION = np.isin(np.arange(256), [*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 0x20
 
@@ -91,12 +93,17 @@ class Words:
         apart = np.concatenate([[True], separators[data]])
         change = np.flatnonzero(apart[1:] != apart[:-1])
         self.starts, self.ends = change[::2], change[1::2]
-        self.codes = Rolling(BYTE_CODES[data]).runs(self.starts, self.ends) | np.uint64(1)
+        self._bytes = Rolling(BYTE_CODES[data])
+        self.codes = self._bytes.runs(self.starts, self.ends) | np.uint64(1)
         #: firsts[i] to firsts[i + 1] are the words of text i.
         self.firsts = np.concatenate([[0], np.searchsorted(self.starts, text_ends)])
         self.counts = np.diff(self.firsts)
         self.text = np.repeat(np.arange(len(texts)), self.counts)
 
+    def stems(self, length: int) -> np.ndarray:
+        """Codes of the first bytes of each word, or of all of a shorter one."""
+        return self._bytes.runs(self.starts, np.minimum(self.ends, self.starts + length)) + np.uint64(length)
+
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     """The least value of each run of this width, by doubling the width covered."""
