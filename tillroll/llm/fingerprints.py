@@ -115,21 +115,17 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def winnow(hashes: np.ndarray, owner: np.ndarray, last: np.ndarray, width: int) -> np.ndarray:
-    """Positions that are the least hash of some run of ``width`` positions, leftmost if tied.
+def winnow(hashes: np.ndarray, width: int, inside: np.ndarray) -> np.ndarray:
+    """Positions that hold the least hash of some run of ``width`` positions, leftmost if tied.
 
     Equal runs choose equal places, so two texts that share a run share an anchor in
-    it. owner is the text of each position, last the last position of each text that
-    starts a whole gram; only runs inside one text count.
+    it. inside says, by its start, whether a run lies within one text.
     """
     if len(hashes) < width:
         return np.zeros(0, np.int64)
-    bits = np.uint64(max(1, int(len(hashes)).bit_length()))
-    packed = (hashes >> bits << bits) | np.arange(len(hashes), dtype=np.uint64)
-    least = window_minima(packed, width)
-    starts = np.arange(len(least))
-    least = least[starts + width - 1 <= last[owner[: len(least)]]]
-    places = (least & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    bits = np.uint64(int(len(hashes)).bit_length())
+    least = window_minima((hashes >> bits << bits) | np.arange(len(hashes), dtype=np.uint64), width)
+    places = (least[inside[: len(least)]] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
     return places[np.concatenate([[True], places[1:] != places[:-1]])] if len(places) else places
 
 
