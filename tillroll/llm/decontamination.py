@@ -135,21 +135,21 @@ def _blocks(benchmark: DataFrame) -> Iterator[dict[bytes, list]]:
         yield dict(items)
 
 
-def find_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """One row per document: doc_id, n_words, hit_words (numbers of the words inside a benchmark window) and item_ids.
+def find_overlap(documents: DataFrame, benchmark: DataFrame, carry: str = "doc_id") -> DataFrame:
+    """One row per document: doc_id (or another column to carry), n_words, hit_words (numbers of the words inside a benchmark window) and item_ids.
 
     Null texts have no words, on either side. An item without an id marks words but is
     not listed; ids are text, sorted as such. The benchmark is looked for in blocks of
     bounded size, each in a scan of its own over the rows that stream by, so it may be
     larger than a task's memory; an empty one marks nothing.
     """
-    kind = documents.schema["doc_id"].dataType.simpleString()
+    kind = documents.schema[carry].dataType.simpleString()
     empty = "cast(0 as bigint) n_words", "cast(array() as array<int>) hit_words", "cast(array() as array<string>) item_ids"
-    found = documents.selectExpr("doc_id", "text", *empty)
+    found = documents.selectExpr(carry, "text", *empty)
     for items in [*_blocks(benchmark)] or [{}]:
         shared = documents.sparkSession.sparkContext.broadcast(items)
-        found = found.mapInArrow(partial(_scan, shared=shared), f"doc_id {kind}, text string, n_words long, hit_words array<int>, item_ids array<string>")
-    return found.drop("text")
+        found = found.mapInArrow(partial(_scan, shared=shared), f"{carry} {kind}, text string, n_words long, hit_words array<int>, item_ids array<string>")
+    return found.select(carry, "n_words", "hit_words", "item_ids")
 
 
 def overlap_report(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -77,13 +77,13 @@ def _covered(places: Column) -> Column:
     return steps[0]
 
 
-def measure(documents: DataFrame) -> DataFrame:
-    """Per row: doc_id and the measures that rules are made of.
+def measure(documents: DataFrame, carry: str = "doc_id") -> DataFrame:
+    """Per row: the carried column and the measures that rules are made of.
 
     Null text has no words and all measures 0. Two different 3-word windows of one
     text count as equal only if their 64-bit hashes collide.
     """
-    split = documents.select("doc_id", "text", words(F.col("text")).alias("words"), _lines(F.col("text")).alias("lines"))
+    split = documents.select(carry, "text", words(F.col("text")).alias("words"), _lines(F.col("text")).alias("lines"))
     # Hashes are cheap to sort; only a text that repeats one has its places worked out.
     hashed = split.withColumn(
         "grams",
@@ -91,7 +91,7 @@ def measure(documents: DataFrame) -> DataFrame:
     )
     repeats = F.size(F.array_distinct("grams")) < F.size("grams")
     return hashed.select(
-        "doc_id",
+        carry,
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.coalesce(F.length("text") - F.length(F.regexp_replace("text", SYMBOLS, "")), F.lit(0)).cast("long").alias("n_symbols"),
@@ -114,8 +114,8 @@ def compile_rules(rules: tuple[Rule, ...]) -> Column:
     return passed
 
 
-def judge(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """One row per document with its measures and verdict.
+def judge(documents: DataFrame, rules: tuple[Rule, ...] = RULES, carry: str = "doc_id") -> DataFrame:
+    """One row per document with its doc_id, or another column to carry, its measures and verdict.
 
     A document fails outright with under 50 words or when over half of its words lie
     in repeated 3-word windows; otherwise the rules decide. Repeated rows are judged
@@ -124,7 +124,7 @@ def judge(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     kept = F.when(failed, False).otherwise(compile_rules(rules))
-    return measure(documents).select("doc_id", *measures, failed.alias("base_failed"), kept.alias("kept"), "n_lines", "n_stop_words")
+    return measure(documents, carry).select(carry, *measures, failed.alias("base_failed"), kept.alias("kept"), "n_lines", "n_stop_words")
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

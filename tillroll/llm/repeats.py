@@ -240,15 +240,15 @@ def _by_text(places: DataFrame, code: str, name: str) -> DataFrame:
     return places.selectExpr("key", f"{code} as code").groupBy("key").agg(F.collect_list("code").alias(name))
 
 
-def with_repeats(documents: DataFrame, search: Search) -> DataFrame:
-    """Rows of doc_id, text and marks, from which covered() tells the repeated units.
+def with_repeats(documents: DataFrame, search: Search, carry: str = "doc_id") -> DataFrame:
+    """Rows of the carried column, text and marks, from which covered() tells the repeated units.
 
     Rows equal in doc_id and text are documents of their own that share their marks.
     """
     spark = documents.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)) if search.earlier_only else F.lit(0).cast("long")
-    keyed = documents.select("doc_id", "text", rank.alias("doc"), F.xxhash64("doc_id", "text").alias("key"))
+    keyed = documents.select(carry, "text", rank.alias("doc"), F.xxhash64("doc_id", "text").alias("key"))
     answers = "key long, place int, kind byte"
     anchors = keyed.select("text", "doc", "key").mapInArrow(_find_anchors(search, n), ROWS)
     anchors = materialize(anchors.repartitionById(n, "bucket").mapInArrow(_meet(search), answers), "anchors")
@@ -257,7 +257,7 @@ def with_repeats(documents: DataFrame, search: Search) -> DataFrame:
     windows = windows.repartitionById(n, "bucket").mapInArrow(_meet(search), answers)
     repeated = F.col("kind").bitwiseAND(REPEATS) > 0
     marks = anchors.filter(repeated).selectExpr("key", "cast(place as bigint) * 2 as mark").union(windows.filter(repeated).selectExpr("key", "cast(place as bigint) * 2 + 1"))
-    return keyed.join(_by_text(marks, "mark", "marks"), "key", "left").select("doc_id", "text", "marks")
+    return keyed.join(_by_text(marks, "mark", "marks"), "key", "left").select(carry, "text", "marks")
 
 
 def covered(marks: np.ndarray, size: int, search: Search) -> np.ndarray:

@@ -43,8 +43,8 @@ def sample_splitters(documents: DataFrame, search: Search, n: int) -> np.ndarray
     return keys[np.arange(1, n) * len(keys) // n] if len(keys) else np.zeros(0, np.uint64)
 
 
-def remove_repeats(documents: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
-    """One row per document: doc_id, n_bytes, removed (runs of bytes, each from start up to stop) and kept, the bytes left.
+def remove_repeats(documents: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, carry: str = "doc_id") -> DataFrame:
+    """One row per document: doc_id (or another column to carry), n_bytes, removed (runs of bytes, each from start up to stop) and kept, the bytes left.
 
     A byte goes if a string of ``length`` bytes around it also starts anywhere else, in
     the same text or another; all copies go. Null text is empty, a shorter text stays
@@ -54,7 +54,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, anchor: int = ANC
     spark = documents.sparkSession
     search = Search(as_bytes, length, anchor)
     search = search._replace(splitters=sample_splitters(documents, search, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    kind = documents.schema["doc_id"].dataType.simpleString()
+    kind = documents.schema[carry].dataType.simpleString()
     runs = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,10 +68,10 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, anchor: int = ANC
                     removed[-1] = [{"start": a, "stop": b} for a, b in zip(borders[::2], borders[1::2], strict=True)]
                     text = np.frombuffer(text, np.uint8)[~gone].tobytes()
                 kept.append(text)
-            arrays = [rows.column("doc_id"), pa.array(map(len, texts), pa.int64()), pa.array(removed, runs), pa.array(kept, pa.binary())]
-            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_bytes", "removed", "kept"])
+            arrays = [rows.column(carry), pa.array(map(len, texts), pa.int64()), pa.array(removed, runs), pa.array(kept, pa.binary())]
+            yield pa.RecordBatch.from_arrays(arrays, [carry, "n_bytes", "removed", "kept"])
 
-    return with_repeats(documents, search).mapInArrow(cut, f"doc_id {kind}, n_bytes long, removed array<struct<start:long,stop:long>>, kept binary")
+    return with_repeats(documents, search, carry).mapInArrow(cut, f"{carry} {kind}, n_bytes long, removed array<struct<start:long,stop:long>>, kept binary")
 
 
 def removal_report(documents: DataFrame) -> DataFrame:
