@@ -104,6 +104,8 @@ def train(labelled: DataFrame) -> Model:
 
 
 def _logits(found: Features, model: Model) -> np.ndarray:
+    if not model.languages:
+        return np.zeros((found.n_rows, 0))
     values = _weighted(found, model.idf)
     return np.stack([np.bincount(found.row, values * column[found.slot], found.n_rows) for column in model.weights.T], axis=1)
 
