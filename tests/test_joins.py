@@ -1,4 +1,4 @@
-"""Dimension lookups on the shuffle path give the same rows as on the broadcast path."""
+"""Dimension lookups give the same rows whether Spark broadcasts the dimension or shuffles it."""
 
 import os
 
@@ -15,7 +15,7 @@ def test_lookup_with_guests_spreads_null_keys(spark):
     dim = spark.createDataFrame([(7, 1), (9, 2)], "CustomerID long, customer_key long")
     small = joins.lookup_key(facts, dim, "CustomerID", "customer_key")
     large = joins.lookup_key(facts, dim, "CustomerID", "customer_key",
-                             spread_col=facts["row_id"], limit_rows=0)
+                             spread_col=facts["row_id"])
     def key(row):
         return tuple((v is None, v if v is not None else 0) for v in row)
 
@@ -29,17 +29,14 @@ def test_lookup_with_guests_spreads_null_keys(spark):
 def test_star_without_broadcasts_matches(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     broadcast = LogRun(spark, data_dir).star
-    previous = spark.conf.get("spark.tillroll.broadcastRowLimit", None)
-    spark.conf.set("spark.tillroll.broadcastRowLimit", "0")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         shuffled = LogRun(spark, data_dir).star
         got_fact = [tuple(r) for r in shuffled.fact_orders.collect()]
         got_top = reports.top_products(shuffled.fact_orders, shuffled.dim_products).collect()
     finally:
-        if previous is None:
-            spark.conf.unset("spark.tillroll.broadcastRowLimit")
-        else:
-            spark.conf.set("spark.tillroll.broadcastRowLimit", previous)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     def key(row):
         return tuple((v is None, str(v)) for v in row)
 

@@ -12,6 +12,7 @@ from tillroll.plans import reports, star
 from tillroll.plans.run import LogRun
 from tillroll.sources import tables
 from tillroll.sources.warehouse import Warehouse
+from tillroll.streaming import jobs as stream_jobs
 from tillroll.streaming import live
 from tillroll.streaming.incremental import IncrementalStar
 
@@ -127,11 +128,22 @@ def test_replayed_batch_is_skipped(spark, streamed):
     assert inc.table("staging").count() == before
 
 
-def test_batch_rows_by_path_list_or_semi_join(spark, streamed):
+def test_batch_rows_are_those_of_its_workbooks(spark, streamed):
     data_dir, inc = streamed
-    files = tables.workbook_files(spark, data_dir).select("source_file").limit(3)
+    files = tables.workbook_files(spark, data_dir).select("source_file").limit(3).toPandas().source_file.tolist()
     lines = tables.invoice_lines(spark, data_dir)
-    listed = inc._batch_rows(lines, files, 3)
-    joined = inc._batch_rows(lines, files, 10 ** 9)
-    assert listed.count() == joined.count() > 0
-    assert listed.exceptAll(joined).count() == 0
+    batch = spark.createDataFrame([(f,) for f in files], "source_file string")
+    assert inc._batch_rows(lines, batch).count() == lines.where(F.col("source_file").isin(files)).count()
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_listing_of_any_number_of_files_is_streamed_whole(spark, data_root, tmp_path, files):
+    data_dir = os.path.join(data_root, "sf0.001")
+    for name in ("invoice_lines", "sheet_cells"):
+        os.symlink(os.path.join(data_dir, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    if files == 1:
+        os.symlink(os.path.join(data_dir, "workbook_files.parquet"), tmp_path / "workbook_files.parquet")
+    else:
+        tables.workbook_files(spark, data_dir).repartition(files).write.parquet(str(tmp_path / "workbook_files.parquet"))
+    got = stream_jobs.incremental_stage_orders(spark, str(tmp_path)).toPandas().sort_values("row_id").reset_index(drop=True)
+    support.assert_same_rows(got, arrival_numbered(spark, data_dir), ordered=True)

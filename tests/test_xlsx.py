@@ -112,3 +112,12 @@ def test_real_workbooks_match_the_same_cells_landed_as_a_table(spark, landing):
     no_lines = spark.createDataFrame([], staging.schemas.INVOICE_LINES)
     from_table = staging.build_staging(staging.log_from(no_lines, cells.decode_cells(landed, listing)))
     assert sorted(map(tuple, from_files.collect()), key=str) == sorted(map(tuple, from_table.collect()), key=str)
+
+
+def test_cells_without_references_follow_the_one_before(tmp_path):
+    # Made-up cells: the second row starts anew, and one reference skips a column.
+    rows = [(1, ["<c><v>1</v></c>", "<c><v>2</v></c>"]), (2, ["<c><v>3</v></c>", '<c r="D2"><v>4</v></c>', "<c><v>5</v></c>"])]
+    write_xlsx(tmp_path / "bare.xlsx", [("lines", rows)], [])
+    found = list(xlsx.Workbook((tmp_path / "bare.xlsx").read_bytes()).cells(0))
+    assert [(r[0], r[1], r[2], r[4]) for r in found] == [
+        (1, 1, "A1", "1"), (1, 2, "B1", "2"), (2, 1, "A2", "3"), (2, 4, "D2", "4"), (2, 5, "E2", "5")]

@@ -26,9 +26,13 @@ def number_text(value: Column) -> Column:
     exact = value.try_cast("decimal(38,18)")
     # Whole numbers too large for 18 decimal places still print as integers.
     large = value.try_cast("decimal(38,0)")
-    whole = exact == F.floor(exact)
+    # Several decimals can stand for one stored double; its shortest one is what was typed.
+    number = value.try_cast("double")
+    whole = (exact == F.floor(exact)) & ((exact != 0) | (number == 0))
+    shortest = number.cast("string")
+    decimal = F.coalesce(shortest.try_cast("decimal(38,30)").cast("string"), shortest.try_cast("decimal(38,18)").cast("string"))
     as_integer = exact.cast("decimal(38,0)").cast("string")
-    plain = F.regexp_replace(F.regexp_replace(exact.cast("string"), "0+$", ""), "\\.$", "")
+    plain = F.regexp_replace(F.regexp_replace(decimal, "0+$", ""), "\\.$", "")
     return (F.when(exact.isNotNull() & whole, as_integer)
             .when(exact.isNotNull(), plain)
             .when(large.isNotNull(), large.cast("string"))

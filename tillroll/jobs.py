@@ -27,6 +27,7 @@ from .plans.run import LogRun
 from .sources import cells, tables
 from .sources import parquet as parquet_io
 from .sources import warehouse as wh
+from .workspace import materialize
 
 
 # --- projections, casts and scalar functions -------------------------------------------
@@ -361,7 +362,11 @@ def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inspect_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wh.inspect_warehouse(_loaded_warehouse(spark, data_dir)[0])[0]
+    """Sizes of the loaded warehouse's tables; a few rows of each are saved beside the checkpoints."""
+    report, previews = wh.inspect_warehouse(_loaded_warehouse(spark, data_dir)[0])
+    for name, rows in previews.items():
+        materialize(rows, f"preview-{name}")
+    return report
 
 
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,8 @@
-"""Joins of large tables to dimensions, with size-checked broadcasts.
+"""Joins of large tables to dimensions.
 
-A dimension is broadcast only after its row count has been measured and found
-under a limit; otherwise the join shuffles both sides and adaptive execution
-splits skewed partitions. Rows that can never match (guests without a
-customer number) are spread over many partitions instead of piling up on the
-partition of the null key.
+Whether a dimension is broadcast is left to Spark, which knows its size in bytes.
+Rows that can never match (guests without a customer number) are spread over all
+partitions instead of piling up on the one of the null key.
 """
 
 from __future__ import annotations
@@ -12,63 +10,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Default largest dimension, in rows, that is shipped to every executor.
-# Dimension rows are narrow (a key, a code and a short text), so this stays
-# well under a hundred megabytes. Override with spark.tillroll.broadcastRowLimit.
-BROADCAST_ROW_LIMIT = 500_000
-
-# Number of partitions over which never-matching null keys are spread.
-NULL_KEY_SPREAD = 1024
-
-
-def broadcast_row_limit(df: DataFrame) -> int:
-    conf = df.sparkSession.conf.get("spark.tillroll.broadcastRowLimit", None)
-    return int(conf) if conf else BROADCAST_ROW_LIMIT
-
-
-def broadcast_if_small(df: DataFrame, limit_rows: int | None = None,
-                       known_rows: int | None = None) -> DataFrame:
-    """``F.broadcast(df)`` when ``df`` has at most ``limit_rows`` rows, else ``df``.
-
-    ``known_rows`` is a count already measured (for example while the table was
-    written); otherwise counting is one cheap job over an already small table.
-    Beyond the limit the caller's join falls back to a shuffle join.
-    """
-    limit_rows = broadcast_row_limit(df) if limit_rows is None else limit_rows
-    rows = known_rows if known_rows is not None else df.limit(limit_rows + 1).count()
-    return F.broadcast(df) if rows <= limit_rows else df
-
 
 def lookup_key(facts: DataFrame, dim: DataFrame, natural_key: str, surrogate_key: str,
-               spread_col: Column | None = None, null_matches: bool = False,
-               limit_rows: int | None = None, dim_rows: int | None = None) -> DataFrame:
+               spread_col: Column | None = None, null_matches: bool = False) -> DataFrame:
     """Left-join ``dim``'s ``surrogate_key`` onto ``facts`` by ``natural_key``.
 
     Every fact row is kept exactly once (``dim`` has one row per natural key).
     With ``null_matches`` a null natural key matches the dimension's null row;
-    otherwise null keys get a null surrogate key without taking part in the
-    join. ``spread_col`` (any well-distributed column) spreads those rows over
-    many shuffle partitions when the dimension is too large to broadcast.
-    ``dim_rows`` is the dimension's row count when already known.
+    otherwise null keys get a null surrogate key. ``spread_col`` (any
+    well-distributed column) then gives each of those rows a join key of its own.
     """
     dim = dim.select(F.col(natural_key).alias("_dim_nk"), F.col(surrogate_key))
-    small = broadcast_if_small(dim, limit_rows, dim_rows)
-    broadcast = small is not dim
     if null_matches:
-        cond = facts[natural_key].eqNullSafe(small["_dim_nk"])
-        return facts.join(small, cond, "left").drop("_dim_nk")
-    if broadcast or spread_col is None:
-        return facts.join(small, facts[natural_key] == small["_dim_nk"], "left").drop("_dim_nk")
-    # Shuffle join: give null keys a non-matching, spread-out join key so they
-    # do not all land in the null key's partition.
+        return facts.join(dim, facts[natural_key].eqNullSafe(dim["_dim_nk"]), "left").drop("_dim_nk")
+    if spread_col is None:
+        return facts.join(dim, facts[natural_key] == dim["_dim_nk"], "left").drop("_dim_nk")
+    # The second column keeps these made keys from matching a member by chance.
     is_null = F.col(natural_key).isNull()
     fact_side = facts.withColumns({
         "_jk_null": is_null,
-        "_jk": F.when(is_null, F.pmod(F.xxhash64(spread_col), F.lit(NULL_KEY_SPREAD))
-                      .cast(facts.schema[natural_key].dataType))
+        "_jk": F.when(is_null, F.xxhash64(spread_col).cast(facts.schema[natural_key].dataType))
                 .otherwise(F.col(natural_key)),
     })
-    dim_side = small.withColumn("_dim_null", F.lit(False))
+    dim_side = dim.withColumn("_dim_null", F.lit(False))
     cond = (fact_side["_jk"] == dim_side["_dim_nk"]) & (fact_side["_jk_null"] == dim_side["_dim_null"])
     return (fact_side.join(dim_side, cond, "left")
             .drop("_jk", "_jk_null", "_dim_nk", "_dim_null"))

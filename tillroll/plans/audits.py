@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numbers import money
-from ..operators.joins import broadcast_if_small
 from . import reports
 from .star import Star
 
@@ -54,7 +53,7 @@ def arrival_lag(staging: DataFrame, files: DataFrame, late_after_days: int = LAT
     arrivals = files.select("source_file", "arrived_at")
     lag_seconds = F.timestamp_diff("SECOND", F.col("InvoiceDate"), F.col("arrived_at"))
     per_file = (staging.select("source_file", "InvoiceDate")
-                .join(broadcast_if_small(arrivals), "source_file", "inner")
+                .join(arrivals, "source_file", "inner")
                 .groupBy("source_file")
                 .agg(F.count(F.lit(1)).alias("lines"),
                      F.count_if(lag_seconds > F.lit(late_after_days * 86400)).alias("late_lines"),

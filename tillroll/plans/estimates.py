@@ -27,7 +27,7 @@ def approx_dimension_sizes(cleaned_log: DataFrame, rsd: float = SKETCH_RSD) -> D
         F.approx_count_distinct("CustomerID", rsd).alias("c"),
         F.approx_count_distinct("StockCode", rsd).alias("p"),
         (F.approx_count_distinct(truncate_to_day(F.col("InvoiceDate")), rsd)
-         + F.max(F.when(F.col("InvoiceDate").isNull(), 1).otherwise(0))).alias("d"))
+         + F.coalesce(F.max(F.when(F.col("InvoiceDate").isNull(), 1).otherwise(0)), F.lit(0))).alias("d"))
     return sizes.select(F.stack(
         F.lit(3),
         F.lit("dim_customers"), F.col("c").cast("long"),

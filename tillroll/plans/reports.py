@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import period_label as period_text
 from ..functions.numbers import money
-from ..operators.joins import broadcast_if_small
 
 _PARTIAL = "_partial"
 
@@ -40,7 +39,7 @@ def sum_by_month(fact: DataFrame, dim_day: DataFrame) -> DataFrame:
     """Revenue per (year, month) of the fact's day; null dates form the null month."""
     by_day = _partial_by(fact, "date_key")
     months = dim_day.select("date_key", "year", "month")
-    return (by_day.join(broadcast_if_small(months), "date_key", "inner")
+    return (by_day.join(months, "date_key", "inner")
             .groupBy("year", "month").agg(_revenue()))
 
 
@@ -70,7 +69,7 @@ def sum_by_description(fact: DataFrame, dim_prod: DataFrame) -> DataFrame:
     """Revenue per product-dimension description; codes sharing a text merge."""
     by_product = _partial_by(fact, "product_key")
     names = dim_prod.select("product_key", F.col("Description").alias("description"))
-    return (by_product.join(broadcast_if_small(names), "product_key", "inner")
+    return (by_product.join(names, "product_key", "inner")
             .groupBy("description").agg(_revenue()))
 
 
@@ -100,7 +99,7 @@ def revenue_by_weekday(fact: DataFrame, dim_day: DataFrame) -> DataFrame:
     """Net revenue per weekday (Monday 0), null weekday for null dates last."""
     by_day = _partial_by(fact, "date_key")
     days = dim_day.select("date_key", "weekday")
-    return (by_day.join(broadcast_if_small(days), "date_key", "inner")
+    return (by_day.join(days, "date_key", "inner")
             .groupBy("weekday").agg(_revenue())
             .orderBy(F.asc_nulls_last("weekday")))
 
@@ -112,8 +111,8 @@ def top_products_by_month(fact: DataFrame, dim_day: DataFrame, dim_prod: DataFra
     cells = _partial_by(fact, "date_key", "product_key")
     months = dim_day.select("date_key", "year", "month")
     names = dim_prod.select("product_key", F.col("Description").alias("description"))
-    grouped = (cells.join(broadcast_if_small(months), "date_key", "inner")
-               .join(broadcast_if_small(names), "product_key", "inner")
+    grouped = (cells.join(months, "date_key", "inner")
+               .join(names, "product_key", "inner")
                .groupBy("year", "month", "description").agg(_revenue()))
     # One window partition per month; each holds one row per description.
     order = Window.partitionBy("year", "month").orderBy(
@@ -159,7 +158,7 @@ def _share_by_month(fact: DataFrame, dim_day: DataFrame, flag: F.Column, prefix:
         F.sum(money(F.col("line_total"))).alias("_revenue"),
         F.sum(F.when(flag, money(F.col("line_total")))).alias("_flag_revenue"))
     months = dim_day.select("date_key", "year", "month")
-    grouped = (partial.join(broadcast_if_small(months), "date_key", "inner")
+    grouped = (partial.join(months, "date_key", "inner")
                .groupBy("year", "month")
                .agg(F.sum("_lines").cast("long").alias("lines"),
                     F.sum("_flag_lines").cast("long").alias(f"{prefix}_lines"),

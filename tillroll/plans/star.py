@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions import dates
 from ..functions.numbers import line_total
-from ..operators.joins import broadcast_if_small, lookup_key
+from ..operators.joins import lookup_key
 from ..operators.ordering import dense_keys, first_appearance
-from ..workspace import materialize_counted
+from ..workspace import materialize
 
 STAR_TABLE_NAMES = ("dim_customers", "dim_products", "dim_date", "fact_orders")
 
@@ -91,55 +91,51 @@ FACT_COLUMNS = tuple(schemas.FACT_ORDERS.fieldNames())
 
 
 def fact_orders(staging: DataFrame, dim_cust: DataFrame | None, dim_prod: DataFrame | None,
-                dim_day: DataFrame | None, dim_rows: dict[str, int] | None = None,
+                dim_day: DataFrame | None,
                 columns: tuple[str, ...] | list[str] | None = None) -> DataFrame:
     """Every staging row with its surrogate keys and line total.
 
     ``columns`` selects fact columns (default: all, in table order); a key
     lookup whose column is not wanted is not performed, which is exact because
     each lookup is a many-to-one left join that never changes the row count.
-    ``dim_rows`` holds dimension row counts already measured, by table name.
     """
     wanted = list(columns or FACT_COLUMNS)
-    counts = dim_rows or {}
     rows = staging.select(
         "row_id", "CustomerID", "StockCode", "InvoiceNo", "Quantity", "UnitPrice",
         dates.truncate_to_day(F.col("InvoiceDate")).alias("invoice_date"))
     if "customer_key" in wanted:
-        rows = lookup_customer_key(rows, dim_cust, counts.get("dim_customers"))
+        rows = lookup_customer_key(rows, dim_cust)
     if "product_key" in wanted:
-        rows = lookup_product_key(rows, dim_prod, counts.get("dim_products"))
+        rows = lookup_product_key(rows, dim_prod)
     if "date_key" in wanted:
-        rows = lookup_date_key(rows, dim_day, counts.get("dim_date"))
+        rows = lookup_date_key(rows, dim_day)
     exprs = {c: F.col(c) for c in FACT_COLUMNS}
     exprs["line_total"] = line_total(F.col("Quantity"), F.col("UnitPrice")).alias("line_total")
     return rows.select(*[exprs[c] for c in wanted])
 
 
-def lookup_customer_key(rows: DataFrame, dim_cust: DataFrame, dim_rows: int | None = None) -> DataFrame:
+def lookup_customer_key(rows: DataFrame, dim_cust: DataFrame) -> DataFrame:
     """Attach ``customer_key``; guests keep a null key and never enter the join."""
     return lookup_key(rows, dim_cust, "CustomerID", "customer_key",
-                      spread_col=F.col("row_id"), dim_rows=dim_rows)
+                      spread_col=F.col("row_id"))
 
 
-def lookup_product_key(rows: DataFrame, dim_prod: DataFrame, dim_rows: int | None = None) -> DataFrame:
-    """Attach ``product_key`` by exact, case-sensitive stock code."""
-    return lookup_key(rows, dim_prod, "StockCode", "product_key", spread_col=F.col("row_id"),
-                      dim_rows=dim_rows)
+def lookup_product_key(rows: DataFrame, dim_prod: DataFrame) -> DataFrame:
+    """Attach ``product_key`` by exact, case-sensitive stock code; a null code has a key of its own."""
+    return lookup_key(rows, dim_prod, "StockCode", "product_key", null_matches=True)
 
 
-def lookup_date_key(rows: DataFrame, dim_day: DataFrame, dim_rows: int | None = None) -> DataFrame:
+def lookup_date_key(rows: DataFrame, dim_day: DataFrame) -> DataFrame:
     """Attach ``date_key`` by day; a null day matches the dimension's null row."""
     if "invoice_date" not in rows.columns:
         rows = rows.withColumn("invoice_date", dates.truncate_to_day(F.col("InvoiceDate")))
-    return lookup_key(rows, dim_day, "invoice_date", "date_key", null_matches=True,
-                      dim_rows=dim_rows)
+    return lookup_key(rows, dim_day, "invoice_date", "date_key", null_matches=True)
 
 
 def join_fact_date(fact: DataFrame, dim_day: DataFrame) -> DataFrame:
     """Fact rows with the calendar attributes of their day."""
     attrs = dim_day.select("date_key", "year", "month", "day", "weekday", "month_name")
-    return fact.join(broadcast_if_small(attrs), "date_key", "inner").select(
+    return fact.join(attrs, "date_key", "inner").select(
         "date_key", "customer_key", "product_key", "InvoiceNo", "Quantity", "UnitPrice",
         "line_total", "invoice_date", "year", "month", "day", "weekday", "month_name")
 
@@ -147,7 +143,7 @@ def join_fact_date(fact: DataFrame, dim_day: DataFrame) -> DataFrame:
 def join_fact_product(fact: DataFrame, dim_prod: DataFrame) -> DataFrame:
     """Fact rows with the product dimension's description of their code."""
     names = dim_prod.select("product_key", "Description")
-    return fact.join(broadcast_if_small(names), "product_key", "inner").select(
+    return fact.join(names, "product_key", "inner").select(
         "product_key", "invoice_date", "date_key", "customer_key", "InvoiceNo", "Quantity",
         "UnitPrice", "line_total", "Description")
 
@@ -174,31 +170,24 @@ class Star:
 class StarBuild(Star):
     """The star over staging, each table built on first use.
 
-    Dimensions are written under the checkpoint folder once, with their row
-    counts measured during the write, so the fact's lookups and every report
-    read them instead of re-aggregating staging, and broadcast decisions need
-    no extra counting job.
+    Dimensions are written under the checkpoint folder once, so the fact's lookups
+    and every report read them instead of re-aggregating staging.
     """
 
     def __init__(self, staging: DataFrame):
         self.staging = staging
-        self.rows: dict[str, int] = {}
-
-    def _keep(self, name: str, df: DataFrame) -> DataFrame:
-        saved, self.rows[name] = materialize_counted(df, name.replace("_", "-"))
-        return saved
 
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return self._keep("dim_customers", dim_customers(self.staging))
+        return materialize(dim_customers(self.staging), "dim-customers")
 
     @cached_property
     def dim_products(self) -> DataFrame:
-        return self._keep("dim_products", dim_products(self.staging))
+        return materialize(dim_products(self.staging), "dim-products")
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return sort_days(self._keep("dim_date", date_attributes(positional_date_key(self.staging))))
+        return sort_days(materialize(date_attributes(positional_date_key(self.staging)), "dim-date"))
 
     @cached_property
     def fact_orders(self) -> DataFrame:
@@ -217,7 +206,7 @@ class StarBuild(Star):
             self.dim_customers if "customer_key" in columns else None,
             self.dim_products if "product_key" in columns else None,
             self.dim_date if "date_key" in columns else None,
-            self.rows, columns)
+            columns)
 
 
 def build_star_frames(staging: DataFrame) -> StarBuild:
@@ -267,7 +256,7 @@ def build_star(staging: DataFrame, star_dir: str) -> DataFrame:
         name: (lambda n=name, b=build: write_table(b(staging), f"{star_dir}/{n}.parquet"))
         for name, build in builders.items()})
     saved = read_star_dimensions(spark, star_dir)
-    fact = fact_orders(staging, *saved, dim_rows=counts)
+    fact = fact_orders(staging, *saved)
     counts["fact_orders"] = write_table(fact, f"{star_dir}/fact_orders.parquet")
     return spark.createDataFrame(
         [(name, counts[name]) for name in STAR_TABLE_NAMES],

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from ..functions.dates import parse_invoice_time, serial_to_time
 from ..functions.numbers import number_text
 from ..functions.text import is_missing
-from ..operators.joins import broadcast_if_small
 from ..schemas import LOG_COLUMNS
 
 TEXT_CELL_TYPES = ("s", "inlineStr", "str")
@@ -101,7 +100,7 @@ def decode_cells(cells: DataFrame, files: DataFrame, sheet: int | str = 0) -> Da
     headers = header_columns(chosen).join(
         files.select("source_file", "date1904"), "source_file", "left")
     # One row per workbook and log column: broadcast only while that is small.
-    headers = broadcast_if_small(headers)
+    headers = headers
     body = chosen.where(F.col("row_num") >= 2).join(
         headers, ["source_file", "col_num"], "left")
 
@@ -147,7 +146,7 @@ def code_cells(cells: DataFrame, sheet: int | str = 0) -> DataFrame:
     headers = (chosen.where((F.col("row_num") == 1) & F.col("value").isin("InvoiceNo", "StockCode"))
                .select("source_file", "col_num", F.col("value").alias("column")))
     body = chosen.where(F.col("row_num") >= 2).join(
-        broadcast_if_small(headers), ["source_file", "col_num"])
+        headers, ["source_file", "col_num"])
     code = F.when(F.col("cell_type") == ERROR_CELL, F.lit("nan")).otherwise(
         cell_text(F.col("cell_type"), F.col("value")))
     return body.select("source_file", F.col("row_num").cast("long"), "column", code.alias("code"))
@@ -159,7 +158,7 @@ def date_text_cells(cells: DataFrame, sheet: int | str = 0) -> DataFrame:
     headers = (chosen.where((F.col("row_num") == 1) & (F.col("value") == "InvoiceDate"))
                .select("source_file", "col_num"))
     body = (chosen.where((F.col("row_num") >= 2) & F.col("cell_type").isin(*TEXT_CELL_TYPES))
-            .join(broadcast_if_small(headers), ["source_file", "col_num"]))
+            .join(headers, ["source_file", "col_num"]))
     return body.select("source_file", F.col("row_num").cast("long"),
                        F.col("value").alias("text"),
                        parse_invoice_time(F.col("value")).alias("parsed"))

@@ -31,13 +31,12 @@ from pyspark.sql import types as T
 from .. import schemas
 from ..functions.dates import truncate_to_day
 from ..functions.numbers import money
-from ..operators.joins import broadcast_if_small
 from ..operators.ordering import dense_keys
 from ..plans import staging as staging_plan
 from ..plans import star as star_plan
 from ..sources.cells import decode_cells
 from ..sources.warehouse import Warehouse
-from ..workspace import materialize_counted
+from ..workspace import materialize
 
 BATCH = "batch_id"
 LOAD_BATCH = "load_batch"
@@ -61,23 +60,19 @@ ROLLUP_PRODUCTS = T.StructType([
 # Batch id of the empty partition that creates each state folder.
 SEED_BATCH = -1
 
-# Largest batch, in workbooks, whose paths are pushed into the scans as a list.
-PUSHDOWN_PATHS = 10_000
-
 
 def _for_batch(dim: DataFrame, staged: DataFrame, key: str) -> DataFrame:
     """Dimension rows whose natural key occurs in the batch (null day included).
 
-    The batch's distinct keys are bounded by its size, so this semi-join
-    broadcasts them (after a size check) and the lookups that follow join the
-    batch with a table no larger than the batch itself.
+    The lookups that follow then join the batch with a table no larger than the
+    batch itself.
     """
     if key == "invoice_date":
         keys = staged.select(truncate_to_day(F.col("InvoiceDate")).alias("_key")).distinct()
-        return dim.join(broadcast_if_small(keys), dim["invoice_date"].eqNullSafe(F.col("_key")),
+        return dim.join(keys, dim["invoice_date"].eqNullSafe(F.col("_key")),
                         "left_semi")
     keys = staged.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull()).distinct()
-    return dim.join(broadcast_if_small(keys), dim[key] == F.col("_key"), "left_semi")
+    return dim.join(keys, dim[key] == F.col("_key"), "left_semi")
 
 
 def _with_batch(schema: T.StructType) -> T.StructType:
@@ -140,8 +135,7 @@ class IncrementalStar:
         if before is not None:
             rows = rows.where(F.col(BATCH) < before)
             done = done.where(F.col(BATCH) < before)
-        # The batch list is one row per micro-batch, far below the broadcast limit.
-        return rows.join(broadcast_if_small(done), BATCH, "left_semi")
+        return rows.join(done, BATCH, "left_semi")
 
     def table(self, name: str) -> DataFrame:
         """A maintained table as of the last committed batch, without the batch column."""
@@ -158,13 +152,12 @@ class IncrementalStar:
         # Only the progress rows of this batch's workbooks matter: a semi-join
         # with the (small) batch keeps the anti-join small however long the log.
         seen = done.select("source_file").join(
-            broadcast_if_small(landed.select("source_file")), "source_file", "left_semi")
+            landed.select("source_file"), "source_file", "left_semi")
         files = landed.join(seen, "source_file", "left_anti")
         # The batch's workbook list is read five times below: write it once.
-        files, listed = materialize_counted(files, "batch-files")
-        files = broadcast_if_small(files, known_rows=listed)
+        files = materialize(files, "batch-files")
 
-        staged = self._stage(files, listed, batch_id, done)
+        staged = self._stage(files, batch_id, done)
         star_rows = self._merge(staged, batch_id)
 
         per_file = staged.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"))
@@ -174,25 +167,16 @@ class IncrementalStar:
                           F.coalesce(F.col("lines"), F.lit(0)).cast("long").alias("lines")))
         if self.warehouse is not None:
             self._publish(star_rows, batch_id)
-        # Written last: this record is what commits the batch.
-        record.write.mode("overwrite").parquet(self._batch_path("progress", batch_id))
-
-    def _batch_rows(self, store: DataFrame, files: DataFrame, listed: int) -> DataFrame:
-        """Rows of ``store`` that belong to the batch's workbooks.
+        # Written last, as one small file: its arrival commits the whole batch at once.
+        record.coalesce(1).write.mode("overwrite").parquet(self._batch_path("progress", batch_id))
 
-        A batch of at most :data:`PUSHDOWN_PATHS` workbooks is selected with a
-        literal path list, which reaches the Parquet scan as a pushed filter (so
-        row groups and partitions of other workbooks are skipped); a larger
-        batch uses a semi-join with its workbook list.
-        """
-        if listed <= PUSHDOWN_PATHS:
-            paths = [r.source_file for r in files.select("source_file").collect()]
-            return store.where(F.col("source_file").isin(paths))
+    def _batch_rows(self, store: DataFrame, files: DataFrame) -> DataFrame:
+        """Rows of ``store`` that belong to the batch's workbooks."""
         return store.join(files.select("source_file"), "source_file", "left_semi")
 
-    def _stage(self, files: DataFrame, listed: int, batch_id: int, done: DataFrame) -> DataFrame:
-        read = self._batch_rows(self.lines, files, listed)
-        decoded = decode_cells(self._batch_rows(self.cells, files, listed),
+    def _stage(self, files: DataFrame, batch_id: int, done: DataFrame) -> DataFrame:
+        read = self._batch_rows(self.lines, files)
+        decoded = decode_cells(self._batch_rows(self.cells, files),
                                files.select("source_file", "date1904"))
         log = staging_plan.log_from(read, decoded).join(
             files.select("source_file", "arrived_at"), "source_file", "inner")
@@ -274,7 +258,7 @@ class IncrementalStar:
         schema = ROLLUP_MONTHS if name == "rollup_months" else ROLLUP_PRODUCTS
         done = self.progress().select(BATCH).distinct()
         return (self._read_all(name, schema)
-                .join(broadcast_if_small(done), BATCH, "left_semi").drop(BATCH))
+                .join(done, BATCH, "left_semi").drop(BATCH))
 
     def _publish(self, star_rows: dict[str, DataFrame], batch_id: int) -> None:
         """Append the batch's new star rows to the warehouse, replacing a failed attempt.
@@ -299,7 +283,7 @@ class IncrementalStar:
     def warehouse_table(self, name: str) -> DataFrame:
         """A warehouse table appended by this pipeline, batches of committed loads only."""
         done = self.progress().select(F.col(BATCH).alias(LOAD_BATCH)).distinct()
-        return (self.warehouse.read(name).join(broadcast_if_small(done), LOAD_BATCH, "left_semi")
+        return (self.warehouse.read(name).join(done, LOAD_BATCH, "left_semi")
                 .drop(LOAD_BATCH))
 
     def counts(self) -> DataFrame:

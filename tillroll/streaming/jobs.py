@@ -27,7 +27,8 @@ def _run(spark: SparkSession, data_dir: str, with_warehouse: bool = False) -> In
             spark, f"tillroll_live_{uuid.uuid4().hex[:12]}", f"{state}/warehouse")
     inc = IncrementalStar(spark, f"{state}/state", tables.invoice_lines(spark, data_dir),
                           tables.sheet_cells(spark, data_dir), warehouse)
-    landed = live.landed_workbooks(spark, data_dir, pattern="workbook_files.parquet")
+    # As a pattern, the path may name one file or a folder of part files.
+    landed = live.landed_workbooks(spark, f"{data_dir}/{{workbook_files.parquet}}")
     live.run_landing(landed, inc, f"{state}/checkpoint")
     return inc
 

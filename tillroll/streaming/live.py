@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..operators.joins import broadcast_if_small
 from ..plans import reports
 from .incremental import IncrementalStar
 
@@ -51,6 +50,6 @@ def current_top_products(inc: IncrementalStar, n: int = 10) -> DataFrame:
         F.sum("partial").alias("partial"))
     names = inc.table("dim_products").select(
         "product_key", F.col("Description").alias("description"))
-    by_description = (per_product.join(broadcast_if_small(names), "product_key", "inner")
+    by_description = (per_product.join(names, "product_key", "inner")
                       .groupBy("description").agg(F.sum("partial").cast("double").alias("revenue")))
     return reports.top_n(by_description, n).select("description", "revenue")

@@ -40,14 +40,3 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
-
-
-def materialize_counted(df: DataFrame, name: str) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, also returning the row count observed during the write."""
-    from pyspark.sql import Observation
-    from pyspark.sql import functions as F
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    seen = Observation()
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path), int(seen.get["rows"])
