@@ -44,10 +44,12 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Characters that a cut leaves incomplete go too. n_chars, where there is one, follows the text.
     """
-    broken = "\ufffd"
-    text = F.when(F.size("removed") == 0, F.col("document.text")).otherwise(F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit(broken), F.lit("")))
-    cut = remove_repeats(_whole_rows(docs), carry="document").withColumn("text", text).filter(r"size(removed) = 0 or text rlike '[^\\x20\\x09-\\x0D]'")
-    fresh = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType) if "n_chars" in docs.columns else None}
+    others = docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("document"))
+    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    cut = remove_repeats(others, carry="document").withColumn("text", whole).filter(r"size(removed) = 0 or text rlike '[^\\x20\\x09-\\x0D]'")
+    fresh = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        fresh["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
     return cut.select(*[fresh.get(c, F.col("document").getField(c)).alias(c) for c in docs.columns])
 
 

@@ -226,7 +226,8 @@ def _meet(search: Search) -> Callable:
         informs = state[rows] == INFORMS
         if not search.earlier_only:
             repeats = repeats | informs
-        lists = (surroundings > 1) & (order.new_pair | ~repeats)
+        unsettled = np.bincount(gram_of, ~repeats)[gram_of] > 0 if len(rows) else repeats
+        lists = (surroundings > 1) & unsettled & (order.new_pair | ~repeats)
         kind = np.concatenate([REPEATS * repeats + LISTS * lists, np.full(settled.sum(), REPEATS)]).astype(np.int8)
         rows = np.concatenate([rows, np.flatnonzero(settled)])
         rows, kind = rows[kind > 0], kind[kind > 0]
@@ -243,17 +244,21 @@ def _by_text(places: DataFrame, code: str, name: str) -> DataFrame:
 def with_repeats(documents: DataFrame, search: Search, carry: str = "doc_id") -> DataFrame:
     """Rows of the carried column, text and marks, from which covered() tells the repeated units.
 
+    A search for earlier documents ranks them by doc_id, which is then what it carries.
+
     Rows equal in doc_id and text are documents of their own that share their marks.
     """
     spark = documents.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)) if search.earlier_only else F.lit(0).cast("long")
-    keyed = documents.select(carry, "text", rank.alias("doc"), F.xxhash64("doc_id", "text").alias("key"))
+    key = F.xxhash64("doc_id", "text").alias("key")
+    # Both joins below ask for the same columns, so Spark shuffles the texts once.
+    keyed = documents.select(carry, "text", key)
     answers = "key long, place int, kind byte"
-    anchors = keyed.select("text", "doc", "key").mapInArrow(_find_anchors(search, n), ROWS)
+    anchors = documents.select("text", rank.alias("doc"), key).mapInArrow(_find_anchors(search, n), ROWS)
     anchors = materialize(anchors.repartitionById(n, "bucket").mapInArrow(_meet(search), answers), "anchors")
     open_texts = _by_text(anchors, "cast(place as bigint) * 4 + kind", "anchors").filter(F.exists("anchors", lambda a: a.bitwiseAND(LISTS) > 0))
-    windows = keyed.join(open_texts, "key").select("text", "doc", "key", "anchors").mapInArrow(_find_windows(search, n), ROWS)
+    windows = keyed.join(open_texts, "key").select(carry, "text", rank.alias("doc"), "key", "anchors").mapInArrow(_find_windows(search, n), ROWS)
     windows = windows.repartitionById(n, "bucket").mapInArrow(_meet(search), answers)
     repeated = F.col("kind").bitwiseAND(REPEATS) > 0
     marks = anchors.filter(repeated).selectExpr("key", "cast(place as bigint) * 2 as mark").union(windows.filter(repeated).selectExpr("key", "cast(place as bigint) * 2 + 1"))
