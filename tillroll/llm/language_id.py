@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.fingerprints import text_batches
 from tillroll.llm.tables import read_table
-from tillroll.llm.text_features import Features, Ftrl, bounded_sample, char_ngrams
+from tillroll.llm.text_features import Features, Ftrl, bounded_sample, char_ngrams, in_parts
 
 BITS = 15
 ORDERS = (1, 2, 3)
@@ -85,7 +85,7 @@ def train(labelled: DataFrame) -> Model:
     rows = rows.sample(frac=1, random_state=1)
     languages = sorted(rows.lang.unique())
     truth = np.array([languages.index(x) for x in rows.lang], int)
-    found = char_ngrams([text.encode() for text in rows.text], ORDERS, BITS)
+    found = in_parts(lambda texts: char_ngrams(texts, ORDERS, BITS), [text.encode() for text in rows.text])
     values = _weighted(found, idf)
     borders = np.searchsorted(found.row, np.arange(len(rows) + 1))
     model = Ftrl(1 << BITS, len(languages))

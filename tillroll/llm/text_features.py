@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +25,15 @@ def _count(rows: np.ndarray, slots: np.ndarray, bits: int, n_rows: int) -> Featu
     keys = np.sort((rows.astype(np.int64) << bits) | slots.astype(np.int64))
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
     counts = np.diff(np.append(first, len(keys)))
-    return Features(keys[first] >> bits, keys[first] & ((1 << bits) - 1), counts.astype(np.float64), n_rows)
+    return Features((keys[first] >> bits).astype(np.int32), (keys[first] & ((1 << bits) - 1)).astype(np.int32), counts.astype(np.float32), n_rows)
+
+
+def in_parts(extract: Callable[[list[bytes]], Features], texts: list[bytes], part: int = 100) -> Features:
+    """Features of many texts, taken from a few at a time to bound the memory in between."""
+    begins = range(0, max(1, len(texts)), part)
+    found = [extract(texts[i : i + part]) for i in begins]
+    rows = np.concatenate([f.row + np.int32(i) for i, f in zip(begins, found, strict=True)])
+    return Features(rows, np.concatenate([f.slot for f in found]), np.concatenate([f.value for f in found]), len(texts))
 
 
 def char_ngrams(texts: list[bytes], orders: tuple[int, ...], bits: int) -> Features:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.fingerprints import text_batches
 from tillroll.llm.tables import read_table
-from tillroll.llm.text_features import Features, Ftrl, bounded_sample, word_counts
+from tillroll.llm.text_features import Features, Ftrl, bounded_sample, in_parts, word_counts
 
 BITS = 18
 STEMS = (4, 5)
@@ -97,7 +97,7 @@ def train(labelled: DataFrame) -> Model | None:
     rows = labelled.select("text", "toxic").toPandas().sort_values(["text", "toxic"])
     if rows.empty:
         return None
-    found = word_counts([text.encode() for text in rows.text], BITS, STEMS)
+    found = in_parts(lambda texts: word_counts(texts, BITS, STEMS), [text.encode() for text in rows.text])
     return fit(found, grade_toxic(found, rows.toxic.to_numpy(bool)))
 
 
