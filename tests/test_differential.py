@@ -10,7 +10,7 @@ import pytest
 
 import support
 from tillroll import jobs
-from tillroll.plans import audits, reports, staging, star
+from tillroll.plans import audits, baskets, customers, landing, reports, staging, star
 from tillroll.plans.run import LogRun
 from tillroll.sources import cells, tables
 
@@ -52,7 +52,7 @@ def test_dim_date_order(landed):
 def test_monthly_revenue(landed):
     _, run, con = landed
     s = run.star
-    check(con, reports.monthly_revenue(s.fact_orders, s.dim_date), reports.MONTHLY_REVENUE_SQL,
+    check(con, reports.monthly_revenue(s.fact_orders), reports.MONTHLY_REVENUE_SQL,
           ordered=True)
 
 
@@ -67,17 +67,18 @@ def test_top_products(landed):
 
 def test_breakdowns(landed):
     _, run, con = landed
-    s = run.star
-    check(con, reports.top_products_by_month(s.fact_orders, s.dim_date, s.dim_products),
+    s = run.keyless_star
+    s.fact_orders = s.fact(["invoice_date", "customer_key", "product_key", "InvoiceNo", "line_total"])
+    check(con, reports.top_products_by_month(s.fact_orders, s.dim_products),
           reports.TOP_PRODUCTS_BY_MONTH_SQL)
     check(con, reports.revenue_by_country(s.fact_orders, s.dim_customers),
           reports.REVENUE_BY_COUNTRY_SQL)
     check(con, reports.top_customers(s.fact_orders, s.dim_customers), reports.TOP_CUSTOMERS_SQL,
           ordered=True)
-    check(con, reports.daily_revenue(s.fact_orders, s.dim_date), reports.DAILY_REVENUE_SQL,
+    check(con, reports.daily_revenue(s.fact_orders), reports.DAILY_REVENUE_SQL,
           ordered=True)
-    check(con, reports.guest_share(s.fact_orders, s.dim_date), reports.GUEST_SHARE_SQL, ordered=True)
-    check(con, reports.cancellation_share(s.fact_orders, s.dim_date), reports.CANCELLATION_SHARE_SQL,
+    check(con, reports.guest_share(s.fact_orders), reports.GUEST_SHARE_SQL, ordered=True)
+    check(con, reports.cancellation_share(s.fact_orders), reports.CANCELLATION_SHARE_SQL,
           ordered=True)
 
 
@@ -104,3 +105,11 @@ def test_landed_text_and_customer_numbers(spark, landed):
     check(con, jobs.cast_customer_id(spark, data_dir), jobs.CAST_CUSTOMER_ID_SQL)
     check(con, jobs.stringify_codes(spark, data_dir), cells.STRINGIFY_CODES_SQL)
     check(con, jobs.parse_timestamp(spark, data_dir), cells.PARSE_TIMESTAMP_SQL)
+
+
+@pytest.mark.parametrize("name,module", [
+    ("customer_segments", customers), ("customer_retention", customers),
+    ("products_bought_together", baskets), ("reread_repair", landing)])
+def test_customers_baskets_and_repair(spark, landed, name, module):
+    data_dir, _, con = landed
+    check(con, getattr(jobs, name)(spark, data_dir), getattr(module, f"{name.upper()}_SQL"))

@@ -86,9 +86,9 @@ def test_fact_orders(golden):
 
 def test_monthly_revenue(golden):
     _, s = golden
-    got = reports.monthly_revenue(s.fact_orders, s.dim_date)
+    got = reports.monthly_revenue(s.fact_orders)
     assert rows(got) == [(2010, 12, 5.0), (2011, 1, 54.0), (2011, 2, 5.0), (None, None, 7.0)]
-    periods = reports.monthly_revenue_periods(s.fact_orders, s.dim_date)
+    periods = reports.monthly_revenue_periods(s.fact_orders)
     assert [r.period for r in periods.collect()] == ["2010-12", "2011-01", "2011-02", None]
 
 
@@ -136,14 +136,14 @@ def test_empty_log_gives_empty_tables_with_their_schemas(spark):
     for name, df in s.tables().items():
         assert df.count() == 0
         assert df.schema.fieldNames() == staging.schemas.STAR_TABLES[name].fieldNames()
-    assert reports.monthly_revenue(s.fact_orders, s.dim_date).count() == 0
+    assert reports.monthly_revenue(s.fact_orders).count() == 0
 
 
 def test_guest_and_cancellation_shares(golden):
     _, s = golden
-    assert rows(reports.guest_share(s.fact_orders, s.dim_date)) == [
+    assert rows(reports.guest_share(s.fact_orders)) == [
         (2010, 12, 1, 0, 5.0, None), (2011, 1, 6, 1, 54.0, 5.0),
         (2011, 2, 2, 0, 5.0, None), (None, None, 1, 1, 7.0, 7.0)]
-    assert rows(reports.cancellation_share(s.fact_orders, s.dim_date)) == [
+    assert rows(reports.cancellation_share(s.fact_orders)) == [
         (2010, 12, 1, 0, 5.0, None), (2011, 1, 6, 1, 54.0, -10.0),
         (2011, 2, 2, 0, 5.0, None), (None, None, 1, 0, 7.0, None)]

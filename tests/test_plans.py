@@ -1,10 +1,12 @@
 """Physical plan shape: built-in operators, distributed sorts, partial aggregation."""
 
 import os
+from unittest.mock import patch
 
 import pytest
 
-from tillroll.plans import reports, staging
+from tillroll.operators import ordering
+from tillroll.plans import reports, staging, star
 from tillroll.plans.run import LogRun
 
 
@@ -19,20 +21,28 @@ def run(spark, data_root):
 
 def test_no_python_evaluation_in_staging_star_or_reports(run):
     s = run.star
-    for df in (run.staging, s.fact_orders, reports.monthly_revenue(s.fact_orders, s.dim_date),
+    for df in (run.staging, s.fact_orders, reports.monthly_revenue(s.fact_orders),
                reports.top_products(s.fact_orders, s.dim_products)):
         text = plan_text(df)
         assert "EvalPython" not in text and "PythonUDF" not in text
 
 
 def test_positions_come_from_a_range_sort(run):
-    cleaned = staging.clean(run.log)
-    sorted_plan = cleaned.orderBy("source_file", "sheet_row", "_tie")._jdf.queryExecution() \
-        .executedPlan().toString()
+    with patch.object(ordering, "materialize", wraps=ordering.materialize) as written:
+        staging.number_rows(staging.clean(run.log))
+    sorted_plan = plan_text(written.call_args_list[0].args[0])
     assert "rangepartitioning" in sorted_plan.lower()
     assert "SinglePartition" not in sorted_plan
 
 
+def test_first_seen_attributes_are_hash_aggregates(run):
+    for df in (star.customer_members(run.staging), star.product_members(run.staging)):
+        text = plan_text(df)
+        # Plans print from the result down to the scan: what is sorted comes after a hash aggregate.
+        assert -1 < text.rfind("SortAggregate") < text.find("HashAggregate")
+    assert "SortAggregate" not in plan_text(ordering.keep_first(run.staging, "StockCode"))
+
+
 def test_reports_aggregate_before_joining(run):
     s = run.star
     text = reports.top_products(s.fact_orders, s.dim_products)._jdf.queryExecution() \
@@ -53,7 +63,7 @@ def test_staging_does_not_depend_on_partitioning_or_time_zone(spark, data_root):
             spark.conf.set("spark.sql.session.timeZone", zone)
             s = LogRun(spark, data_dir).star
             results.append((sorted(tuple(r) for r in s.dim_products.collect()),
-                            [tuple(r) for r in reports.monthly_revenue(s.fact_orders, s.dim_date).collect()]))
+                            [tuple(r) for r in reports.monthly_revenue(s.fact_orders).collect()]))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous[0])
         spark.conf.set("spark.sql.session.timeZone", previous[1])

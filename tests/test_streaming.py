@@ -106,7 +106,7 @@ def test_live_reports_match_batch_reports(spark, streamed):
     data_dir, inc = streamed
     s = LogRun(spark, data_dir).star
     support.assert_same_rows(live.current_monthly_revenue(inc).toPandas(),
-                             reports.monthly_revenue(s.fact_orders, s.dim_date).toPandas(), ordered=True)
+                             reports.monthly_revenue(s.fact_orders).toPandas(), ordered=True)
     rebuilt = star.build_star_frames(inc.table("staging"))
     support.assert_same_rows(live.current_top_products(inc).toPandas(),
                              reports.top_products(rebuilt.fact_orders, rebuilt.dim_products).toPandas(),

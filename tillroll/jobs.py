@@ -19,7 +19,7 @@ from .functions import dates
 from .functions.numbers import line_total as line_total_expr
 from .functions.text import text_or_missing
 from .operators.ordering import dense_keys, keep_first
-from .plans import audits, estimates, reports
+from .plans import audits, baskets, customers, estimates, landing, reports
 from .plans import refresh as refresh_plan
 from .plans import staging as staging_plan
 from .plans import star as star_plan
@@ -54,7 +54,7 @@ def cast_customer_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer-facing columns of staging, selected, ordered and renamed."""
-    staged = LogRun(spark, data_dir).staging
+    staged = LogRun(spark, data_dir, columns=["InvoiceNo", "InvoiceDate", "CustomerID", "Country"]).staging
     return staged.select(
         F.col("row_id"), F.col("InvoiceNo").alias("invoice_no"),
         F.col("InvoiceDate").alias("invoice_time"), F.col("CustomerID").alias("customer_id"),
@@ -67,29 +67,29 @@ def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def truncate_to_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = LogRun(spark, data_dir).staging
+    staged = LogRun(spark, data_dir, columns=["InvoiceDate"]).staging
     return staged.select("row_id", dates.truncate_to_day(F.col("InvoiceDate")).alias("invoice_date"))
 
 
 def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = LogRun(spark, data_dir).staging
+    staged = LogRun(spark, data_dir, columns=["InvoiceDate"]).staging
     t = F.col("InvoiceDate")
     return staged.select("row_id", dates.year(t).alias("year"), dates.month(t).alias("month"),
                          dates.day(t).alias("day"))
 
 
 def weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = LogRun(spark, data_dir).staging
+    staged = LogRun(spark, data_dir, columns=["InvoiceDate"]).staging
     return staged.select("row_id", dates.weekday(F.col("InvoiceDate")).alias("weekday"))
 
 
 def month_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = LogRun(spark, data_dir).staging
+    staged = LogRun(spark, data_dir, columns=["InvoiceDate"]).staging
     return staged.select("row_id", dates.month_name(F.col("InvoiceDate")).alias("month_name"))
 
 
 def line_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = LogRun(spark, data_dir).staging
+    staged = LogRun(spark, data_dir, columns=["Quantity", "UnitPrice"]).staging
     return staged.select("row_id", line_total_expr(F.col("Quantity"), F.col("UnitPrice")).alias("line_total"))
 
 
@@ -107,12 +107,23 @@ def stage_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write staging twice to one folder (the second replaces the first) and read it back."""
+    """Staging written as Parquet, replacing what its folder held, and read back."""
     run = LogRun(spark, data_dir)
-    staging_plan.write_staging(run.staging, run.staging_path)
     return staging_plan.write_staging(run.staging, run.staging_path)
 
 
+def reread_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging with every sheet row once; copies left by interrupted reads go to a quarantine dataset."""
+    run = LogRun(spark, data_dir)
+    return landing.repair_rereads(run.lines, run.staging_path, f"{run.work_dir}/quarantine")
+
+
+def log_by_landing_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw log rewritten in folders by the day its workbooks landed."""
+    run = LogRun(spark, data_dir)
+    return landing.write_by_landing_day(run.log, tables.workbook_files(spark, data_dir), f"{run.work_dir}/log-by-day")
+
+
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging as saved, scanned back with its stored row order."""
     run = LogRun(spark, data_dir)
@@ -132,35 +143,35 @@ def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock codes numbered 1..N by first appearance, with that first position."""
-    members = star_plan.product_members(LogRun(spark, data_dir).staging)
+    members = star_plan.product_members(LogRun(spark, data_dir, columns=["StockCode", "Description"]).staging)
     keyed = dense_keys(members, "first_row_id", "product_key", name="product-keys")
     return keyed.select("StockCode", "first_row_id", "product_key")
 
 
 def distinct_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star_plan.distinct_days(LogRun(spark, data_dir).staging)
+    return star_plan.distinct_days(LogRun(spark, data_dir, columns=["InvoiceDate"]).staging)
 
 
 def positional_date_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star_plan.positional_date_key(LogRun(spark, data_dir).staging)
+    return star_plan.positional_date_key(LogRun(spark, data_dir, columns=["InvoiceDate"]).staging)
 
 
 # --- star ------------------------------------------------------------------------------
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return LogRun(spark, data_dir).star.dim_customers
+    return LogRun(spark, data_dir, columns=["CustomerID", "Country"]).star.dim_customers
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return LogRun(spark, data_dir).star.dim_products
+    return LogRun(spark, data_dir, columns=["StockCode", "Description"]).star.dim_products
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return LogRun(spark, data_dir).star.dim_date
+    return LogRun(spark, data_dir, columns=["InvoiceDate"]).star.dim_date
 
 
 def sort_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star_plan.sort_days(LogRun(spark, data_dir).star.dim_date)
+    return star_plan.sort_days(LogRun(spark, data_dir, columns=["InvoiceDate"]).star.dim_date)
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,21 +179,21 @@ def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_customer_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = LogRun(spark, data_dir)
+    run = LogRun(spark, data_dir, columns=["CustomerID", "Country"])
     rows = run.staging.select("row_id", "CustomerID")
     return star_plan.lookup_customer_key(rows, run.star.dim_customers).select(
         "row_id", "CustomerID", "customer_key")
 
 
 def lookup_product_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = LogRun(spark, data_dir)
+    run = LogRun(spark, data_dir, columns=["StockCode", "Description"])
     rows = run.staging.select("row_id", "StockCode")
     return star_plan.lookup_product_key(rows, run.star.dim_products).select(
         "row_id", "StockCode", "product_key")
 
 
 def lookup_date_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = LogRun(spark, data_dir)
+    run = LogRun(spark, data_dir, columns=["InvoiceDate"])
     rows = run.staging.select("row_id", dates.truncate_to_day(F.col("InvoiceDate")).alias("invoice_date"))
     return star_plan.lookup_date_key(rows, run.star.dim_date).select(
         "row_id", "invoice_date", "date_key")
@@ -211,98 +222,113 @@ def star_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- reports ---------------------------------------------------------------------------
 
-# Fact columns each report family reads; only the key lookups they need are made.
-BY_DAY = ("date_key", "line_total")
+# Fact columns each report family reads.
+BY_DAY = ("invoice_date", "line_total")
 BY_PRODUCT = ("product_key", "line_total")
 BY_CUSTOMER = ("customer_key", "line_total")
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = LogRun(spark, data_dir).star
-    return reports.monthly_revenue(star.fact(BY_DAY), star.dim_date)
+    star = LogRun(spark, data_dir).keyless_star
+    return reports.monthly_revenue(star.fact(BY_DAY))
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = LogRun(spark, data_dir).star
+    star = LogRun(spark, data_dir).keyless_star
     return reports.top_products(star.fact(BY_PRODUCT), star.dim_products, 10)
 
 
 def monthly_revenue_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = LogRun(spark, data_dir).star
-    return reports.monthly_revenue_periods(star.fact(BY_DAY), star.dim_date)
+    star = LogRun(spark, data_dir).keyless_star
+    return reports.monthly_revenue_periods(star.fact(BY_DAY))
 
 
 def period_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = LogRun(spark, data_dir).star
-    return reports.period_label(reports.monthly_revenue(star.fact(BY_DAY), star.dim_date))
+    star = LogRun(spark, data_dir).keyless_star
+    return reports.period_label(reports.monthly_revenue(star.fact(BY_DAY)))
 
 
 def sum_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = LogRun(spark, data_dir).star
-    return reports.sum_by_month(star.fact(BY_DAY), star.dim_date)
+    star = LogRun(spark, data_dir).keyless_star
+    return reports.sum_by_month(star.fact(BY_DAY))
 
 
 def sort_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = LogRun(spark, data_dir).star
-    return reports.sort_months(reports.sum_by_month(star.fact(BY_DAY), star.dim_date))
+    star = LogRun(spark, data_dir).keyless_star
+    return reports.sort_months(reports.sum_by_month(star.fact(BY_DAY)))
 
 
 def sum_by_description(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = LogRun(spark, data_dir).star
+    star = LogRun(spark, data_dir).keyless_star
     return reports.sum_by_description(star.fact(BY_PRODUCT), star.dim_products)
 
 
 def top_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 descriptions with the largest revenue."""
-    star = LogRun(spark, data_dir).star
+    star = LogRun(spark, data_dir).keyless_star
     return reports.top_n(reports.sum_by_description(star.fact(BY_PRODUCT), star.dim_products), 100)
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = LogRun(spark, data_dir).star
-    return reports.daily_revenue(star.fact(BY_DAY), star.dim_date)
+    star = LogRun(spark, data_dir).keyless_star
+    return reports.daily_revenue(star.fact(BY_DAY))
 
 
 def revenue_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = LogRun(spark, data_dir).star
-    return reports.revenue_by_weekday(star.fact(BY_DAY), star.dim_date)
+    star = LogRun(spark, data_dir).keyless_star
+    return reports.revenue_by_weekday(star.fact(BY_DAY))
 
 
 def top_products_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = LogRun(spark, data_dir).star
-    return reports.top_products_by_month(star.fact(("date_key", "product_key", "line_total")), star.dim_date, star.dim_products, 5)
+    star = LogRun(spark, data_dir).keyless_star
+    return reports.top_products_by_month(star.fact(("invoice_date", "product_key", "line_total")), star.dim_products, 5)
 
 
 def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = LogRun(spark, data_dir).star
+    star = LogRun(spark, data_dir).keyless_star
     return reports.revenue_by_country(star.fact(BY_CUSTOMER), star.dim_customers)
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = LogRun(spark, data_dir).star
+    star = LogRun(spark, data_dir).keyless_star
     return reports.top_customers(star.fact(BY_CUSTOMER), star.dim_customers, 10)
 
 
 def guest_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and revenue per month, in total and of guest orders."""
-    star = LogRun(spark, data_dir).star
-    return reports.guest_share(star.fact(("date_key", "customer_key", "line_total")), star.dim_date)
+    star = LogRun(spark, data_dir).keyless_star
+    return reports.guest_share(star.fact(("invoice_date", "customer_key", "line_total")))
 
 
 def cancellation_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and revenue per month, in total and on cancellation invoices."""
-    star = LogRun(spark, data_dir).star
-    return reports.cancellation_share(star.fact(("date_key", "InvoiceNo", "line_total")), star.dim_date)
+    star = LogRun(spark, data_dir).keyless_star
+    return reports.cancellation_share(star.fact(("invoice_date", "InvoiceNo", "line_total")))
 
 
 def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.invoice_totals(LogRun(spark, data_dir).star.fact(("InvoiceNo", "line_total")))
+    return reports.invoice_totals(LogRun(spark, data_dir).keyless_star.fact(("InvoiceNo", "line_total")))
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every known customer scored by how recently, how often and for how much they bought."""
+    star = LogRun(spark, data_dir).keyless_star
+    return customers.customer_segments(star.fact(customers.COLUMNS), star.dim_customers)
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's new customers and how many of them buy again in every later month."""
+    return customers.customer_retention(LogRun(spark, data_dir).keyless_star.fact(customers.COLUMNS))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product pairs that share invoices, with how much more often than chance they do."""
+    return baskets.products_bought_together(LogRun(spark, data_dir).lines)
 
 
 # --- audits and estimates --------------------------------------------------------------
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = LogRun(spark, data_dir)
-    return audits.stage_row_counts(run.staging, run.star)
+    return audits.stage_row_counts(LogRun(spark, data_dir).lines)
 
 
 def star_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,30 +337,28 @@ def star_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = LogRun(spark, data_dir)
-    return audits.file_line_counts(run.staging, tables.workbook_files(spark, data_dir))
+    return audits.file_line_counts(LogRun(spark, data_dir).lines, tables.workbook_files(spark, data_dir))
 
 
 def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed workbook: lines, lines landing over 30 days after their invoice, largest lag."""
-    run = LogRun(spark, data_dir)
-    return audits.arrival_lag(run.staging, tables.workbook_files(spark, data_dir))
+    return audits.arrival_lag(LogRun(spark, data_dir).lines, tables.workbook_files(spark, data_dir))
 
 
 def description_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.description_conflicts(LogRun(spark, data_dir).staging)
+    return audits.description_conflicts(LogRun(spark, data_dir).lines)
 
 
 def customer_country_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.customer_country_conflicts(LogRun(spark, data_dir).staging)
+    return audits.customer_country_conflicts(LogRun(spark, data_dir).lines)
 
 
 def approx_dimension_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return estimates.approx_dimension_sizes(staging_plan.clean(staging_plan.read_log(spark, data_dir)))
+    return estimates.approx_dimension_sizes(LogRun(spark, data_dir).lines)
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return estimates.approx_top_products(staging_plan.clean(staging_plan.read_log(spark, data_dir)))
+    return estimates.approx_top_products(LogRun(spark, data_dir).lines)
 
 
 # --- warehouse -------------------------------------------------------------------------
@@ -392,6 +416,11 @@ def sql_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.sql(text, {"first_year": 2000})
 
 
+def product_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net revenue per product in the year up to a day and in the year before, asked of the warehouse."""
+    return wh.product_growth(_loaded_warehouse(spark, data_dir)[0], "2023-12-01")
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild everything from the landed workbooks; returns the warehouse load report."""
     run = LogRun(spark, data_dir)

@@ -35,16 +35,20 @@ def _as_columns(cols: Sequence[str | Column]) -> list[Column]:
 
 
 def with_positions(df: DataFrame, order_by: Sequence[str | Column], out_col: str,
-                   start: int | Column = 0, name: str = "positions") -> DataFrame:
+                   start: int | Column = 0, name: str = "positions",
+                   keep: Sequence[str] | None = None) -> DataFrame:
     """Add ``out_col``: dense positions ``start, start+1, ...`` in the order given.
 
+    Only the columns in ``keep`` (default: all) are written and returned beside it.
+
     ``order_by`` must order the rows totally, except among rows that are
     identical copies (their relative order cannot be observed). Rows are
     spread over range partitions by the sort itself, so the work and memory of
     every task stay bounded however skewed the order columns are.
     """
     ordered = df.orderBy(*_as_columns(order_by))
-    tagged = ordered.withColumn(_SEQ, F.monotonically_increasing_id())
+    tagged = ordered.select(*(df.columns if keep is None else keep),
+                            F.monotonically_increasing_id().alias(_SEQ))
     stable = materialize(tagged, name)
 
     seq = F.col(_SEQ)
@@ -68,25 +72,23 @@ def first_appearance(df: DataFrame, key: str | Sequence[str], attrs: Sequence[st
                      order_col: str = "row_id") -> DataFrame:
     """One row per key: the attributes of its earliest row and that row's position.
 
-    Rows with a null key form their own group, like any other value. The
-    aggregate is computed partially on every map task before the shuffle, so a
-    hot key (one customer with a tenth of the log) reaches its reducer as one
-    row per map task.
+    Rows with a null key form their own group, like any other value. The log is
+    first reduced to its distinct keys and attributes: that needs only the least
+    position of each, which Spark keeps in a hash table on every map task, so a hot
+    key (one customer with a tenth of the log) is never sorted or sent row by row.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.groupBy(*keys).agg(
-        *[F.min_by(F.col(a), F.col(order_col)).alias(a) for a in attrs],
-        F.min(order_col).alias(f"first_{order_col}"))
+    first = f"first_{order_col}"
+    seen = df.groupBy(*keys, *attrs).agg(F.min(order_col).alias(first))
+    return seen.groupBy(*keys).agg(
+        *[F.min_by(F.col(a), F.col(first)).alias(a) for a in attrs], F.min(first).alias(first))
 
 
 def keep_first(df: DataFrame, key: str | Sequence[str], order_col: str = "row_id") -> DataFrame:
-    """The whole earliest row (lowest ``order_col``) for each key, columns unchanged."""
+    """The whole earliest row for each key, columns unchanged; ``order_col`` must be unique."""
     keys = [key] if isinstance(key, str) else list(key)
-    others = [c for c in df.columns if c not in keys]
-    picked = df.groupBy(*keys).agg(
-        F.min_by(F.struct(*[F.col(c) for c in others]), F.col(order_col)).alias("_first"))
-    return picked.select(*[F.col(k) for k in keys],
-                         *[F.col(f"_first.{c}").alias(c) for c in others]).select(*df.columns)
+    first = df.groupBy(*keys).agg(F.min(order_col).alias(order_col)).select(order_col)
+    return df.join(first, order_col, "left_semi").select(*df.columns)
 
 
 def dense_keys(members: DataFrame, order_col: str, key_col: str,

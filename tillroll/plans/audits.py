@@ -10,21 +10,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .. import schemas
+from ..functions.dates import truncate_to_day
 from ..functions.numbers import money
+from ..workspace import materialize
 from . import reports
-from .star import Star
+from .star import Star, drop_guests
 
 # Relative tolerance when comparing report totals with the fact total.
 TOTAL_TOLERANCE = 1e-9
 
 
-def stage_row_counts(staging: DataFrame, star: Star) -> DataFrame:
-    """Rows and columns of every stage output, one row per stage."""
-    stages = [("staging", staging)] + list(star.tables().items())
-    parts = [df.agg(F.count(F.lit(1)).cast("long").alias("row_count"))
-             .select(F.lit(name).alias("stage"), "row_count",
-                     F.lit(len(df.columns)).cast("int").alias("column_count"))
-             for name, df in stages]
+def stage_row_counts(lines: DataFrame) -> DataFrame:
+    """Rows and columns of every stage output, one row per stage, from the staged lines alone.
+
+    Staging and the fact have a row per line, a dimension one per distinct natural key.
+    """
+    day = truncate_to_day(F.col("InvoiceDate")).alias("invoice_date")
+    stages = {"staging": lines, "dim_customers": drop_guests(lines).select("CustomerID").distinct(),
+              "dim_products": lines.select("StockCode").distinct(), "dim_date": lines.select(day).distinct(),
+              "fact_orders": lines}
+    widths = {"staging": schemas.STAGING, **schemas.STAR_TABLES}
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(name).alias("stage"), "row_count", F.lit(len(widths[name])).alias("column_count"))
+             for name, df in stages.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -74,7 +83,7 @@ def _value_conflicts(rows: DataFrame, key: str, value: str) -> DataFrame:
     """
     pairs = rows.groupBy(key, value).agg(
         F.count(F.lit(1)).cast("long").alias("lines"),
-        F.min("row_id").alias("_first"))
+        F.min(F.struct("source_file", "sheet_row")).alias("_first"))
     per_key = (pairs.groupBy(F.col(key).alias("_key"))
                .agg(F.count(F.lit(1)).alias("_values"), F.min("_first").alias("_key_first"))
                .where(F.col("_values") >= 2))
@@ -105,7 +114,7 @@ def _dense_check(name: str, dim: DataFrame, key: str) -> DataFrame:
 
 
 def _unresolved(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    return (fact.select(key).where(F.col(key).isNotNull())
+    return (fact.select(key).where(F.col(key).isNotNull()).distinct()
             .join(dim.select(key), key, "left_anti"))
 
 
@@ -131,7 +140,8 @@ def _totals_match(name: str, report_df: DataFrame, fact: DataFrame) -> DataFrame
 
 def star_reconciliation(staging: DataFrame, star: Star) -> DataFrame:
     """One row per consistency check between staging, the star and both reports."""
-    fact = star.fact_orders
+    # Every check reads the fact: its joins run once.
+    fact = materialize(star.fact_orders, "fact-orders")
     checks = [
         _check("fact_rows_equal_staging",
                F.count_if(F.col("origin") == "staging") == F.count_if(F.col("origin") == "fact"),
@@ -152,7 +162,7 @@ def star_reconciliation(staging: DataFrame, star: Star) -> DataFrame:
     checks.append(unresolved.agg((F.count(F.lit(1)) == 0).alias("passed"))
                   .select(F.lit("fact_keys_resolve").alias("check_name"), "passed"))
     checks.append(_totals_match("monthly_total_matches",
-                                reports.sum_by_month(fact, star.dim_date), fact))
+                                reports.sum_by_month(fact), fact))
     checks.append(_totals_match("product_total_matches",
                                 reports.sum_by_description(fact, star.dim_products), fact))
     out = checks[0]

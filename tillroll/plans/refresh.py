@@ -27,7 +27,7 @@ def full_refresh(spark: SparkSession, data_dir: str, work_dir: str, warehouse: W
     plan = plan if plan is not None else tables.load_plan(spark, data_dir)
     loaded = warehouse_load(warehouse, star_dir, plan)
     star = star_plan.read_star(spark, star_dir)
-    reports.monthly_revenue(star.fact_orders, star.dim_date) \
+    reports.monthly_revenue(star.fact_orders) \
         .write.mode("overwrite").parquet(f"{work_dir}/reports/monthly_revenue.parquet")
     reports.top_products(star.fact_orders, star.dim_products, top_n) \
         .write.mode("overwrite").parquet(f"{work_dir}/reports/top_products.parquet")

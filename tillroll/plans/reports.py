@@ -1,9 +1,10 @@
 """Revenue reports over the star.
 
-Every report first sums the fact by its surrogate key, on the map side, before
+Every report first sums the fact by day or dimension key, on the map side, before
 anything else happens: that shrinks the fact to one row per key per task, so
 the join to a dimension and the final regrouping move only a handful of rows,
-whatever the size of the fact. Money is summed as exact decimals (see
+whatever the size of the fact. The fact carries its day, so reports over time
+derive year, month and weekday from it and join nothing. Money is summed as exact decimals (see
 ``functions.numbers.money_sum``), so totals never depend on partitioning.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import dates
 from ..functions.dates import period_label as period_text
 from ..functions.numbers import money
 
@@ -35,12 +37,14 @@ def check_limit(n: int) -> int:
     return n
 
 
-def sum_by_month(fact: DataFrame, dim_day: DataFrame) -> DataFrame:
+def _month() -> list[F.Column]:
+    day = F.col("invoice_date")
+    return [dates.year(day).alias("year"), dates.month(day).alias("month")]
+
+
+def sum_by_month(fact: DataFrame) -> DataFrame:
     """Revenue per (year, month) of the fact's day; null dates form the null month."""
-    by_day = _partial_by(fact, "date_key")
-    months = dim_day.select("date_key", "year", "month")
-    return (by_day.join(months, "date_key", "inner")
-            .groupBy("year", "month").agg(_revenue()))
+    return _partial_by(fact, "invoice_date").groupBy(*_month()).agg(_revenue())
 
 
 def sort_months(monthly: DataFrame) -> DataFrame:
@@ -48,9 +52,9 @@ def sort_months(monthly: DataFrame) -> DataFrame:
     return monthly.orderBy(F.asc_nulls_last("year"), F.asc_nulls_last("month"))
 
 
-def monthly_revenue(fact: DataFrame, dim_day: DataFrame) -> DataFrame:
+def monthly_revenue(fact: DataFrame) -> DataFrame:
     """Net revenue per calendar month, months without sales absent, in month order."""
-    return sort_months(sum_by_month(fact, dim_day)).select("year", "month", "revenue")
+    return sort_months(sum_by_month(fact)).select("year", "month", "revenue")
 
 
 def period_label(monthly: DataFrame) -> DataFrame:
@@ -59,9 +63,9 @@ def period_label(monthly: DataFrame) -> DataFrame:
                           period_text(F.col("year"), F.col("month")).alias("period"))
 
 
-def monthly_revenue_periods(fact: DataFrame, dim_day: DataFrame) -> DataFrame:
+def monthly_revenue_periods(fact: DataFrame) -> DataFrame:
     """Monthly revenue with its period label: the data behind the revenue chart."""
-    return monthly_revenue(fact, dim_day).select(
+    return monthly_revenue(fact).select(
         period_text(F.col("year"), F.col("month")).alias("period"), "year", "month", "revenue")
 
 
@@ -86,33 +90,26 @@ def top_products(fact: DataFrame, dim_prod: DataFrame, top_n_rows: int = 10) ->
     return top_n(sum_by_description(fact, dim_prod), top_n_rows).select("description", "revenue")
 
 
-def daily_revenue(fact: DataFrame, dim_day: DataFrame) -> DataFrame:
-    """Net revenue per day of the date dimension, in day order with the null day last."""
-    by_day = _partial_by(fact, "date_key")
-    days = dim_day.select("date_key", "invoice_date")
-    return (days.join(by_day, "date_key", "left")
+def daily_revenue(fact: DataFrame) -> DataFrame:
+    """Net revenue per day, in day order with the null day last."""
+    return (_partial_by(fact, "invoice_date")
             .select("invoice_date", F.col(_PARTIAL).cast("double").alias("revenue"))
             .orderBy(F.asc_nulls_last("invoice_date")))
 
 
-def revenue_by_weekday(fact: DataFrame, dim_day: DataFrame) -> DataFrame:
+def revenue_by_weekday(fact: DataFrame) -> DataFrame:
     """Net revenue per weekday (Monday 0), null weekday for null dates last."""
-    by_day = _partial_by(fact, "date_key")
-    days = dim_day.select("date_key", "weekday")
-    return (by_day.join(days, "date_key", "inner")
-            .groupBy("weekday").agg(_revenue())
+    return (_partial_by(fact, "invoice_date")
+            .groupBy(dates.weekday(F.col("invoice_date")).alias("weekday")).agg(_revenue())
             .orderBy(F.asc_nulls_last("weekday")))
 
 
-def top_products_by_month(fact: DataFrame, dim_day: DataFrame, dim_prod: DataFrame,
-                          per_month: int = 5) -> DataFrame:
+def top_products_by_month(fact: DataFrame, dim_prod: DataFrame, per_month: int = 5) -> DataFrame:
     """The ``per_month`` best descriptions of every month (null month included)."""
     per_month = check_limit(per_month)
-    cells = _partial_by(fact, "date_key", "product_key")
-    months = dim_day.select("date_key", "year", "month")
+    cells = _partial_by(fact.select(*_month(), "product_key", "line_total"), "year", "month", "product_key")
     names = dim_prod.select("product_key", F.col("Description").alias("description"))
-    grouped = (cells.join(months, "date_key", "inner")
-               .join(names, "product_key", "inner")
+    grouped = (cells.join(names, "product_key", "inner")
                .groupBy("year", "month", "description").agg(_revenue()))
     # One window partition per month; each holds one row per description.
     order = Window.partitionBy("year", "month").orderBy(
@@ -150,16 +147,14 @@ def invoice_totals(fact: DataFrame) -> DataFrame:
         F.sum(money(F.col("line_total"))).cast("double").alias("revenue"))
 
 
-def _share_by_month(fact: DataFrame, dim_day: DataFrame, flag: F.Column, prefix: str) -> DataFrame:
+def _share_by_month(fact: DataFrame, flag: F.Column, prefix: str) -> DataFrame:
     """Lines and revenue per month, in total and for the lines where ``flag`` holds."""
-    partial = fact.groupBy("date_key").agg(
+    partial = fact.groupBy("invoice_date").agg(
         F.count(F.lit(1)).alias("_lines"),
         F.count_if(flag).alias("_flag_lines"),
         F.sum(money(F.col("line_total"))).alias("_revenue"),
         F.sum(F.when(flag, money(F.col("line_total")))).alias("_flag_revenue"))
-    months = dim_day.select("date_key", "year", "month")
-    grouped = (partial.join(months, "date_key", "inner")
-               .groupBy("year", "month")
+    grouped = (partial.groupBy(*_month())
                .agg(F.sum("_lines").cast("long").alias("lines"),
                     F.sum("_flag_lines").cast("long").alias(f"{prefix}_lines"),
                     F.sum("_revenue").cast("double").alias("revenue"),
@@ -168,17 +163,17 @@ def _share_by_month(fact: DataFrame, dim_day: DataFrame, flag: F.Column, prefix:
                                        "revenue", f"{prefix}_revenue")
 
 
-def guest_share(fact: DataFrame, dim_day: DataFrame) -> DataFrame:
+def guest_share(fact: DataFrame) -> DataFrame:
     """Per month: all lines and revenue, and those of guests (no customer number).
 
     Guests are the part of the log the customer dimension leaves out.
     """
-    return _share_by_month(fact, dim_day, F.col("customer_key").isNull(), "guest")
+    return _share_by_month(fact, F.col("customer_key").isNull(), "guest")
 
 
-def cancellation_share(fact: DataFrame, dim_day: DataFrame) -> DataFrame:
+def cancellation_share(fact: DataFrame) -> DataFrame:
     """Per month: all lines and revenue, and those on cancellation invoices (prefix C)."""
-    return _share_by_month(fact, dim_day, F.col("InvoiceNo").startswith("C"), "cancelled")
+    return _share_by_month(fact, F.col("InvoiceNo").startswith("C"), "cancelled")
 
 
 # Reference statements of the reports in DuckDB SQL over the landed tables,

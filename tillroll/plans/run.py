@@ -6,6 +6,7 @@ a private work folder under the shared checkpoint folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,18 @@ from . import star as star_plan
 
 
 class LogRun:
-    """Lazily built staging and star for the tables in ``data_dir``."""
+    """Lazily built staging and star for the tables in ``data_dir``.
+
+    A run that needs only some staging columns names them in ``columns``; the
+    others are then neither sorted nor written.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                 sheet: int | str = 0):
+                 sheet: int | str = 0, columns: Sequence[str] | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.sheet = sheet
+        self.columns = columns
         self._work_dir = work_dir
 
     @cached_property
@@ -41,10 +47,20 @@ class LogRun:
     def log(self) -> DataFrame:
         return staging_plan.read_log(self.spark, self.data_dir, self.sheet)
 
+    @cached_property
+    def lines(self) -> DataFrame:
+        """Staged values of all log rows, in no order and without ``row_id``."""
+        return staging_plan.checked(staging_plan.clean(self.log))
+
+    @cached_property
+    def keyless_star(self) -> star_plan.KeylessStar:
+        """The star for reports, which need no stored keys."""
+        return star_plan.KeylessStar(self.lines)
+
     @cached_property
     def staging(self) -> DataFrame:
         """Staging rows, numbered on a checkpointed sort (not written as a table)."""
-        return staging_plan.build_staging(self.log)
+        return staging_plan.number_rows(self.lines, columns=self.columns)
 
     @cached_property
     def saved_staging(self) -> DataFrame:

@@ -9,6 +9,8 @@ Copies of a row keep adjacent positions; no row is dropped or merged.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,14 +74,29 @@ def clean(log: DataFrame, missing_text: str | None = MISSING_TEXT) -> DataFrame:
     })
 
 
+def checked(cleaned: DataFrame) -> DataFrame:
+    """Cleaned rows that fail on a bad customer number or date even where no one reads those columns.
+
+    Spark drops unused columns together with the errors in them. These conditions
+    always hold, but Spark has to read both columns to know.
+    """
+    return cleaned.where((F.coalesce(F.col("CustomerID") % 2, F.lit(0)) < 2)
+                         & (F.coalesce(F.year("InvoiceDate"), F.lit(0)) < 1_000_000))
+
+
 def number_rows(cleaned: DataFrame, order_by: list[str | Column] | None = None,
-                start: int | Column = 0) -> DataFrame:
-    """Give cleaned log rows their ``row_id`` and the staging column order."""
+                start: int | Column = 0, columns: Sequence[str] | None = None) -> DataFrame:
+    """Give cleaned log rows their ``row_id`` and the staging column order.
+
+    ``columns`` names the staging columns to keep beside it (default: all).
+    """
     order_by = order_by or ["source_file", "sheet_row", _TIE]
     if _TIE not in cleaned.columns:
         cleaned = cleaned.withColumn(_TIE, F.monotonically_increasing_id())
-    numbered = with_positions(cleaned, order_by, "row_id", start=start, name="staging")
-    return numbered.select(*schemas.STAGING.fieldNames())
+    kept = [c for c in schemas.STAGING.fieldNames()
+            if c != "row_id" and (columns is None or c in columns)]
+    numbered = with_positions(cleaned, order_by, "row_id", start=start, name="staging", keep=kept)
+    return numbered.select("row_id", *kept)
 
 
 def build_staging(log: DataFrame, missing_text: str | None = MISSING_TEXT) -> DataFrame:

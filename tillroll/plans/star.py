@@ -209,6 +209,36 @@ class StarBuild(Star):
             columns)
 
 
+class KeylessStar:
+    """Fact and dimensions for reports, straight from staged lines in any order.
+
+    Natural keys stand in for the surrogate ones, so the log is neither sorted nor
+    written. A member's first line is the one with the least workbook path and sheet row.
+    """
+
+    def __init__(self, lines: DataFrame):
+        self.lines = lines.withColumn("position", F.struct("source_file", "sheet_row"))
+
+    def _members(self, lines: DataFrame, natural_key: str, attr: str, key: str) -> DataFrame:
+        first = first_appearance(lines, natural_key, [attr], "position")
+        return first.select(natural_key, attr, F.col(natural_key).alias(key))
+
+    @property
+    def dim_customers(self) -> DataFrame:
+        return self._members(drop_guests(self.lines), "CustomerID", "Country", "customer_key")
+
+    @property
+    def dim_products(self) -> DataFrame:
+        return self._members(self.lines, "StockCode", "Description", "product_key")
+
+    def fact(self, columns: list[str] | tuple[str, ...]) -> DataFrame:
+        """These fact columns of every line."""
+        made = {"invoice_date": dates.truncate_to_day(F.col("InvoiceDate")),
+                "customer_key": F.col("CustomerID"), "product_key": F.col("StockCode"),
+                "line_total": line_total(F.col("Quantity"), F.col("UnitPrice"))}
+        return self.lines.select(*[made.get(c, F.col(c)).alias(c) for c in columns])
+
+
 def build_star_frames(staging: DataFrame) -> StarBuild:
     """The star over staging; tables are built when first used."""
     return StarBuild(staging)

@@ -37,6 +37,9 @@ INVOICE_LINES = _schema(
     ("Country", StringType()),
 )
 
+# Raw lines in folders by the day their workbook landed.
+LOG_BY_DAY = StructType([*INVOICE_LINES.fields, StructField("landing_day", TimestampNTZType())])
+
 # Workbooks that arrive as raw stored cells.
 SHEET_CELLS = _schema(
     ("source_file", StringType()),

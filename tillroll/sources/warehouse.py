@@ -12,6 +12,7 @@ the table, ``append`` adds rows, ``fail`` refuses to touch an existing table.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -71,9 +72,20 @@ class Warehouse:
             observed.write.mode(mode).format("parquet").saveAsTable(self.qualified(table))
         return int(seen.get["rows"])
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, split_by: str | None = None, ranges: int = 8) -> DataFrame:
+        """All rows of a table.
+
+        A database is read over one connection, or, with ``split_by`` (a whole-number
+        column), in ``ranges`` key ranges side by side; rows outside them and null keys
+        come with the outer ranges. Catalog tables are split by their files anyway.
+        """
         if self.jdbc_url:
             props = dict(self._jdbc_properties, preferTimestampNTZ="true")
+            if split_by:
+                ends = self.sql(f"SELECT min({split_by}) AS low, max({split_by}) AS high FROM {table}").first()
+                if ends.low is not None:
+                    return self.spark.read.jdbc(self.jdbc_url, table, column=split_by, lowerBound=int(ends.low),
+                                                upperBound=int(ends.high) + 1, numPartitions=ranges, properties=props)
             return self.spark.read.jdbc(self.jdbc_url, table, properties=props)
         return self.spark.table(self.qualified(table))
 
@@ -178,3 +190,30 @@ def inspect_warehouse(warehouse: Warehouse, preview_rows: int = 5) -> tuple[Data
     frame = warehouse.spark.createDataFrame(
         sizes, "table_name string, row_count bigint, column_count int")
     return frame, previews
+
+
+# Amounts are summed as exact decimals. A revenue below half a penny gives no growth.
+PRODUCT_GROWTH_QUERY = """
+WITH sales AS (
+  SELECT p.Description AS description, f.invoice_date >= add_months(CAST(:day AS DATE), -12) AS is_current,
+         CAST(f.line_total AS DECIMAL(38, 12)) AS amount
+  FROM fact_orders f JOIN dim_products p ON f.product_key = p.product_key
+  WHERE f.invoice_date >= add_months(CAST(:day AS DATE), -24) AND f.invoice_date < CAST(:day AS DATE)
+),
+years AS (
+  SELECT description, CAST(sum(amount) FILTER (WHERE NOT is_current) AS DOUBLE) AS revenue_previous,
+         CAST(sum(amount) FILTER (WHERE is_current) AS DOUBLE) AS revenue_current
+  FROM sales GROUP BY description
+)
+SELECT description, revenue_previous, revenue_current,
+       CASE WHEN revenue_previous >= 0.005 THEN revenue_current / revenue_previous END AS growth
+FROM years
+"""
+
+
+def product_growth(warehouse: Warehouse, day: str) -> DataFrame:
+    """Net revenue per description in the year before ``day`` and in the year before that.
+
+    ``day`` (yyyy-MM-dd) is a bound value: other text is an error and never part of the query.
+    """
+    return warehouse.sql(PRODUCT_GROWTH_QUERY, {"day": date.fromisoformat(day)})
