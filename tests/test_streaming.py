@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import support
+from tillroll import schemas
 from tillroll.plans import reports, star
 from tillroll.plans.run import LogRun
 from tillroll.sources import tables
@@ -147,3 +148,11 @@ def test_listing_of_any_number_of_files_is_streamed_whole(spark, data_root, tmp_
         tables.workbook_files(spark, data_dir).repartition(files).write.parquet(str(tmp_path / "workbook_files.parquet"))
     got = stream_jobs.incremental_stage_orders(spark, str(tmp_path)).toPandas().sort_values("row_id").reset_index(drop=True)
     support.assert_same_rows(got, arrival_numbered(spark, data_dir), ordered=True)
+
+
+def test_a_stream_refuses_tables_that_a_refresh_loaded(spark, scratch):
+    warehouse = Warehouse.fresh_catalog_database(spark, "refreshed_test", f"{scratch}/warehouse")
+    warehouse.write(spark.createDataFrame([("a", "MUG", 1)], schemas.DIM_PRODUCTS), "dim_products")
+    no_lines, no_cells = (spark.createDataFrame([], s) for s in (schemas.INVOICE_LINES, schemas.SHEET_CELLS))
+    with pytest.raises(ValueError, match="database of its own"):
+        IncrementalStar(spark, f"{scratch}/state", no_lines, no_cells, warehouse)

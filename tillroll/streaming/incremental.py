@@ -93,8 +93,18 @@ class IncrementalStar:
         self.lines = lines
         self.cells = cells
         self.warehouse = warehouse
+        self._check_warehouse()
         self._seed()
 
+    def _check_warehouse(self) -> None:
+        """Refuse tables that a full refresh loaded: their keys are not this star's."""
+        if self.warehouse is None:
+            return
+        for name in star_plan.STAR_TABLE_NAMES:
+            if self.warehouse.exists(name) and LOAD_BATCH not in self.warehouse.read(name).columns:
+                raise ValueError(f"{self.warehouse.qualified(name)} was not loaded by a stream; "
+                                 "give the stream a database of its own")
+
     # --- storage layout ---------------------------------------------------------------
 
     def path(self, name: str) -> str:
