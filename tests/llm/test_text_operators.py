@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from tillroll.llm import byte_bpe, decontamination, jaccard_join, license_scan, quality_rules, suffix_dedup, substring_dedup
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -87,22 +88,30 @@ def test_passages_of_earlier_documents_are_removed(documents, listed):
     assert collected(substring_dedup.removal_report(documents)) == sorted(expected, key=str)
 
 
-def test_documents_with_similar_shingles_share_a_component(documents, listed):
+@pytest.mark.parametrize(("shingle", "similarity"), [(4, 85), (5, 80)])
+def test_documents_with_similar_shingles_share_a_component(documents, listed, shingle, similarity):
     sets = []
     for _, text in listed:
         words = WORD.findall((text or "").translate(LOWER))
-        sets.append({tuple(words[i : i + 4]) for i in range(max(1, len(words) - 3))} if words else set())
+        sets.append({tuple(words[i : i + shingle]) for i in range(max(1, len(words) - shingle + 1))} if words else set())
     part = list(range(len(listed)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 85 * len(a | b):
+            if a and b and 100 * len(a & b) >= similarity * len(a | b):
                 part = [part[j] if p == part[i] else p for p in part]
     names = defaultdict(list)
     for p, (doc_id, _) in zip(part, listed, strict=True):
         names[p] += [doc_id] if doc_id is not None else []
     expected = [(doc_id, len(s), min(names[p], default=None)) for (doc_id, _), s, p in zip(listed, sets, part, strict=True)]
     expected = [(d, n, c if n else d) for d, n, c in expected]
-    assert collected(jaccard_join.similar_groups(documents)) == sorted(expected, key=str)
+    assert collected(jaccard_join.similar_groups(documents, shingle, similarity)) == sorted(expected, key=str)
+
+
+def test_corpus_keeps_one_of_two_texts_that_are_82_percent_alike(spark):
+    words = [f"word{i}" for i in range(104)]  # 100 shingles of five words; ten new words at the end change ten
+    rows = [(1, " ".join(words)), (2, " ".join(words[:-10] + [f"new{i}" for i in range(10)]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()] == [1]
 
 
 def test_benchmark_windows_are_found(spark, documents, listed, texts):

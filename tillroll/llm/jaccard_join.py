@@ -17,6 +17,7 @@ no link, and thousands of near copies don't turn into all their pairs.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +30,6 @@ from tillroll.llm.tables import read_table
 from tillroll.llm.text_features import bounded_sample
 from tillroll.workspace import materialize
 
-SHINGLE = 4
-#: Sets link when 100 * intersection >= SIMILARITY * union.
-SIMILARITY = 85
 GROUPS = 256
 #: Points in a leaf of a tree.
 LEAF = 32
@@ -42,39 +40,39 @@ SHARED = "token long, digest long"
 PAIRS = "a long, b long"
 
 
-def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
-    """Sorted distinct hashes of each text's lower-cased 4-word shingles; a shorter text is one shingle."""
+def shingle_sets(texts: list[bytes], shingle: int) -> list[np.ndarray]:
+    """Sorted distinct hashes of each text's lower-cased runs of ``shingle`` words; a shorter text is one shingle."""
     words = Words(texts, lower=True)
     rolling = Rolling(words.codes)
-    grams = rolling.every(SHINGLE)
+    grams = rolling.every(shingle)
     sets = []
     for first, last in zip(words.firsts[:-1].tolist(), words.firsts[1:].tolist(), strict=True):
-        if last - first >= SHINGLE:
-            sets.append(np.unique(grams[first : last - SHINGLE + 1]))
+        if last - first >= shingle:
+            sets.append(np.unique(grams[first : last - shingle + 1]))
         else:
             sets.append(rolling.runs(np.array([first]), np.array([last])) if last > first else grams[:0])
     return sets
 
 
-def frequent_shingles(documents: DataFrame) -> np.ndarray:
+def frequent_shingles(documents: DataFrame, shingle: int) -> np.ndarray:
     """Shingles to put last, from a bounded sample. They set the order only, so any choice gives the same links."""
 
     def list_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_batches(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(shingle_sets(texts)).view(np.int64))], ["token"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(shingle_sets(texts, shingle)).view(np.int64))], ["token"])
 
     texts = bounded_sample(documents.select("text"), F.col("text"), SAMPLED_TEXTS)
     counted = texts.mapInArrow(list_all, "token long").groupBy("token").count().filter(F.col("count") >= FREQUENT)
     return np.sort(counted.toPandas().token.to_numpy(np.int64).view(np.uint64))
 
 
-def _describe(frequent: np.ndarray) -> Callable:
+def _describe(frequent: np.ndarray, shingle: int, similarity: int) -> Callable:
     """Size, digest, point and first shingles of every document's set."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_batches(batches):
             sizes, digests, points, firsts = [], [], [], []
-            for shingles in shingle_sets(texts):
+            for shingles in shingle_sets(texts, shingle):
                 n = len(shingles)
                 counts = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % GROUPS, minlength=GROUPS)
                 seen = np.searchsorted(frequent, shingles)
@@ -84,7 +82,7 @@ def _describe(frequent: np.ndarray) -> Callable:
                 digests.append(int(mix(shingles).sum().view(np.int64)) if n else 0)
                 points.append(np.minimum(counts, 255).astype(np.uint8).tobytes())
                 # With more than this many other shingles before the first common one, two sets are too different.
-                firsts.append(order[: n - -(-SIMILARITY * n // 100) + 1].view(np.int64) if n else order.view(np.int64))
+                firsts.append(order[: n - -(-similarity * n // 100) + 1].view(np.int64) if n else order.view(np.int64))
             columns = [rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), pa.array(points, pa.binary()), pa.array(firsts, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "point", "firsts"])
 
@@ -103,12 +101,12 @@ def _shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(token[shared]), pa.array(digest[shared])], ["token", "digest"])
 
 
-def _least_common(n: np.ndarray, m: np.ndarray) -> np.ndarray:
+def _least_common(n: np.ndarray, m: np.ndarray, similarity: int) -> np.ndarray:
     """Shingles that sets of these sizes must share to link."""
-    return -(-SIMILARITY * (n + m) // (100 + SIMILARITY))
+    return -(-similarity * (n + m) // (100 + similarity))
 
 
-def tree_join(points: np.ndarray, sizes: np.ndarray, parts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def tree_join(points: np.ndarray, sizes: np.ndarray, parts: np.ndarray, similarity: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Pairs of points that may link and whose parts differ, with their bound, leaf by leaf.
 
     Points come sorted by size, so each leaf meets only leaves that are near in size.
@@ -122,19 +120,19 @@ def tree_join(points: np.ndarray, sizes: np.ndarray, parts: np.ndarray) -> Itera
     low, high = np.minimum.reduceat(parts, begins), np.maximum.reduceat(parts, begins)
     for i, begin in enumerate(begins):
         own = slice(begin, ends[i])
-        near = np.arange(i, np.searchsorted(sizes[begins], tops[i] * 100 // SIMILARITY, "right"))
+        near = np.arange(i, np.searchsorted(sizes[begins], tops[i] * 100 // similarity, "right"))
         one_part = (low[near] == high[near]) & (low[i] == high[i]) & (low[near] == low[i])
         near = near[~one_part]
         bound = np.minimum(boxes[near], boxes[i]).sum(axis=1, dtype=np.int64) + np.minimum(spare[near], spare[i])
-        for j in near[bound >= _least_common(sizes[begins[near]], sizes[begin])]:
+        for j in near[bound >= _least_common(sizes[begins[near]], sizes[begin], similarity)]:
             other = slice(begins[j], ends[j])
             common = np.minimum(points[own, None], points[None, other]).sum(axis=2, dtype=np.int64) + np.minimum(excess[own, None], excess[None, other])
-            alive = (common >= _least_common(sizes[own, None], sizes[None, other])) & (parts[own, None] != parts[None, other])
+            alive = (common >= _least_common(sizes[own, None], sizes[None, other], similarity)) & (parts[own, None] != parts[None, other])
             a, b = np.nonzero(np.triu(alive, 1) if i == j else alive)
             yield a + begin, b + begins[j], common[a, b]
 
 
-def _find_pairs(best_only: bool) -> Callable:
+def _find_pairs(best_only: bool, similarity: int) -> Callable:
     """Candidate pairs of the trees of a partition, one tree for each token."""
 
     def best(a: np.ndarray, b: np.ndarray, common: np.ndarray) -> np.ndarray:
@@ -152,7 +150,7 @@ def _find_pairs(best_only: bool) -> Callable:
         found = [np.zeros((0, 2), np.int64)]
         for begin, end in zip(borders[:-1].tolist(), borders[1:].tolist(), strict=True):
             rows = order[begin:end]
-            pairs = [p for p in tree_join(points[rows], size[rows], part[rows]) if len(p[0])]
+            pairs = [p for p in tree_join(points[rows], size[rows], part[rows], similarity) if len(p[0])]
             if pairs:
                 a, b, common = map(np.concatenate, zip(*pairs, strict=True))
                 kept = np.union1d(best(a, b, common), best(b, a, common)) if best_only else slice(None)
@@ -163,31 +161,32 @@ def _find_pairs(best_only: bool) -> Callable:
     return find
 
 
-def _sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sets_of(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
     for rows, texts in text_batches(batches):
-        yield pa.RecordBatch.from_arrays([rows.column("digest"), pa.array([s.tobytes() for s in shingle_sets(texts)], pa.binary())], ["digest", "shingles"])
+        yield pa.RecordBatch.from_arrays([rows.column("digest"), pa.array([s.tobytes() for s in shingle_sets(texts, shingle)], pa.binary())], ["digest", "shingles"])
 
 
-def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _verify(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.RecordBatch]:
     """Keep pairs whose shingle sets are similar enough."""
     for rows in batches:
         linked = []
         for a, b in zip(rows.column("left").to_pylist(), rows.column("right").to_pylist(), strict=True):
             both = np.sort(np.concatenate([np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)]))
             common = int((both[1:] == both[:-1]).sum())
-            linked.append(100 * common >= SIMILARITY * (len(both) - common))
+            linked.append(100 * common >= similarity * (len(both) - common))
         yield rows.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     left, right = sets.selectExpr("digest as a", "shingles as left"), sets.selectExpr("digest as b", "shingles as right")
-    return materialize(pairs.distinct().join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(_verify, PAIRS), "links")
+    return materialize(pairs.distinct().join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(partial(_verify, similarity=similarity), PAIRS), "links")
 
 
-def similar_groups(documents: DataFrame) -> DataFrame:
+def similar_groups(documents: DataFrame, shingle: int = 5, similarity: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id, the least doc_id that links reach from it.
 
-    A document without words links with nothing; its component is itself. Rows equal in
+    Documents link when their sets of runs of ``shingle`` words have at least ``similarity``
+    percent of their union in common. A document without words links with nothing; its component is itself. Rows equal in
     text are one node of the graph, however many they are. A null doc_id is never a
     component's name unless no other id is in it.
     """
@@ -195,7 +194,7 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     kind = documents.schema["doc_id"].dataType.simpleString()
     described = documents.select("doc_id", "text").mapInArrow(
-        _describe(frequent_shingles(documents)), f"doc_id {kind}, n_shingles long, digest long, point binary, firsts array<long>"
+        _describe(frequent_shingles(documents, shingle), shingle, similarity), f"doc_id {kind}, n_shingles long, digest long, point binary, firsts array<long>"
     )
     described = materialize(described, "shingle-points")
     nodes = materialize(described.filter("n_shingles > 0").dropDuplicates(["digest"]), "shingle-nodes")
@@ -203,16 +202,16 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     placed = materialize(shared.join(nodes.select("digest", "n_shingles", "point"), "digest"), "shingle-trees")
 
     trees = placed.withColumn("part", F.col("digest")).repartition(n, "token")
-    nearest = materialize(trees.mapInArrow(_find_pairs(best_only=True), PAIRS), "shingle-pairs")
+    nearest = materialize(trees.mapInArrow(_find_pairs(best_only=True, similarity=similarity), PAIRS), "shingle-pairs")
     ends = nearest.selectExpr("a as digest").union(nearest.selectExpr("b")).distinct()
     chosen = ends.join(nodes.select("digest", "doc_id"), "digest")
     texts = documents.select("doc_id", "text").join(chosen, documents["doc_id"].eqNullSafe(chosen["doc_id"])).select("digest", "text")
-    sets = materialize(texts.mapInArrow(_sets_of, "digest long, shingles binary").dropDuplicates(["digest"]), "shingle-sets")
-    links = _links(nearest, sets)
+    sets = materialize(texts.mapInArrow(partial(_sets_of, shingle=shingle), "digest long, shingles binary").dropDuplicates(["digest"]), "shingle-sets")
+    links = _links(nearest, sets, similarity)
 
     parts = connected_components(links).withColumnRenamed("node", "digest").withColumnRenamed("component", "part")
     apart = placed.join(ends, "digest", "left_semi").join(parts, "digest", "left").withColumn("part", F.coalesce("part", "digest"))
-    missing = _links(apart.repartition(n, "token").mapInArrow(_find_pairs(best_only=False), PAIRS), sets)
+    missing = _links(apart.repartition(n, "token").mapInArrow(_find_pairs(best_only=False, similarity=similarity), PAIRS), sets, similarity)
     groups = connected_components(links.union(missing)).withColumnRenamed("node", "digest")
 
     grouped = described.select("doc_id", "n_shingles", "digest").join(groups, "digest", "left")
@@ -222,5 +221,5 @@ def similar_groups(documents: DataFrame) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The group of similar documents that every document belongs to."""
-    return similar_groups(read_table(spark, data_dir, "documents"))
+    """The group of similar documents that every document belongs to, by 4-word shingles that are 85 % alike."""
+    return similar_groups(read_table(spark, data_dir, "documents"), shingle=4, similarity=85)
