@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.byte_bpe import decode_tokens, default_vocabulary, encode_texts, read_ranks
 from tillroll.llm.decontamination import find_overlap
-from tillroll.llm.jaccard_join import similar_groups
+from tillroll.llm.jaccard_join import one_of_each_group, row_key
 from tillroll.llm.quality_rules import judge
 from tillroll.llm.suffix_dedup import remove_repeats
 from tillroll.llm.tables import read_table
@@ -33,10 +33,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents that links of similar shingle sets connect, keep the one with the least doc_id.
 
-    Repeated rows become one. Rows without a doc_id can't be told apart and stay.
+    Repeated rows become one. Documents are told apart by doc_id and text, so other texts
+    under the same id, or without one, stay.
     """
-    surplus = similar_groups(docs).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    keyed = docs.select(row_key().alias("row_key"), F.struct("*").alias("document"))
+    return keyed.join(one_of_each_group(docs), "row_key", "left_semi").dropDuplicates(["row_key"]).select("document.*")
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

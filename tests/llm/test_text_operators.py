@@ -114,6 +114,16 @@ def test_corpus_keeps_one_of_two_texts_that_are_82_percent_alike(spark):
     assert [r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()] == [1]
 
 
+def test_different_texts_may_share_an_id_or_have_none(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(100))
+    rows = [(None, text("a")), (None, text("b")), (7, text("c")), (7, text("d")), (7, text("a") + " end"), (3, text("b") + " end"), (4, text("c") + " end"), (9, text("d") + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = collected(jaccard_join.similar_groups(docs).select("doc_id", "component_id"))
+    assert found == sorted([(None, 7), (7, 7), (None, 3), (3, 3), (7, 4), (4, 4), (7, 7), (9, 7)], key=str)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert collected(kept) == sorted([rows[3], rows[4], rows[5], rows[6]], key=str)
+
+
 def test_benchmark_windows_are_found(spark, documents, listed, texts):
     items = [(1, " ".join(LETTERS.findall(texts[0])[20:45])), (10, "Two, words!"), (2, texts[0][:200]), (3, None), (4, "--"), (None, "one")]
     windows = defaultdict(set)

@@ -21,7 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
@@ -54,6 +54,15 @@ def shingle_sets(texts: list[bytes], shingle: int) -> list[np.ndarray]:
     return sets
 
 
+def _digest(shingles: np.ndarray) -> int:
+    return int(mix(shingles).sum().view(np.int64)) if len(shingles) else 0
+
+
+def row_key() -> Column:
+    """A hash that tells rows apart by doc_id and text, as ids may be null or used twice."""
+    return F.xxhash64("doc_id", F.isnull("doc_id"), "text")
+
+
 def frequent_shingles(documents: DataFrame, shingle: int) -> np.ndarray:
     """Shingles to put last, from a bounded sample. They set the order only, so any choice gives the same links."""
 
@@ -79,12 +88,12 @@ def _describe(frequent: np.ndarray, shingle: int, similarity: int) -> Callable:
                 last = np.append(frequent, np.uint64(0))[seen] == shingles
                 order = np.sort(np.where(last, shingles | TOP, shingles & ~TOP))
                 sizes.append(n)
-                digests.append(int(mix(shingles).sum().view(np.int64)) if n else 0)
+                digests.append(_digest(shingles))
                 points.append(np.minimum(counts, 255).astype(np.uint8).tobytes())
                 # With more than this many other shingles before the first common one, two sets are too different.
                 firsts.append(order[: n - -(-similarity * n // 100) + 1].view(np.int64) if n else order.view(np.int64))
-            columns = [rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), pa.array(points, pa.binary()), pa.array(firsts, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "point", "firsts"])
+            columns = [rows.column("doc_id"), rows.column("row_key"), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), pa.array(points, pa.binary()), pa.array(firsts, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row_key", "n_shingles", "digest", "point", "firsts"])
 
     return describe
 
@@ -162,8 +171,11 @@ def _find_pairs(best_only: bool, similarity: int) -> Callable:
 
 
 def _sets_of(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
+    """Shingle sets of the texts that have the digest they were looked up for."""
     for rows, texts in text_batches(batches):
-        yield pa.RecordBatch.from_arrays([rows.column("digest"), pa.array([s.tobytes() for s in shingle_sets(texts, shingle)], pa.binary())], ["digest", "shingles"])
+        sets = shingle_sets(texts, shingle)
+        right = pa.array([_digest(s) == digest for s, digest in zip(sets, rows.column("digest").to_pylist(), strict=True)], pa.bool_())
+        yield pa.RecordBatch.from_arrays([rows.column("digest"), pa.array([s.tobytes() for s in sets], pa.binary())], ["digest", "shingles"]).filter(right)
 
 
 def _verify(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.RecordBatch]:
@@ -182,30 +194,29 @@ def _links(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     return materialize(pairs.distinct().join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(partial(_verify, similarity=similarity), PAIRS), "links")
 
 
-def similar_groups(documents: DataFrame, shingle: int = 5, similarity: int = 80) -> DataFrame:
-    """One row per document: doc_id, n_shingles and component_id, the least doc_id that links reach from it.
+def group_rows(documents: DataFrame, shingle: int, similarity: int) -> DataFrame:
+    """One row per document: doc_id, row_key, n_shingles and group, a number that linked documents share.
 
-    Documents link when their sets of runs of ``shingle`` words have at least ``similarity``
-    percent of their union in common. A document without words links with nothing; its component is itself. Rows equal in
-    text are one node of the graph, however many they are. A null doc_id is never a
-    component's name unless no other id is in it.
+    A document without words has no group. Rows equal in text are one node of the graph,
+    however many they are.
     """
     spark = documents.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     kind = documents.schema["doc_id"].dataType.simpleString()
-    described = documents.select("doc_id", "text").mapInArrow(
-        _describe(frequent_shingles(documents, shingle), shingle, similarity), f"doc_id {kind}, n_shingles long, digest long, point binary, firsts array<long>"
+    described = documents.select("doc_id", "text", row_key().alias("row_key")).mapInArrow(
+        _describe(frequent_shingles(documents, shingle), shingle, similarity),
+        f"doc_id {kind}, row_key long, n_shingles long, digest long, point binary, firsts array<long>",
     )
     described = materialize(described, "shingle-points")
-    nodes = materialize(described.filter("n_shingles > 0").dropDuplicates(["digest"]), "shingle-nodes")
+    nodes = materialize(described.filter("n_shingles > 0").drop("doc_id").dropDuplicates(["digest"]), "shingle-nodes")
     shared = nodes.select(F.explode("firsts").alias("token"), "digest").repartition(n, "token").mapInArrow(_shared_only, SHARED)
     placed = materialize(shared.join(nodes.select("digest", "n_shingles", "point"), "digest"), "shingle-trees")
 
     trees = placed.withColumn("part", F.col("digest")).repartition(n, "token")
     nearest = materialize(trees.mapInArrow(_find_pairs(best_only=True, similarity=similarity), PAIRS), "shingle-pairs")
     ends = nearest.selectExpr("a as digest").union(nearest.selectExpr("b")).distinct()
-    chosen = ends.join(nodes.select("digest", "doc_id"), "digest")
-    texts = documents.select("doc_id", "text").join(chosen, documents["doc_id"].eqNullSafe(chosen["doc_id"])).select("digest", "text")
+    chosen = ends.join(nodes.select("digest", "row_key"), "digest")
+    texts = documents.select("text", row_key().alias("row_key")).join(chosen, "row_key").select("digest", "text")
     sets = materialize(texts.mapInArrow(partial(_sets_of, shingle=shingle), "digest long, shingles binary").dropDuplicates(["digest"]), "shingle-sets")
     links = _links(nearest, sets, similarity)
 
@@ -213,11 +224,28 @@ def similar_groups(documents: DataFrame, shingle: int = 5, similarity: int = 80)
     apart = placed.join(ends, "digest", "left_semi").join(parts, "digest", "left").withColumn("part", F.coalesce("part", "digest"))
     missing = _links(apart.repartition(n, "token").mapInArrow(_find_pairs(best_only=False, similarity=similarity), PAIRS), sets, similarity)
     groups = connected_components(links.union(missing)).withColumnRenamed("node", "digest")
+    grouped = described.select("doc_id", "row_key", "n_shingles", "digest").join(groups, "digest", "left")
+    return grouped.select("doc_id", "row_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "digest")).alias("group"))
+
+
+def similar_groups(documents: DataFrame, shingle: int = 5, similarity: int = 80) -> DataFrame:
+    """One row per document: doc_id, n_shingles and component_id, the least doc_id that links reach from it.
+
+    Documents link when their sets of runs of ``shingle`` words have at least ``similarity``
+    percent of their union in common. A document without words links with nothing; its
+    component is itself. A null doc_id is never a component's name unless no other id is in it.
+    """
+    grouped = group_rows(documents, shingle, similarity)
+    names = grouped.filter("group is not null").groupBy("group").agg(F.min("doc_id").alias("least"))
+    return grouped.join(names, "group", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+
 
-    grouped = described.select("doc_id", "n_shingles", "digest").join(groups, "digest", "left")
-    group = F.coalesce("component", "digest")
-    names = grouped.filter("n_shingles > 0").groupBy(group.alias("group")).agg(F.min("doc_id").alias("least"))
-    return grouped.withColumn("group", F.when(F.col("n_shingles") > 0, group)).join(names, "group", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+def one_of_each_group(documents: DataFrame, shingle: int = 5, similarity: int = 80) -> DataFrame:
+    """The row_key of one document of each group, that with the least doc_id, and of all without words."""
+    grouped = group_rows(documents, shingle, similarity)
+    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")
+    least = grouped.filter("group is not null").groupBy("group").agg(F.min(order).alias("least"))
+    return least.select("least.row_key").union(grouped.filter("group is null").select("row_key"))
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
