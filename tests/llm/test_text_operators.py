@@ -124,6 +124,33 @@ def test_different_texts_may_share_an_id_or_have_none(spark):
     assert collected(kept) == sorted([rows[3], rows[4], rows[5], rows[6]], key=str)
 
 
+def test_near_copies_are_compared_in_bounded_parts(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 3, 256)
+    points = np.array([base + (rng.random(256) < 0.02) for _ in range(600)]).astype(np.uint8)
+    sizes = points.sum(axis=1, dtype=np.int64)
+    common = np.minimum(points[:, None], points[None]).sum(axis=2, dtype=np.int64)
+    expected = {(a, b) for a, b in zip(*np.nonzero(185 * common >= 85 * (sizes[:, None] + sizes)), strict=True) if a < b}
+    found = [tuple(sorted(p)) for a, b, _ in jaccard_join.tree_join(points, sizes, np.arange(600), 85) for p in zip(a.tolist(), b.tolist(), strict=True)]
+    assert len(found) == len(expected) and set(found) == expected
+    monkeypatch.setattr(jaccard_join, "HELD", 2000)
+    [(best, cut)] = jaccard_join.thinned(jaccard_join.tree_join(points, sizes, np.arange(600), 85, near=2), 1)
+    assert cut and best.shape[1] < 1200 and len(set(best[:2].ravel().tolist())) == 600
+    assert sum(p.shape[1] for p, _ in jaccard_join.thinned(jaccard_join.tree_join(points, sizes, np.arange(600), 85), None)) == len(expected)
+
+
+def test_a_crowded_shingle_is_split_without_losing_links(spark):
+    start = " ".join(f"start{i}" for i in range(60))
+    # Three families of near copies share their start, which alone doesn't link them.
+    texts = [f"{start} {' '.join(f'f{i % 3}x{j}' for j in range(60))} end{i}" for i in range(90)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    grouped = jaccard_join.group_rows(docs, 4, 85, block=10).collect()
+    families = defaultdict(set)
+    for row in grouped:
+        families[row.group].add(row.doc_id % 3)
+    assert sorted(map(sorted, families.values())) == [[0], [1], [2]]
+
+
 def test_benchmark_windows_are_found(spark, documents, listed, texts):
     items = [(1, " ".join(LETTERS.findall(texts[0])[20:45])), (10, "Two, words!"), (2, texts[0][:200]), (3, None), (4, "--"), (None, "one")]
     windows = defaultdict(set)

@@ -9,9 +9,13 @@ Trees are built where documents can meet: two similar sets share one of their fi
 shingles in any common order, so each of those leads to a tree. Frequent shingles come
 last in that order, which keeps shared boilerplate from filling a tree.
 
-Only components are asked for. A first pass verifies each point's best neighbours; a
-second one looks at all surviving pairs whose ends are still apart. Together they miss
-no link, and thousands of near copies don't turn into all their pairs.
+Only components are asked for. A first pass verifies each point's best neighbour; later
+ones look at surviving pairs whose ends are still apart, a bounded number for each point
+until only pairs that don't link can be left, then all. Together they miss no link, and
+thousands of near copies don't turn into all their pairs.
+
+A shingle that very many points share gets several trees, each over two blocks of its
+points. Every two blocks meet unless all their points are in one component by then.
 """
 
 from __future__ import annotations
@@ -35,8 +39,16 @@ GROUPS = 256
 LEAF = 32
 #: A shingle is frequent if at least this many of the sampled texts have it.
 SAMPLED_TEXTS, FREQUENT = 10_000, 8
+#: Points in a block; a shingle with more of them gets several trees.
+CROWD = 4096
+#: In the first pass, a leaf of such a tree meets so many others, those with the best bounds.
+NEAR = 8
+#: Partners that each pass keeps for a point; the last keeps all.
+PASSES = (1, 64, None)
+#: Pairs that are held before they are thinned or handed on.
+HELD = 1_000_000
 TOP = np.uint64(1 << 63)
-SHARED = "token long, digest long"
+SHARED = "token long, digest long, crowd long"
 PAIRS = "a long, b long"
 
 
@@ -99,7 +111,7 @@ def _describe(frequent: np.ndarray, shingle: int, similarity: int) -> Callable:
 
 
 def _shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows whose token another row of the partition has too; equal tokens are in one partition."""
+    """Rows whose token others have too, and how many have it; equal tokens are in one partition."""
     batches = list(batches)
     if batches:
         token, digest = (np.concatenate([b.column(c).to_numpy() for b in batches]) for c in ("token", "digest"))
@@ -107,7 +119,9 @@ def _shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token, digest = token[order], digest[order]
         same = token[1:] == token[:-1]
         shared = np.append(same, False) | np.insert(same, 0, False)
-        yield pa.RecordBatch.from_arrays([pa.array(token[shared]), pa.array(digest[shared])], ["token", "digest"])
+        borders = np.flatnonzero(np.concatenate([[True], ~same, [True]])) if len(token) else np.zeros(1, np.int64)
+        crowd = np.repeat(np.diff(borders), np.diff(borders))
+        yield pa.RecordBatch.from_arrays([pa.array(token[shared]), pa.array(digest[shared]), pa.array(crowd[shared])], ["token", "digest", "crowd"])
 
 
 def _least_common(n: np.ndarray, m: np.ndarray, similarity: int) -> np.ndarray:
@@ -115,61 +129,152 @@ def _least_common(n: np.ndarray, m: np.ndarray, similarity: int) -> np.ndarray:
     return -(-similarity * (n + m) // (100 + similarity))
 
 
-def tree_join(points: np.ndarray, sizes: np.ndarray, parts: np.ndarray, similarity: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _pack(points: np.ndarray, sizes: np.ndarray, depth: int) -> np.ndarray:
+    """An order in which every node of a binary tree halves its points where they differ most."""
+    order, n = np.arange(len(points)), len(points)
+    places = np.column_stack([points, sizes]).astype(np.float32)
+    for level in range(depth):
+        for node in range(1 << level):
+            begin, middle, end = (node * n >> level), ((2 * node + 1) * n >> (level + 1)), ((node + 1) * n >> level)
+            rows = order[begin:end]
+            widest = places[rows].var(axis=0).argmax()
+            order[begin:end] = rows[np.argpartition(places[rows, widest], middle - begin)]
+    return order
+
+
+def _near_leaves(boxes: np.ndarray, spare: np.ndarray, sizes: tuple, parts: tuple, similarity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of leaves that may hold a link between parts, with their bound, found from the root down.
+
+    A node's box is given by its largest coordinates; sizes and parts are the least and the largest.
+    """
+    levels = [(boxes, spare, *sizes, *parts)]
+    joins = (np.maximum, np.maximum, np.minimum, np.maximum, np.minimum, np.maximum)
+    while len(levels[-1][0]) > 1:
+        levels.append(tuple(join(x[::2], x[1::2]) for join, x in zip(joins, levels[-1], strict=True)))
+    i = j = np.zeros(1, np.int64)
+    for box, more, least, most, low, high in reversed(levels):
+        if len(box) > 1:
+            i, j = np.concatenate([2 * i, 2 * i, 2 * i + 1, 2 * i + 1]), np.concatenate([2 * j, 2 * j + 1, 2 * j, 2 * j + 1])
+        open_pairs = (i <= j) & ~((low[i] == high[i]) & (low[j] == high[j]) & (low[i] == low[j]))
+        i, j = i[open_pairs], j[open_pairs]
+        sums = [np.minimum(box[i[k : k + HELD // 64]], box[j[k : k + HELD // 64]]).sum(axis=1, dtype=np.int64) for k in range(0, len(i), HELD // 64)]
+        bound = np.minimum(np.concatenate([i[:0], *sums]) + np.minimum(more[i], more[j]), np.minimum(most[i], most[j]))
+        alive = bound >= _least_common(least[i], least[j], similarity)
+        i, j, bound = i[alive], j[alive], bound[alive]
+    return i, j, bound
+
+
+def tree_join(points: np.ndarray, sizes: np.ndarray, parts: np.ndarray, similarity: int, near: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Pairs of points that may link and whose parts differ, with their bound, leaf by leaf.
 
-    Points come sorted by size, so each leaf meets only leaves that are near in size.
-    A leaf's box is given by its largest coordinates.
+    With ``near``, a leaf meets only so many of the leaves up to itself. The first point
+    of a pair comes earlier in the tree, so partners found that way still chain near copies.
     """
+    if len(points) <= LEAF:  # most trees are one leaf
+        spare = sizes - points.sum(axis=1, dtype=np.int64)
+        a, b = np.nonzero(np.triu(parts[:, None] != parts, 1))
+        if len(a):
+            common = np.minimum(points[a], points[b]).sum(axis=1, dtype=np.int64) + np.minimum(spare[a], spare[b])
+            alive = common >= _least_common(sizes[a], sizes[b], similarity)
+            yield a[alive], b[alive], common[alive]
+        return
+    depth = ((len(points) - 1) // LEAF).bit_length()
+    order = _pack(points, sizes, depth)
+    points, sizes, parts = points[order], sizes[order], parts[order]
     excess = sizes - points.sum(axis=1, dtype=np.int64)  # what counts above 255 leave out
-    begins = np.arange(0, len(points), LEAF)
-    boxes = np.maximum.reduceat(points, begins, axis=0)
-    tops, ends = np.maximum.reduceat(sizes, begins), np.append(begins[1:], len(points))
-    spare = np.maximum.reduceat(excess, begins)
-    low, high = np.minimum.reduceat(parts, begins), np.maximum.reduceat(parts, begins)
-    for i, begin in enumerate(begins):
-        own = slice(begin, ends[i])
-        near = np.arange(i, np.searchsorted(sizes[begins], tops[i] * 100 // similarity, "right"))
-        one_part = (low[near] == high[near]) & (low[i] == high[i]) & (low[near] == low[i])
-        near = near[~one_part]
-        bound = np.minimum(boxes[near], boxes[i]).sum(axis=1, dtype=np.int64) + np.minimum(spare[near], spare[i])
-        for j in near[bound >= _least_common(sizes[begins[near]], sizes[begin], similarity)]:
-            other = slice(begins[j], ends[j])
-            common = np.minimum(points[own, None], points[None, other]).sum(axis=2, dtype=np.int64) + np.minimum(excess[own, None], excess[None, other])
-            alive = (common >= _least_common(sizes[own, None], sizes[None, other], similarity)) & (parts[own, None] != parts[None, other])
-            a, b = np.nonzero(np.triu(alive, 1) if i == j else alive)
-            yield a + begin, b + begins[j], common[a, b]
-
-
-def _find_pairs(best_only: bool, similarity: int) -> Callable:
-    """Candidate pairs of the trees of a partition, one tree for each token."""
-
-    def best(a: np.ndarray, b: np.ndarray, common: np.ndarray) -> np.ndarray:
-        order = np.lexsort((b, -common, a))
-        return order[np.insert(a[order][1:] != a[order][:-1], 0, True)] if len(a) else order
+    borders = np.arange((1 << depth) + 1) * len(points) >> depth
+    begins = borders[:-1]
+    least, most = (f.reduceat(sizes, begins) for f in (np.minimum, np.maximum))
+    low, high = (f.reduceat(parts, begins) for f in (np.minimum, np.maximum))
+    left, right, bound = _near_leaves(np.maximum.reduceat(points, begins, axis=0), np.maximum.reduceat(excess, begins), (least, most), (low, high), similarity)
+    if near:
+        ranked = np.lexsort((-bound, right))
+        chosen = ranked[np.arange(len(ranked)) - np.searchsorted(right[ranked], right[ranked]) < near]
+        left, right = left[chosen], right[chosen]
+    for i, j in zip(left.tolist(), right.tolist(), strict=True):
+        own, other = slice(borders[i], borders[i + 1]), slice(borders[j], borders[j + 1])
+        common = np.minimum(points[own, None], points[None, other]).sum(axis=2, dtype=np.int64) + np.minimum(excess[own, None], excess[None, other])
+        alive = (common >= _least_common(sizes[own, None], sizes[None, other], similarity)) & (parts[own, None] != parts[None, other])
+        a, b = np.nonzero(np.triu(alive, 1) if i == j else alive)
+        yield order[a + borders[i]], order[b + borders[j]], common[a, b]
+
+
+def _best(pairs: np.ndarray, keep: int) -> np.ndarray:
+    """Columns of a, b and bound that are among the best of their a or of their b."""
+    kept = np.zeros(pairs.shape[1], bool)
+    for own, other in ((0, 1), (1, 0)):
+        order = np.lexsort((pairs[other], -pairs[2], pairs[own]))
+        ends = pairs[own][order]
+        kept[order[np.arange(len(ends)) - np.searchsorted(ends, ends) < keep]] = True
+    return pairs[:, kept]
+
+
+def thinned(found: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], keep: int | None) -> Iterator[tuple[np.ndarray, bool]]:
+    """Pairs in bounded parts, the best ``keep`` of each point or all, and whether any were left out."""
+    held, n, fresh, cut = [np.zeros((3, 0), np.int64)], 0, 0, False
+    for pairs in found:
+        held.append(np.stack(pairs))
+        fresh += len(pairs[0])
+        if fresh >= HELD:
+            n, fresh = n + fresh, 0
+            held = [np.concatenate(held, axis=1)]
+            if keep is None:
+                yield held.pop(), False
+                n = 0
+            else:
+                held = [_best(held[0], keep)]
+                cut, n = cut or held[0].shape[1] < n, held[0].shape[1]
+    pairs = np.concatenate([np.zeros((3, 0), np.int64), *held], axis=1)
+    best = pairs if keep is None or pairs.shape[1] <= keep else _best(pairs, keep)
+    yield best, cut or best.shape[1] < pairs.shape[1]
+
+
+def _find_pairs(keep: int | None, similarity: int) -> Callable:
+    """Candidate pairs of the trees of a partition, one tree for each token and tile."""
+
+    def batch(found: list[tuple], digest: np.ndarray) -> pa.RecordBatch:
+        a, b = (digest[np.concatenate([np.zeros(0, np.int64), *(f[end] for f in found)])] for end in (0, 1))
+        cut = np.repeat(np.array([f[2] for f in found], np.int64), np.array([len(f[0]) for f in found], np.int64))
+        pairs = np.unique(np.column_stack([np.minimum(a, b), np.maximum(a, b), cut]), axis=0)
+        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(pairs[:, 2] > 0)], ["a", "b", "cut"])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = [b for b in batches if b.num_rows]
         if not batches:
             return
-        token, digest, size, part = (np.concatenate([b.column(c).to_numpy() for b in batches]) for c in ("token", "digest", "n_shingles", "part"))
+        token, tile, digest, size, part = (np.concatenate([b.column(c).to_numpy() for b in batches]) for c in ("token", "tile", "digest", "n_shingles", "part"))
         points = np.frombuffer(b"".join(p for b in batches for p in b.column("point").to_pylist()), np.uint8).reshape(-1, GROUPS)
-        order = np.lexsort((digest, size, token))
-        borders = np.flatnonzero(np.concatenate([[True], np.diff(token[order]) != 0, [True]]))
-        found = [np.zeros((0, 2), np.int64)]
+        order = np.lexsort((digest, size, tile, token))
+        change = (np.diff(token[order]) != 0) | (np.diff(tile[order]) != 0)
+        borders = np.flatnonzero(np.concatenate([[True], change, [True]]))
+        found, n = [], 0
         for begin, end in zip(borders[:-1].tolist(), borders[1:].tolist(), strict=True):
             rows = order[begin:end]
-            pairs = [p for p in tree_join(points[rows], size[rows], part[rows], similarity) if len(p[0])]
-            if pairs:
-                a, b, common = map(np.concatenate, zip(*pairs, strict=True))
-                kept = np.union1d(best(a, b, common), best(b, a, common)) if best_only else slice(None)
-                found.append(np.sort(np.stack([digest[rows[a[kept]]], digest[rows[b[kept]]]], axis=1), axis=1))
-        pairs = np.unique(np.concatenate(found), axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+            near = NEAR if keep == 1 and tile[rows[0]] >= 0 else None
+            for (a, b, _), cut in thinned(tree_join(points[rows], size[rows], part[rows], similarity, near), keep):
+                if len(a):
+                    found.append((rows[a], rows[b], cut))
+                    n += len(a)
+                if n >= HELD:
+                    yield batch(found, digest)
+                    found, n = [], 0
+        yield batch(found, digest)
 
     return find
 
 
+def in_tiles(placed: DataFrame, every: bool, block: int = CROWD) -> DataFrame:
+    """Rows with the tiles they are in: -1, or for a crowded token each two blocks of its points.
+
+    Unless ``every`` two blocks are to meet, the first one meets each of the others.
+    """
+    blocks = F.ceil(F.col("crowd") / block)
+    own = F.pmod(F.xxhash64("digest"), blocks)
+    met = F.filter(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda x: (x != own) & (F.lit(every) | (x == 0) | (own == 0)))
+    tiles = F.transform(met, lambda x: F.least(x, own) * blocks + F.greatest(x, own))
+    return placed.withColumn("tile", F.explode(F.when(F.col("crowd") > block, tiles).otherwise(F.array(F.lit(-1).cast("long")))))
+
+
 def _sets_of(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
     """Shingle sets of the texts that have the digest they were looked up for."""
     for rows, texts in text_batches(batches):
@@ -191,14 +296,14 @@ def _verify(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.R
 
 def _links(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     left, right = sets.selectExpr("digest as a", "shingles as left"), sets.selectExpr("digest as b", "shingles as right")
-    return materialize(pairs.distinct().join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(partial(_verify, similarity=similarity), PAIRS), "links")
+    return materialize(pairs.select("a", "b").distinct().join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(partial(_verify, similarity=similarity), PAIRS), "links")
 
 
-def group_rows(documents: DataFrame, shingle: int, similarity: int) -> DataFrame:
+def group_rows(documents: DataFrame, shingle: int, similarity: int, block: int = CROWD) -> DataFrame:
     """One row per document: doc_id, row_key, n_shingles and group, a number that linked documents share.
 
     A document without words has no group. Rows equal in text are one node of the graph,
-    however many they are.
+    however many they are. A shingle that more than ``block`` points share is split over tasks.
     """
     spark = documents.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -212,18 +317,27 @@ def group_rows(documents: DataFrame, shingle: int, similarity: int) -> DataFrame
     shared = nodes.select(F.explode("firsts").alias("token"), "digest").repartition(n, "token").mapInArrow(_shared_only, SHARED)
     placed = materialize(shared.join(nodes.select("digest", "n_shingles", "point"), "digest"), "shingle-trees")
 
-    trees = placed.withColumn("part", F.col("digest")).repartition(n, "token")
-    nearest = materialize(trees.mapInArrow(_find_pairs(best_only=True, similarity=similarity), PAIRS), "shingle-pairs")
-    ends = nearest.selectExpr("a as digest").union(nearest.selectExpr("b")).distinct()
-    chosen = ends.join(nodes.select("digest", "row_key"), "digest")
-    texts = documents.select("text", row_key().alias("row_key")).join(chosen, "row_key").select("digest", "text")
-    sets = materialize(texts.mapInArrow(partial(_sets_of, shingle=shingle), "digest long, shingles binary").dropDuplicates(["digest"]), "shingle-sets")
-    links = _links(nearest, sets, similarity)
-
-    parts = connected_components(links).withColumnRenamed("node", "digest").withColumnRenamed("component", "part")
-    apart = placed.join(ends, "digest", "left_semi").join(parts, "digest", "left").withColumn("part", F.coalesce("part", "digest"))
-    missing = _links(apart.repartition(n, "token").mapInArrow(_find_pairs(best_only=False, similarity=similarity), PAIRS), sets, similarity)
-    groups = connected_components(links.union(missing)).withColumnRenamed("node", "digest")
+    crowded = placed.filter(F.col("crowd") > block).select("token", "digest")
+
+    apart = placed.withColumn("part", F.col("digest"))
+    for keep in PASSES:
+        trees = in_tiles(apart, keep != 1, block).repartition(n, "token", "tile")
+        pairs = materialize(trees.mapInArrow(_find_pairs(keep, similarity), f"{PAIRS}, cut boolean"), "shingle-pairs")
+        if keep == 1:
+            ends = pairs.selectExpr("a as digest").union(pairs.selectExpr("b")).union(crowded.select("digest")).distinct()
+            chosen = ends.join(nodes.select("digest", "row_key"), "digest")
+            texts = documents.select("text", row_key().alias("row_key")).join(chosen, "row_key").select("digest", "text")
+            sets = materialize(texts.mapInArrow(partial(_sets_of, shingle=shingle), "digest long, shingles binary").dropDuplicates(["digest"]), "shingle-sets")
+            links = _links(pairs, sets, similarity)
+        else:
+            links = links.union(_links(pairs, sets, similarity))
+        groups = connected_components(links).withColumnRenamed("node", "digest")
+        if keep != 1 and pairs.filter("cut").isEmpty():
+            break
+        part = F.coalesce("component", "digest")
+        settled = crowded.join(groups, "digest", "left").groupBy("token").agg(F.min(part).alias("low"), F.max(part).alias("high")).filter("low = high")
+        apart = placed.join(ends, "digest", "left_semi").join(groups, "digest", "left").withColumn("part", part).drop("component")
+        apart = apart.join(F.broadcast(settled.select("token")), "token", "left_anti")
     grouped = described.select("doc_id", "row_key", "n_shingles", "digest").join(groups, "digest", "left")
     return grouped.select("doc_id", "row_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "digest")).alias("group"))
 
