@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.fingerprints import text_batches
@@ -85,18 +85,24 @@ def windows_of(text: str | None, window: int = WINDOW) -> set[bytes]:
     return {b" %b " % b" ".join(words[i : i + window]) for i in range(max(1, len(words) - window + 1))} if words else set()
 
 
+def has_window(text: str, window: int = WINDOW) -> Column:
+    """Whether the text in this column has enough words for a whole window."""
+    return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")) >= window
+
+
 def _hits(texts: list[bytes], searches: list[WuManber], items: dict[bytes, list]) -> Iterator[tuple[int, set[int], set]]:
     """For each text its number of words, the numbers of those inside an occurrence, and the items found."""
     lines = [b" %b " % b" ".join(text.translate(TO_WORDS).split()) for text in texts]
     begins = np.cumsum([0, *(len(line) + 1 for line in lines)])
     joined = b"\n".join([*lines, b""])
+    spaces = np.flatnonzero(np.frombuffer(joined, np.uint8) == 0x20)
     words: dict[int, set[int]] = defaultdict(set)
     found: dict[int, set] = defaultdict(set)
     for search in searches:
         for place, member in search.find(joined):
             text = int(np.searchsorted(begins, place, "right")) - 1
             string = search.strings[member]
-            first = joined.count(b" ", begins[text], place)
+            first = int(np.searchsorted(spaces, place) - np.searchsorted(spaces, begins[text]))
             words[text].update(range(first, first + string.count(b" ") - 1))
             found[text].update(items[string])
     for i, line in enumerate(lines):

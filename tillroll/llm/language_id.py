@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.fingerprints import text_batches
 from tillroll.llm.tables import read_table
-from tillroll.llm.text_features import Features, Ftrl, bounded_sample, char_ngrams, in_parts
+from tillroll.llm.text_features import Features, Ftrl, bounded_sample, char_ngrams, in_parts, within_bytes
 
 BITS = 15
 ORDERS = (1, 2, 3)
 #: Most labelled texts that weights and temperature are fitted on.
 TRAINING_TEXTS = 4000
+#: Bytes of their text at most.
+TRAINING_BYTES = 64_000_000
 EPOCHS = 2
 UNDETERMINED = "und"
 LETTER = regex.compile(r"\p{L}")
@@ -81,7 +83,7 @@ def train(labelled: DataFrame) -> Model:
     """
     frequencies, n = document_frequencies(labelled)
     idf = np.log((1 + n) / (1 + frequencies)) + 1
-    rows = bounded_sample(labelled, F.col("text"), TRAINING_TEXTS).select("text", "lang").toPandas().sort_values(["text", "lang"])
+    rows = within_bytes(bounded_sample(labelled.select("text", "lang"), F.col("text"), TRAINING_TEXTS), TRAINING_BYTES).toPandas().sort_values(["text", "lang"])
     rows = rows.sample(frac=1, random_state=1)
     languages = sorted(rows.lang.unique())
     truth = np.array([languages.index(x) for x in rows.lang], int)

@@ -123,6 +123,7 @@ def scan_text(raw: bytes, phrases: ahocorasick.Automaton) -> tuple:
     words = raw.translate(TO_WORDS).split()
     line = f" {b' '.join(words).decode()} "
     starts, base, labels, values, tagged = [], set(), set(), [], False
+    counted = place = 0  # spaces before a place; notices come in order, so each stretch is counted once
     for end, (length, label, is_base) in phrases.iter(line):
         if label is None:
             tagged = True
@@ -131,7 +132,9 @@ def scan_text(raw: bytes, phrases: ahocorasick.Automaton) -> tuple:
         values.append(FREEDOM[label])
         if is_base:
             base.add(label)
-            starts.append(line.count(" ", 0, end - length))
+            counted += line.count(" ", place, end - length) if end - length >= place else -line.count(" ", end - length, place)
+            place = end - length
+            starts.append(counted)
     for expression in TAGGED.findall(raw.decode()) if tagged else ():
         try:
             named, value = evaluate(expression)

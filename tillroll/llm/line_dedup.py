@@ -149,7 +149,8 @@ def remove_shared_lines(documents: DataFrame, least_chars: int = LEAST_CHARS, le
     suspects = materialize(_suspected(keyed, least_chars, filter_bits), "suspected-lines")
     # Summed up before the shuffle, so a line that a third of all documents share is a few rows.
     shared = suspects.groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"), F.max("doc_id").alias("keeper")).filter(F.col("n") >= least_documents)
-    gone = suspects.join(shared, ["first", "second"]).filter(~F.col("doc_id").eqNullSafe(F.col("keeper")))
+    # As a table of its own it gets a shuffle of its own, so Spark can split the join of such a line.
+    gone = suspects.join(materialize(shared, "shared-lines"), ["first", "second"]).filter(~F.col("doc_id").eqNullSafe(F.col("keeper")))
     by_text = gone.groupBy("row_key").agg(F.collect_set("first").alias("gone"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

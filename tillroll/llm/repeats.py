@@ -237,14 +237,14 @@ def _meet(search: Search) -> Callable:
 
 
 def _by_text(places: DataFrame, code: str, name: str) -> DataFrame:
-    """All codes of a text in one row; bounded by the text's length."""
-    return places.selectExpr("key", f"{code} as code").groupBy("key").agg(F.collect_list("code").alias(name))
+    """All codes of a text in one row, once each however many rows share the text; bounded by its length."""
+    return places.selectExpr("key", f"{code} as code").groupBy("key").agg(F.collect_set("code").alias(name))
 
 
 def with_repeats(documents: DataFrame, search: Search, carry: str = "doc_id") -> DataFrame:
-    """Rows of the carried column, text and marks, from which covered() tells the repeated units.
+    """Rows of the carried column, text, doc (their rank) and marks, from which covered() tells the repeated units.
 
-    A search for earlier documents ranks them by doc_id, which is then what it carries.
+    A search for earlier documents ranks them by doc_id.
 
     Rows equal in doc_id and text are documents of their own that share their marks.
     """
@@ -253,16 +253,16 @@ def with_repeats(documents: DataFrame, search: Search, carry: str = "doc_id") ->
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)) if search.earlier_only else F.lit(0).cast("long")
     key = F.xxhash64("doc_id", "text").alias("key")
     # Both joins below ask for the same columns, so Spark shuffles the texts once.
-    keyed = documents.select(carry, "text", key)
+    keyed = documents.select(carry, "text", key, rank.alias("doc"))
     answers = "key long, place int, kind byte"
     anchors = documents.select("text", rank.alias("doc"), key).mapInArrow(_find_anchors(search, n), ROWS)
     anchors = materialize(anchors.repartitionById(n, "bucket").mapInArrow(_meet(search), answers), "anchors")
     open_texts = _by_text(anchors, "cast(place as bigint) * 4 + kind", "anchors").filter(F.exists("anchors", lambda a: a.bitwiseAND(LISTS) > 0))
-    windows = keyed.join(open_texts, "key").select(carry, "text", rank.alias("doc"), "key", "anchors").mapInArrow(_find_windows(search, n), ROWS)
+    windows = keyed.join(open_texts, "key").select(carry, "text", "doc", "key", "anchors").mapInArrow(_find_windows(search, n), ROWS)
     windows = windows.repartitionById(n, "bucket").mapInArrow(_meet(search), answers)
     repeated = F.col("kind").bitwiseAND(REPEATS) > 0
     marks = anchors.filter(repeated).selectExpr("key", "cast(place as bigint) * 2 as mark").union(windows.filter(repeated).selectExpr("key", "cast(place as bigint) * 2 + 1"))
-    return keyed.join(_by_text(marks, "mark", "marks"), "key", "left").select(carry, "text", "marks")
+    return keyed.join(_by_text(marks, "mark", "marks"), "key", "left").select(carry, "text", "doc", "marks")
 
 
 def covered(marks: np.ndarray, size: int, search: Search) -> np.ndarray:

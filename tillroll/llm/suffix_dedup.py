@@ -43,16 +43,25 @@ def sample_splitters(documents: DataFrame, search: Search, n: int) -> np.ndarray
     return keys[np.arange(1, n) * len(keys) // n] if len(keys) else np.zeros(0, np.uint64)
 
 
-def remove_repeats(documents: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, carry: str = "doc_id") -> DataFrame:
+def whole_characters(text: bytes, gone: np.ndarray) -> np.ndarray:
+    """Marks of bytes, widened to all bytes of every character that they touch."""
+    character = np.cumsum((np.frombuffer(text, np.uint8) & 0xC0) != 0x80)
+    return np.bincount(character, gone)[character] > 0
+
+
+def remove_repeats(
+    documents: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, carry: str = "doc_id", keep_first: bool = False, characters: bool = False
+) -> DataFrame:
     """One row per document: doc_id (or another column to carry), n_bytes, removed (runs of bytes, each from start up to stop) and kept, the bytes left.
 
     A byte goes if a string of ``length`` bytes around it also starts anywhere else, in
-    the same text or another; all copies go. Null text is empty, a shorter text stays
-    whole, and repeated rows are copies of each other. Strings count as equal by
-    64-bit fingerprints.
+    the same text or another; all copies go. With ``keep_first``, only strings that a document
+    with a smaller doc_id has go; a null id counts as larger than all others. With ``characters``,
+    characters go whole. Null text is empty, a shorter text stays whole, and repeated rows are
+    copies of each other. Strings count as equal by 64-bit fingerprints.
     """
     spark = documents.sparkSession
-    search = Search(as_bytes, length, anchor)
+    search = Search(as_bytes, length, anchor, earlier_only=keep_first)
     search = search._replace(splitters=sample_splitters(documents, search, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     kind = documents.schema[carry].dataType.simpleString()
     runs = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
@@ -64,6 +73,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, anchor: int = ANC
                 removed.append([])
                 if marks.is_valid:
                     gone = covered(marks.values.to_numpy(), len(text), search)
+                    gone = whole_characters(text, gone) if characters else gone
                     borders = np.flatnonzero(np.diff(gone, prepend=False, append=False)).tolist()
                     removed[-1] = [{"start": a, "stop": b} for a, b in zip(borders[::2], borders[1::2], strict=True)]
                     text = np.frombuffer(text, np.uint8)[~gone].tobytes()

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.fingerprints import PUNCTUATION, Words
@@ -63,13 +63,21 @@ def word_counts(texts: list[bytes], bits: int, stems: tuple[int, ...] = ()) -> F
     return _count(np.tile(words.text, 1 + len(stems)), codes >> np.uint64(64 - bits), bits, len(texts))
 
 
-def bounded_sample(labelled: DataFrame, key: Column, most: int) -> DataFrame:
-    """All rows if there are at most ``most``, else about that many, chosen by a hash of the key.
+def bounded_sample(rows: DataFrame, key: Column, most: int) -> DataFrame:
+    """``most`` rows, or all of fewer: those whose keys have the least hashes.
 
-    The choice is the same in every run and doesn't depend on how rows are stored.
+    The choice is the same in every run and doesn't depend on how rows are stored, but
+    for rows with equal keys, of which any are taken.
     """
-    share = most / max(1, labelled.count())
-    return labelled if share >= 1 else labelled.filter(F.pmod(F.xxhash64(key), F.lit(1_000_003)) < int(share * 1_000_003))
+    # The hashes alone tell where to stop, so no row that isn't chosen is moved.
+    last = rows.select(F.xxhash64(key).alias("hash")).orderBy("hash").limit(most).agg(F.max("hash")).first()[0]
+    return rows.filter(F.xxhash64(key) <= F.lit(last)).limit(most)
+
+
+def within_bytes(sample: DataFrame, most: int) -> DataFrame:
+    """As many rows of a bounded sample as have ``most`` bytes of text together, in the order of a hash."""
+    upto = Window.orderBy(F.xxhash64("text")).rowsBetween(Window.unboundedPreceding, 0)
+    return sample.withColumn("_bytes", F.sum(F.octet_length("text")).over(upto)).filter(F.col("_bytes") <= most).drop("_bytes")
 
 
 class Ftrl:

@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.fingerprints import text_batches
 from tillroll.llm.tables import read_table
-from tillroll.llm.text_features import Features, Ftrl, bounded_sample, in_parts, word_counts
+from tillroll.llm.text_features import Features, Ftrl, bounded_sample, in_parts, within_bytes, word_counts
 
 BITS = 18
 STEMS = (4, 5)
 #: Most labelled texts that weights and thresholds are fitted on.
 TRAINING_TEXTS = 10_000
+#: Bytes of their text at most.
+TRAINING_BYTES = 64_000_000
 EPOCHS = 8
 #: Words in fewer training texts than this get no weight: they would only tell those texts apart.
 LEAST_TEXTS = 10
@@ -94,7 +96,7 @@ def fit(found: Features, grades: np.ndarray) -> Model:
 
 def train(labelled: DataFrame) -> Model | None:
     """Fit a model to a bounded sample of rows of text and toxic, a boolean; None without rows."""
-    rows = labelled.select("text", "toxic").toPandas().sort_values(["text", "toxic"])
+    rows = within_bytes(labelled.select("text", "toxic"), TRAINING_BYTES).toPandas().sort_values(["text", "toxic"])
     if rows.empty:
         return None
     found = in_parts(lambda texts: word_counts(texts, BITS, STEMS), [text.encode() for text in rows.text])
