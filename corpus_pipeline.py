@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.byte_bpe import decode_tokens, default_vocabulary, encode_texts, read_ranks
-from tillroll.llm.decontamination import find_overlap
+from tillroll.llm.decontamination import find_overlap, has_window
 from tillroll.llm.jaccard_join import one_of_each_group, row_key
 from tillroll.llm.quality_rules import judge
 from tillroll.llm.suffix_dedup import remove_repeats
@@ -41,13 +41,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut long strings that occur more than once; a document of which no word is left goes.
+    """Cut long strings that a document with a smaller doc_id has; a document of which no word is left goes.
 
-    Characters that a cut leaves incomplete go too. n_chars, where there is one, follows the text.
+    Characters are cut whole. Other texts stay as they are, but for null, which becomes empty.
+    n_chars, where there is one, follows the text. Repeated rows keep their strings.
     """
     others = docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("document"))
-    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    cut = remove_repeats(others, carry="document").withColumn("text", whole).filter(r"size(removed) = 0 or text rlike '[^\\x20\\x09-\\x0D]'")
+    cut = remove_repeats(others, carry="document", keep_first=True, characters=True).withColumn("text", F.col("kept").cast("string")).filter(r"size(removed) = 0 or text rlike '[^\\x20\\x09-\\x0D]'")
     fresh = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         fresh["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -55,8 +55,8 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold ten words in a row of a benchmark item."""
-    benchmark = read_table(spark, data_dir, "benchmark")
+    """Drop documents that hold ten words in a row of a benchmark item; shorter items are too common to tell."""
+    benchmark = read_table(spark, data_dir, "benchmark").filter(has_window("text"))
     return find_overlap(_whole_rows(docs), benchmark, carry="document").filter(F.size("hit_words") == 0).select("document.*")
 
 
