@@ -1,8 +1,9 @@
 """Positions, dense keys and keep-first selection against brute force."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from tillroll.operators import ordering
+from tillroll.operators import numbering, ordering
 
 
 def test_positions_follow_the_order_and_are_dense(spark):
@@ -47,6 +48,17 @@ def test_positions_do_not_depend_on_partitioning(spark):
     assert results[0] == results[1] == results[2]
 
 
+@pytest.mark.parametrize("crowded_rows", [10**6, 100])
+def test_sheet_positions_follow_workbook_and_row(spark, crowded_rows):
+    # Made-up rows: one sheet row was read 500 times, and a sheet spans several blocks.
+    rows = [(f"f{i % 3}", 1 + i * 97 % 40_000, f"text {i}") for i in range(600)] + [("f1", 5, "copy")] * 500 + [(None, 2, "no file")]
+    df = spark.createDataFrame(rows, "source_file string, sheet_row long, note string").repartition(5)
+    got = numbering.with_sheet_positions(df.where("source_file is not null"), "pos", start=7, crowded_rows=crowded_rows).collect()
+    by_pos = sorted(got, key=lambda r: r.pos)
+    assert [r.pos for r in by_pos] == list(range(7, 7 + len(rows) - 1))
+    assert [(r.source_file, r.sheet_row) for r in by_pos] == sorted(r[:2] for r in rows if r[0])
+
+
 def test_dense_keys_rank_by_first_position(spark):
     members = spark.createDataFrame([("x", 40), ("y", 3), ("z", 17)], "code string, first long")
     got = {r.code: r.key for r in ordering.dense_keys(members, "first", "key").collect()}

@@ -5,7 +5,7 @@ from unittest.mock import patch
 
 import pytest
 
-from tillroll.operators import ordering
+from tillroll.operators import numbering, ordering
 from tillroll.plans import reports, staging, star
 from tillroll.plans.run import LogRun
 
@@ -27,12 +27,13 @@ def test_no_python_evaluation_in_staging_star_or_reports(run):
         assert "EvalPython" not in text and "PythonUDF" not in text
 
 
-def test_positions_come_from_a_range_sort(run):
-    with patch.object(ordering, "materialize", wraps=ordering.materialize) as written:
-        staging.number_rows(staging.clean(run.log))
-    sorted_plan = plan_text(written.call_args_list[0].args[0])
-    assert "rangepartitioning" in sorted_plan.lower()
-    assert "SinglePartition" not in sorted_plan
+def test_staging_moves_the_log_once_and_writes_only_counts(run):
+    with patch.object(numbering, "materialize", wraps=numbering.materialize) as written:
+        text = plan_text(staging.number_rows(run.lines, log=run.log))
+    assert "SinglePartition" not in text and "rangepartitioning" not in text.lower()
+    # Above the cells' decoding there is one shuffle, by workbook and block.
+    assert "hashpartitioning(source_file" in text[:text.find("Union")] and text[:text.find("Union")].count("Exchange hash") == 1
+    assert all(set(call.args[0].columns) <= {"source_file", "_block", "_rows", "_start"} for call in written.call_args_list)
 
 
 def test_first_seen_attributes_are_hash_aggregates(run):

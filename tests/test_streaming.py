@@ -14,7 +14,7 @@ from tillroll.plans.run import LogRun
 from tillroll.sources import tables
 from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming import jobs as stream_jobs
-from tillroll.streaming import live
+from tillroll.streaming import incremental, live
 from tillroll.streaming.incremental import IncrementalStar
 
 
@@ -156,3 +156,48 @@ def test_a_stream_refuses_tables_that_a_refresh_loaded(spark, scratch):
     no_lines, no_cells = (spark.createDataFrame([], s) for s in (schemas.INVOICE_LINES, schemas.SHEET_CELLS))
     with pytest.raises(ValueError, match="database of its own"):
         IncrementalStar(spark, f"{scratch}/state", no_lines, no_cells, warehouse)
+
+
+class StoppedWhileCommitting(IncrementalStar):
+    """Stops with half a progress record written, as a lost driver leaves it."""
+
+    def __init__(self, *args, stop_at, **kwargs):
+        super().__init__(*args, **kwargs)
+        self.stop_at = stop_at
+
+    def _commit(self, files, staged, batch_id, ends):
+        if batch_id != self.stop_at:
+            return super()._commit(files, staged, batch_id, ends)
+        half = f"{self._batch_path('progress', batch_id)}/_temporary/0/_temporary/attempt_0"
+        files.select("source_file").write.parquet(half)
+        raise RuntimeError("stopped while committing")
+
+
+def test_a_refreshed_star_is_followed_through_stops(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "sf0.001")
+    files = tables.workbook_files(spark, data_dir)
+    earlier = F.col("arrived_at") < F.lit(stream_jobs.FOLLOW_FROM).cast("timestamp_ntz")
+    later = [r.source_file for r in files.where(~earlier).orderBy("arrived_at").select("source_file").collect()]
+    batches = [later[:1], later[1:2], later[2:]]
+    warehouse = Warehouse.fresh_catalog_database(spark, f"follow_{uuid.uuid4().hex[:10]}", str(tmp_path / "warehouse"))
+    args = (spark, str(tmp_path / "state"), tables.invoice_lines(spark, data_dir), tables.sheet_cells(spark, data_dir), warehouse)
+
+    def deliver(inc):
+        inc.begin(data_dir, files.where(earlier), tables.load_plan(spark, data_dir))
+        for i, batch in enumerate(batches):
+            inc.process_batch(files.where(F.col("source_file").isin(batch)), i)
+
+    for stop_at in (incremental.REFRESH_BATCH, 1):
+        with pytest.raises(RuntimeError, match="stopped while committing"):
+            deliver(StoppedWhileCommitting(*args, stop_at=stop_at))
+    inc = IncrementalStar(*args)
+    deliver(inc)
+    expected = support.duckdb_over(data_dir).execute(stream_jobs.REFRESH_THEN_FOLLOW_SQL).fetchdf()
+    support.assert_same_rows(inc.warehouse_table("fact_orders").toPandas(), expected)
+    support.assert_same_rows(inc.table("fact_orders").toPandas(), expected)
+    revenue = live.current_monthly_revenue(inc).toPandas()
+    support.assert_same_rows(revenue, reports.monthly_revenue(inc.table("fact_orders")).toPandas(), ordered=True)
+    with pytest.raises(ValueError, match="batches have built"):
+        other = IncrementalStar(*args[:1], str(tmp_path / "other"), *args[2:4])
+        other.process_batch(files.where(F.col("source_file").isin(batches[0])), 0)
+        other.begin(data_dir, files)

@@ -54,7 +54,7 @@ def cast_customer_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer-facing columns of staging, selected, ordered and renamed."""
-    staged = LogRun(spark, data_dir, columns=["InvoiceNo", "InvoiceDate", "CustomerID", "Country"]).staging
+    staged = LogRun(spark, data_dir, columns=["InvoiceNo", "InvoiceDate", "CustomerID", "Country"]).numbered
     return staged.select(
         F.col("row_id"), F.col("InvoiceNo").alias("invoice_no"),
         F.col("InvoiceDate").alias("invoice_time"), F.col("CustomerID").alias("customer_id"),
@@ -67,29 +67,29 @@ def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def truncate_to_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = LogRun(spark, data_dir, columns=["InvoiceDate"]).staging
+    staged = LogRun(spark, data_dir, columns=["InvoiceDate"]).numbered
     return staged.select("row_id", dates.truncate_to_day(F.col("InvoiceDate")).alias("invoice_date"))
 
 
 def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = LogRun(spark, data_dir, columns=["InvoiceDate"]).staging
+    staged = LogRun(spark, data_dir, columns=["InvoiceDate"]).numbered
     t = F.col("InvoiceDate")
     return staged.select("row_id", dates.year(t).alias("year"), dates.month(t).alias("month"),
                          dates.day(t).alias("day"))
 
 
 def weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = LogRun(spark, data_dir, columns=["InvoiceDate"]).staging
+    staged = LogRun(spark, data_dir, columns=["InvoiceDate"]).numbered
     return staged.select("row_id", dates.weekday(F.col("InvoiceDate")).alias("weekday"))
 
 
 def month_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = LogRun(spark, data_dir, columns=["InvoiceDate"]).staging
+    staged = LogRun(spark, data_dir, columns=["InvoiceDate"]).numbered
     return staged.select("row_id", dates.month_name(F.col("InvoiceDate")).alias("month_name"))
 
 
 def line_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = LogRun(spark, data_dir, columns=["Quantity", "UnitPrice"]).staging
+    staged = LogRun(spark, data_dir, columns=["Quantity", "UnitPrice"]).numbered
     return staged.select("row_id", line_total_expr(F.col("Quantity"), F.col("UnitPrice")).alias("line_total"))
 
 
@@ -109,7 +109,7 @@ def stage_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging written as Parquet, replacing what its folder held, and read back."""
     run = LogRun(spark, data_dir)
-    return staging_plan.write_staging(run.staging, run.staging_path)
+    return staging_plan.write_staging(run.numbered, run.staging_path)
 
 
 def reread_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_guests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star_plan.drop_guests(LogRun(spark, data_dir).staging)
+    return star_plan.drop_guests(LogRun(spark, data_dir).numbered)
 
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,11 +149,11 @@ def dense_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star_plan.distinct_days(LogRun(spark, data_dir, columns=["InvoiceDate"]).staging)
+    return star_plan.distinct_days(LogRun(spark, data_dir, columns=["InvoiceDate"]).numbered)
 
 
 def positional_date_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star_plan.positional_date_key(LogRun(spark, data_dir, columns=["InvoiceDate"]).staging)
+    return star_plan.positional_date_key(LogRun(spark, data_dir, columns=["InvoiceDate"]).numbered)
 
 
 # --- star ------------------------------------------------------------------------------

@@ -22,7 +22,7 @@ def repair_rereads(lines: DataFrame, staging_path: str, quarantine_path: str) ->
     read = materialize(lines.groupBy(*LOG_FIELDS).agg(F.count(F.lit(1)).alias("times")), "sheet-rows")
     surplus = read.where("times > 1").withColumn("copy", F.explode(F.sequence(F.lit(2), F.col("times"))))
     surplus.select(*LOG_FIELDS).write.mode("overwrite").parquet(quarantine_path)
-    return write_staging(number_rows(read.drop("times"), ["source_file", "sheet_row"]), staging_path)
+    return write_staging(number_rows(read.drop("times")), staging_path)
 
 
 def write_by_landing_day(log: DataFrame, files: DataFrame, path: str) -> DataFrame:

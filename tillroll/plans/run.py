@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..workspace import scratch_path
+from ..workspace import materialize, scratch_path
 from . import staging as staging_plan
 from . import star as star_plan
 
@@ -57,15 +57,20 @@ class LogRun:
         """The star for reports, which need no stored keys."""
         return star_plan.KeylessStar(self.lines)
 
+    @cached_property
+    def numbered(self) -> DataFrame:
+        """Staging rows for a single use: each further one would compute them anew."""
+        return staging_plan.number_rows(self.lines, columns=self.columns, log=self.log)
+
     @cached_property
     def staging(self) -> DataFrame:
-        """Staging rows, numbered on a checkpointed sort (not written as a table)."""
-        return staging_plan.number_rows(self.lines, columns=self.columns)
+        """Staging rows, written under the checkpoint folder for all that read them."""
+        return materialize(self.numbered, "staging")
 
     @cached_property
     def saved_staging(self) -> DataFrame:
         """Staging written to this run's staging folder and read back."""
-        return staging_plan.write_staging(self.staging, self.staging_path)
+        return staging_plan.write_staging(self.numbered, self.staging_path)
 
     @cached_property
     def star(self) -> star_plan.Star:

@@ -17,23 +17,22 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions.numbers import nan_to_null, whole_number_or_fail
 from ..functions.text import MISSING_TEXT, MISSING_TOKENS, text_or_missing
-from ..operators.ordering import with_positions
+from ..operators.numbering import with_sheet_positions
 from ..sources import tables
 from ..sources.cells import decode_cells
 
-# Tiebreak among copies of one sheet row. Taken at the scan, where it is
-# reproducible, it lets the sort spread a hot group of copies over many ranges.
-_TIE = "_tie"
-
 LOG_FIELDS = ["source_file", "sheet_row"] + schemas.LOG_COLUMNS
 
 
-def read_log(spark: SparkSession, data_dir: str, sheet: int | str = 0) -> DataFrame:
-    """All log rows, read and unread workbooks alike, in the raw line layout."""
-    lines = tables.invoice_lines(spark, data_dir).select(*LOG_FIELDS)
-    decoded = decode_cells(tables.sheet_cells(spark, data_dir),
-                           tables.workbook_files(spark, data_dir), sheet)
-    return log_from(lines, decoded)
+def read_log(spark: SparkSession, data_dir: str, sheet: int | str = 0, files: DataFrame | None = None) -> DataFrame:
+    """All log rows, read and unread workbooks alike, in the raw line layout.
+
+    ``files`` (rows of ``workbook_files``) limits the log to those workbooks.
+    """
+    lines, cells = tables.invoice_lines(spark, data_dir), tables.sheet_cells(spark, data_dir)
+    if files is not None:
+        lines, cells = (t.join(files.select("source_file"), "source_file", "left_semi") for t in (lines, cells))
+    return log_from(lines, decode_cells(cells, tables.workbook_files(spark, data_dir), sheet))
 
 
 def read_workbook_log(spark: SparkSession, path: str, sheet: int | str = 0,
@@ -47,9 +46,8 @@ def read_workbook_log(spark: SparkSession, path: str, sheet: int | str = 0,
 
 
 def log_from(lines: DataFrame, decoded: DataFrame) -> DataFrame:
-    """Union read rows and decoded rows, tagging read rows with a scan tiebreak."""
-    return (lines.select(*LOG_FIELDS).withColumn(_TIE, F.monotonically_increasing_id())
-            .unionByName(decoded.select(*LOG_FIELDS).withColumn(_TIE, F.lit(0).cast("long"))))
+    """Rows that were read already and decoded rows together."""
+    return lines.select(*LOG_FIELDS).unionByName(decoded.select(*LOG_FIELDS))
 
 
 def clean_customer_id(col: Column) -> Column:
@@ -84,24 +82,22 @@ def checked(cleaned: DataFrame) -> DataFrame:
                          & (F.coalesce(F.year("InvoiceDate"), F.lit(0)) < 1_000_000))
 
 
-def number_rows(cleaned: DataFrame, order_by: list[str | Column] | None = None,
-                start: int | Column = 0, columns: Sequence[str] | None = None) -> DataFrame:
+def number_rows(cleaned: DataFrame, workbook_order: Sequence[str] = ("source_file",),
+                start: int = 0, columns: Sequence[str] | None = None, log: DataFrame | None = None) -> DataFrame:
     """Give cleaned log rows their ``row_id`` and the staging column order.
 
-    ``columns`` names the staging columns to keep beside it (default: all).
+    Workbooks are numbered in the order of the columns in ``workbook_order``. ``columns``
+    names the staging columns to keep beside the number (default: all). ``log``, the rows
+    before cleaning, is enough to count them.
     """
-    order_by = order_by or ["source_file", "sheet_row", _TIE]
-    if _TIE not in cleaned.columns:
-        cleaned = cleaned.withColumn(_TIE, F.monotonically_increasing_id())
     kept = [c for c in schemas.STAGING.fieldNames()
             if c != "row_id" and (columns is None or c in columns)]
-    numbered = with_positions(cleaned, order_by, "row_id", start=start, name="staging", keep=kept)
-    return numbered.select("row_id", *kept)
+    return with_sheet_positions(cleaned, "row_id", workbook_order, start, kept, log).select("row_id", *kept)
 
 
 def build_staging(log: DataFrame, missing_text: str | None = MISSING_TEXT) -> DataFrame:
-    """Cleaned and numbered staging rows from a raw log (lazy over a checkpoint)."""
-    return number_rows(clean(log, missing_text))
+    """Cleaned and numbered staging rows from a raw log; only the row counts are computed at once."""
+    return number_rows(clean(log, missing_text), log=log)
 
 
 def write_staging(staging: DataFrame, path: str) -> DataFrame:
@@ -115,9 +111,9 @@ def read_staging(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stage_orders(spark: SparkSession, data_dir: str, staging_path: str,
-                 sheet: int | str = 0) -> DataFrame:
-    """Read the whole log, build staging and write it to ``staging_path``."""
-    return write_staging(build_staging(read_log(spark, data_dir, sheet)), staging_path)
+                 sheet: int | str = 0, files: DataFrame | None = None) -> DataFrame:
+    """Read the log (of all workbooks, or of ``files``), build staging and write it once, to ``staging_path``."""
+    return write_staging(build_staging(read_log(spark, data_dir, sheet, files)), staging_path)
 
 
 def _missing_to_nan_sql(column: str) -> str:

@@ -328,11 +328,11 @@ LEFT JOIN dim_date d
 }
 
 
-def star_sql(select: str) -> str:
+def star_sql(select: str, staging_sql: str | None = None) -> str:
     """``select`` over the reference star: staging and the four tables as named CTEs."""
     from .staging import STAGING_SQL
     ctes = ",\n".join(f"{name} AS ({body})" for name, body in _STAR_CTES.items())
-    return f"WITH staging AS ({STAGING_SQL}),\n{ctes}\n{select}"
+    return f"WITH staging AS ({staging_sql or STAGING_SQL}),\n{ctes}\n{select}"
 
 
 DIM_CUSTOMERS_SQL = star_sql("SELECT * FROM dim_customers")

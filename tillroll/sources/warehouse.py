@@ -58,8 +58,12 @@ class Warehouse:
     def qualified(self, table: str) -> str:
         return table if self.jdbc_url else f"`{self.database}`.`{table}`"
 
-    def write(self, df: DataFrame, table: str, if_exists: str = "replace") -> int:
-        """Write ``df`` to ``table`` under a load mode; returns the rows written."""
+    def write(self, df: DataFrame, table: str, if_exists: str = "replace",
+              partition: tuple[str, int] | None = None) -> int:
+        """Write ``df`` to ``table`` under a load mode; returns the rows written.
+
+        On the catalog, ``partition`` puts all rows under one value of a partition column.
+        """
         mode = save_mode(if_exists)
         seen = Observation()
         observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
@@ -69,7 +73,10 @@ class Warehouse:
                 writer = writer.option("numPartitions", self.max_connections)
             writer.jdbc(self.jdbc_url, table, properties=self._jdbc_properties)
         else:
-            observed.write.mode(mode).format("parquet").saveAsTable(self.qualified(table))
+            writer = observed.write
+            if partition:
+                writer = observed.withColumn(partition[0], F.lit(partition[1]).cast("long")).write.partitionBy(partition[0])
+            writer.mode(mode).format("parquet").saveAsTable(self.qualified(table))
         return int(seen.get["rows"])
 
     def read(self, table: str, split_by: str | None = None, ranges: int = 8) -> DataFrame:
@@ -132,7 +139,8 @@ def load_table(warehouse: Warehouse, parquet_path: str, table: str,
     return warehouse.write(df, table, if_exists)
 
 
-def warehouse_load(warehouse: Warehouse, star_dir: str, plan: DataFrame) -> DataFrame:
+def warehouse_load(warehouse: Warehouse, star_dir: str, plan: DataFrame,
+                   partition: tuple[str, int] | None = None) -> DataFrame:
     """Load saved star files into warehouse tables in plan order.
 
     ``plan`` holds (ordinal, parquet_file, table_name, if_exists); it is a
@@ -153,7 +161,7 @@ def warehouse_load(warehouse: Warehouse, star_dir: str, plan: DataFrame) -> Data
                 raise
             report.append((step["table_name"], "skipped", None))
             continue
-        rows = warehouse.write(source, step["table_name"], step["if_exists"])
+        rows = warehouse.write(source, step["table_name"], step["if_exists"], partition)
         report.append((step["table_name"], "loaded", rows))
     return spark.createDataFrame(report, "table_name string, status string, row_count bigint")
 

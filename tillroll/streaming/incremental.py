@@ -8,7 +8,8 @@ by :class:`IncrementalStar`:
   are cleaned and numbered after everything staged before, ordered by the
   workbook's arrival time, path and sheet row;
 * dimensions: members seen for the first time are inserted with keys that
-  continue the sequence; existing members never change key or attributes;
+  continue the sequence; existing members never change key or attributes. The
+  last keys given stand in the progress record, so no dimension is searched for them;
 * fact: the batch's lines are keyed against the updated dimensions and
   appended;
 * warehouse (optional): the batch's new dimension rows and facts are appended.
@@ -20,6 +21,10 @@ Every output of a batch is written to a folder (or table partition) named after
 the batch id, replacing whatever a failed earlier attempt left there, and a
 progress record written last commits the batch. A rerun after a stop therefore
 neither loses nor repeats a workbook, and a replayed batch is skipped.
+
+A star can also begin with a full refresh of the workbooks landed so far
+(:meth:`IncrementalStar.begin`). Its files are read where the refresh wrote them, and
+the batches that follow extend them.
 """
 
 from __future__ import annotations
@@ -32,6 +37,7 @@ from .. import schemas
 from ..functions.dates import truncate_to_day
 from ..functions.numbers import money
 from ..operators.ordering import dense_keys
+from ..plans import refresh as refresh_plan
 from ..plans import staging as staging_plan
 from ..plans import star as star_plan
 from ..sources.cells import decode_cells
@@ -45,6 +51,10 @@ PROGRESS = T.StructType([
     T.StructField("source_file", T.StringType()),
     T.StructField("arrived_at", T.TimestampNTZType()),
     T.StructField("lines", T.LongType()),
+    # As of the end of the batch, alike on all its rows.
+    T.StructField("next_row_id", T.LongType()),
+    T.StructField("last_customer_key", T.LongType()),
+    T.StructField("last_product_key", T.LongType()),
 ])
 
 ROLLUP_MONTHS = T.StructType([
@@ -57,8 +67,9 @@ ROLLUP_PRODUCTS = T.StructType([
     T.StructField("partial", T.DecimalType(38, 12)),
 ])
 
-# Batch id of the empty partition that creates each state folder.
+# Batch id of the empty partition that creates each state folder, and of a full refresh.
 SEED_BATCH = -1
+REFRESH_BATCH = -2
 
 
 def _for_batch(dim: DataFrame, staged: DataFrame, key: str) -> DataFrame:
@@ -95,6 +106,7 @@ class IncrementalStar:
         self.warehouse = warehouse
         self._check_warehouse()
         self._seed()
+        self.refreshed = self._is_committed(REFRESH_BATCH)
 
     def _check_warehouse(self) -> None:
         """Refuse tables that a full refresh loaded: their keys are not this star's."""
@@ -130,13 +142,58 @@ class IncrementalStar:
         star_plan.run_concurrently({name: (lambda n=name, s=schema: seed(n, s))
                                     for name, schema in self._schemas().items()})
 
+    def _refreshed(self) -> dict[str, str]:
+        """Where a refresh writes the tables that batches extend."""
+        star_dir = f"{self.path('refresh')}/star"
+        return {"staging": f"{self.path('refresh')}/staging",
+                **{name: f"{star_dir}/{name}.parquet" for name in star_plan.STAR_TABLE_NAMES}}
+
     def _read_all(self, name: str, schema: T.StructType) -> DataFrame:
-        return self.spark.read.schema(_with_batch(schema)).parquet(self.path(name))
+        rows = self.spark.read.schema(_with_batch(schema)).parquet(self.path(name))
+        if not self.refreshed or name not in self._refreshed():
+            return rows
+        first = self.spark.read.schema(schema).parquet(self._refreshed()[name])
+        return first.withColumn(BATCH, F.lit(REFRESH_BATCH).cast("long")).unionByName(rows)
 
     def progress(self) -> DataFrame:
-        """(source_file, arrived_at, lines, batch_id) of every committed workbook."""
+        """One row per committed workbook: when it arrived, its lines, its batch and that batch's last keys."""
         return self._read_all("progress", PROGRESS)
 
+    def _is_committed(self, batch_id: int) -> bool:
+        rows = self.spark.read.schema(_with_batch(PROGRESS)).parquet(self.path("progress"))
+        return not rows.where(F.col(BATCH) == batch_id).isEmpty()
+
+    def _commit(self, files: DataFrame, staged: DataFrame, batch_id: int, ends: dict[str, int]) -> None:
+        """Write the batch's progress last, as one small file: its arrival commits the whole batch at once."""
+        per_file = staged.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"))
+        record = files.select("source_file", "arrived_at").join(per_file, "source_file", "left").select(
+            "source_file", "arrived_at", F.coalesce(F.col("lines"), F.lit(0)).cast("long").alias("lines"),
+            *[F.lit(ends[name]).cast("long").alias(name) for name in ("next_row_id", "last_customer_key", "last_product_key")])
+        record.coalesce(1).write.mode("overwrite").parquet(self._batch_path("progress", batch_id))
+
+    # --- a full refresh to begin with -------------------------------------------------
+
+    def begin(self, data_dir: str, files: DataFrame, plan: DataFrame | None = None) -> None:
+        """Fully refresh staging, star and warehouse from ``files``, the workbooks landed so far.
+
+        Does nothing once it is committed; after a stop before that it starts anew. The
+        stream that follows must be given the later workbooks only after this.
+        """
+        if self.refreshed or files.isEmpty():
+            return
+        if not self.progress().isEmpty():
+            raise ValueError("a star that batches have built already can't begin with a refresh")
+        refresh_plan.full_refresh(self.spark, data_dir, self.path("refresh"), self.warehouse, plan,
+                                  files=files, partition=(LOAD_BATCH, REFRESH_BATCH))
+        saved = {name: self.spark.read.schema(schemas.STAR_TABLES.get(name, schemas.STAGING)).parquet(path)
+                 for name, path in self._refreshed().items()}
+        self._roll_up(saved["fact_orders"], REFRESH_BATCH)
+        # Keys and positions are dense, so the counts are also the last ones given.
+        self._commit(files, saved["staging"], REFRESH_BATCH, {
+            "next_row_id": saved["staging"].count(), "last_customer_key": saved["dim_customers"].count(),
+            "last_product_key": saved["dim_products"].count()})
+        self.refreshed = True
+
     def committed(self, name: str, before: int | None = None) -> DataFrame:
         """Rows of a maintained table from committed batches (optionally before one)."""
         schema = schemas.STAGING if name == "staging" else schemas.STAR_TABLES[name]
@@ -155,9 +212,11 @@ class IncrementalStar:
 
     def process_batch(self, landed: DataFrame, batch_id: int) -> None:
         """Stage and merge the workbooks of one micro-batch, exactly once."""
+        if self._is_committed(batch_id):
+            return  # by an earlier attempt
         done = self.progress()
-        if done.where(F.col(BATCH) == batch_id).limit(1).count():
-            return  # committed by an earlier attempt
+        ends = done.agg(*[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in
+                          ("next_row_id", "last_customer_key", "last_product_key")]).first().asDict()
         landed = landed.select("source_file", "arrived_at", "date1904")
         # Only the progress rows of this batch's workbooks matter: a semi-join
         # with the (small) batch keeps the anti-join small however long the log.
@@ -167,81 +226,66 @@ class IncrementalStar:
         # The batch's workbook list is read five times below: write it once.
         files = materialize(files, "batch-files")
 
-        staged = self._stage(files, batch_id, done)
-        star_rows = self._merge(staged, batch_id)
-
-        per_file = staged.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"))
-        record = (files.select("source_file", "arrived_at")
-                  .join(per_file, "source_file", "left")
-                  .select("source_file", "arrived_at",
-                          F.coalesce(F.col("lines"), F.lit(0)).cast("long").alias("lines")))
+        staged = self._stage(files, batch_id, ends)
+        star_rows = self._merge(staged, batch_id, ends)
         if self.warehouse is not None:
             self._publish(star_rows, batch_id)
-        # Written last, as one small file: its arrival commits the whole batch at once.
-        record.coalesce(1).write.mode("overwrite").parquet(self._batch_path("progress", batch_id))
+        self._commit(files, staged, batch_id, ends)
 
     def _batch_rows(self, store: DataFrame, files: DataFrame) -> DataFrame:
         """Rows of ``store`` that belong to the batch's workbooks."""
         return store.join(files.select("source_file"), "source_file", "left_semi")
 
-    def _stage(self, files: DataFrame, batch_id: int, done: DataFrame) -> DataFrame:
+    def _stage(self, files: DataFrame, batch_id: int, ends: dict[str, int]) -> DataFrame:
+        """Write the batch's staging rows and move ``ends`` past them."""
         read = self._batch_rows(self.lines, files)
         decoded = decode_cells(self._batch_rows(self.cells, files),
                                files.select("source_file", "date1904"))
         log = staging_plan.log_from(read, decoded).join(
             files.select("source_file", "arrived_at"), "source_file", "inner")
-        start = done.agg(F.coalesce(F.sum("lines"), F.lit(0)).cast("long")).first()[0]
         numbered = staging_plan.number_rows(
-            staging_plan.clean(log), ["arrived_at", "source_file", "sheet_row", "_tie"], start=start)
+            staging_plan.clean(log), ("arrived_at", "source_file"), start=ends["next_row_id"], log=log)
         path = self._batch_path("staging", batch_id)
-        numbered.write.mode("overwrite").parquet(path)
+        ends["next_row_id"] += star_plan.write_table(numbered, path)
         return self.spark.read.schema(schemas.STAGING).parquet(path)
 
-    def _merge(self, staged: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        customers = self.committed("dim_customers", before=batch_id).drop(BATCH)
-        products = self.committed("dim_products", before=batch_id).drop(BATCH)
-        days = self.committed("dim_date", before=batch_id).drop(BATCH)
-
-        def new_customers() -> DataFrame:
-            known = _for_batch(customers, staged, "CustomerID").select("CustomerID")
-            fresh = star_plan.customer_members(staged).join(known, "CustomerID", "left_anti")
-            last = customers.agg(F.max("customer_key")).first()[0] or 0
-            return dense_keys(fresh, "first_row_id", "customer_key", last,
-                              name="new-customers").select(*schemas.DIM_CUSTOMERS.fieldNames())
-
-        def new_products() -> DataFrame:
-            known = _for_batch(products, staged, "StockCode").select("StockCode")
-            fresh = star_plan.product_members(staged).join(known, "StockCode", "left_anti")
-            last = products.agg(F.max("product_key")).first()[0] or 0
-            return dense_keys(fresh, "first_row_id", "product_key", last,
-                              name="new-products").select(*schemas.DIM_PRODUCTS.fieldNames())
-
-        def new_days() -> DataFrame:
-            batch_days = star_plan.positional_date_key(staged)
-            known = _for_batch(days, staged, "invoice_date").select(
-                F.col("invoice_date").alias("_known"))
-            fresh = batch_days.join(known, batch_days["invoice_date"].eqNullSafe(known["_known"]),
-                                    "left_anti")
-            return star_plan.date_attributes(fresh)
-
-        def insert(name: str, build) -> DataFrame:
-            build().write.mode("overwrite").parquet(self._batch_path(name, batch_id))
-            return self.spark.read.schema(schemas.STAR_TABLES[name]).parquet(
-                self._batch_path(name, batch_id))
+    def _merge(self, staged: DataFrame, batch_id: int, ends: dict[str, int]) -> dict[str, DataFrame]:
+        """Write the batch's new members and facts, and move the last keys in ``ends`` past the members."""
+        known: dict[str, DataFrame] = {}
+
+        def find_known(name: str, key: str) -> DataFrame:
+            """The batch's members that the dimension has already: read once, for new members and facts alike."""
+            dim = self.committed(name, before=batch_id).drop(BATCH)
+            known[name] = materialize(_for_batch(dim, staged, key), f"known-{name}")
+            return known[name]
+
+        def insert(name: str, fresh: DataFrame) -> int:
+            return star_plan.write_table(fresh.select(*schemas.STAR_TABLES[name].fieldNames()), self._batch_path(name, batch_id))
+
+        def new_customers() -> None:
+            fresh = star_plan.customer_members(staged).join(find_known("dim_customers", "CustomerID"), "CustomerID", "left_anti")
+            ends["last_customer_key"] += insert("dim_customers", dense_keys(
+                fresh, "first_row_id", "customer_key", ends["last_customer_key"], name="new-customers"))
+
+        def new_products() -> None:
+            fresh = star_plan.product_members(staged).join(find_known("dim_products", "StockCode"), "StockCode", "left_anti")
+            ends["last_product_key"] += insert("dim_products", dense_keys(
+                fresh, "first_row_id", "product_key", ends["last_product_key"], name="new-products"))
+
+        def new_days() -> None:
+            days = star_plan.positional_date_key(staged)
+            seen = find_known("dim_date", "invoice_date").select(F.col("invoice_date").alias("_seen"))
+            insert("dim_date", star_plan.date_attributes(
+                days.join(seen, days["invoice_date"].eqNullSafe(seen["_seen"]), "left_anti")))
 
         # New members of the three dimensions are independent: built side by side.
-        new_rows = star_plan.run_concurrently({
-            "dim_customers": lambda: insert("dim_customers", new_customers),
-            "dim_products": lambda: insert("dim_products", new_products),
-            "dim_date": lambda: insert("dim_date", new_days),
-        })
+        star_plan.run_concurrently({"customers": new_customers, "products": new_products, "days": new_days})
+        new_rows = {name: self.spark.read.schema(schemas.STAR_TABLES[name]).parquet(self._batch_path(name, batch_id))
+                    for name in known}
 
         # The batch's lines only need the dimension rows of their own keys.
-        fact = star_plan.fact_orders(
-            staged,
-            _for_batch(customers.unionByName(new_rows["dim_customers"]), staged, "CustomerID"),
-            _for_batch(products.unionByName(new_rows["dim_products"]), staged, "StockCode"),
-            _for_batch(days.unionByName(new_rows["dim_date"]), staged, "invoice_date"))
+        fact = star_plan.fact_orders(staged, *[known[name].unionByName(new_rows[name])
+                                               for name in ("dim_customers", "dim_products", "dim_date")])
         fact.write.mode("overwrite").parquet(self._batch_path("fact_orders", batch_id))
         new_rows["fact_orders"] = self.spark.read.schema(schemas.FACT_ORDERS).parquet(
             self._batch_path("fact_orders", batch_id))
@@ -292,6 +336,8 @@ class IncrementalStar:
 
     def warehouse_table(self, name: str) -> DataFrame:
         """A warehouse table appended by this pipeline, batches of committed loads only."""
+        if not self.warehouse.exists(name):  # nothing has landed yet
+            return self.spark.createDataFrame([], schemas.STAR_TABLES[name])
         done = self.progress().select(F.col(BATCH).alias(LOAD_BATCH)).distinct()
         return (self.warehouse.read(name).join(done, LOAD_BATCH, "left_semi")
                 .drop(LOAD_BATCH))
