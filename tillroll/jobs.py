@@ -19,7 +19,7 @@ from .functions import dates
 from .functions.numbers import line_total as line_total_expr
 from .functions.text import text_or_missing
 from .operators.ordering import dense_keys, keep_first
-from .plans import audits, baskets, customers, estimates, landing, reports
+from .plans import audits, baskets, cancellations, customers, estimates, landing, reports
 from .plans import refresh as refresh_plan
 from .plans import staging as staging_plan
 from .plans import star as star_plan
@@ -325,6 +325,11 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.products_bought_together(LogRun(spark, data_dir).lines)
 
 
+def cancellation_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cancelled line with the purchase that it undoes, so that revenue can be restated by month of sale."""
+    return cancellations.cancellation_matches(LogRun(spark, data_dir, columns=cancellations.COLUMNS).staging)
+
+
 # --- audits and estimates --------------------------------------------------------------
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -407,6 +412,11 @@ def table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("fact_orders")
 
 
+def warehouse_ranged_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse fact table read back in eight ranges of customer keys, guests included."""
+    return _loaded_warehouse(spark, data_dir)[0].read("fact_orders", split_by="customer_key", ranges=8)
+
+
 def sql_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """A parameterised warehouse query: net revenue and lines per year from a given year."""
     warehouse = _loaded_warehouse(spark, data_dir)[0]

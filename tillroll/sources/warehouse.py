@@ -13,11 +13,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from .query_text import bind, key_ranges
+
 LOAD_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 
 # Rows per insert statement for JDBC loads.
@@ -79,30 +82,34 @@ class Warehouse:
             writer.mode(mode).format("parquet").saveAsTable(self.qualified(table))
         return int(seen.get["rows"])
 
-    def read(self, table: str, split_by: str | None = None, ranges: int = 8) -> DataFrame:
+    def read(self, table: str, split_by: str | None = None, ranges: int = 8,
+             bounds: tuple[int, int] | None = None) -> DataFrame:
         """All rows of a table.
 
-        A database is read over one connection, or, with ``split_by`` (a whole-number
-        column), in ``ranges`` key ranges side by side; rows outside them and null keys
-        come with the outer ranges. Catalog tables are split by their files anyway.
+        With ``split_by``, a whole-number column, it is read in so many key ranges side by
+        side: over a connection each in a database, in scans of their own on the catalog.
+        ``bounds`` places the ranges (default: the column's least and largest value). Every
+        row comes once, rows beyond the bounds or without a key too.
         """
+        if not split_by:
+            return self._jdbc(table) if self.jdbc_url else self.spark.table(self.qualified(table))
+        quote = '"' if self.jdbc_url else "`"
+        column = quote + split_by.replace(quote, quote * 2) + quote
+        if bounds is None:
+            ends = self.sql(f"SELECT min({column}) AS low, max({column}) AS high FROM {table}").first()
+            bounds = (ends[0] or 0, ends[1] or 0)
+        conditions = key_ranges(column, int(bounds[0]), int(bounds[1]), ranges)
         if self.jdbc_url:
-            props = dict(self._jdbc_properties, preferTimestampNTZ="true")
-            if split_by:
-                ends = self.sql(f"SELECT min({split_by}) AS low, max({split_by}) AS high FROM {table}").first()
-                if ends.low is not None:
-                    return self.spark.read.jdbc(self.jdbc_url, table, column=split_by, lowerBound=int(ends.low),
-                                                upperBound=int(ends.high) + 1, numPartitions=ranges, properties=props)
-            return self.spark.read.jdbc(self.jdbc_url, table, properties=props)
-        return self.spark.table(self.qualified(table))
+            return self._jdbc(table, predicates=conditions)
+        whole = self.spark.table(self.qualified(table))
+        return reduce(DataFrame.unionByName, [whole.where(condition) for condition in conditions])
+
+    def _jdbc(self, table: str, **options: object) -> DataFrame:
+        return self.spark.read.jdbc(self.jdbc_url, table, properties=dict(self._jdbc_properties, preferTimestampNTZ="true"), **options)
 
     def exists(self, table: str) -> bool:
         if self.jdbc_url:
-            try:
-                self.read(table).schema
-                return True
-            except Exception:
-                return False
+            return table.lower() in (name.lower() for name in self.base_tables())
         return self.spark.catalog.tableExists(f"`{self.database}`.`{table}`")
 
     def base_tables(self) -> list[str]:
@@ -118,11 +125,12 @@ class Warehouse:
                       if not t.isTemporary and (t.tableType or "").upper() != "VIEW")
 
     def sql(self, text: str, args: Mapping[str, object] | None = None) -> DataFrame:
-        """Run query text with bound parameters; tables resolve in this database."""
+        """Run query text with bound parameters (``:name``); tables resolve in this database.
+
+        Spark can't pass values to a database, so they go into its text as typed literals.
+        """
         if self.jdbc_url:
-            if args:
-                raise ValueError("bound parameters are only supported on the catalog warehouse")
-            return self.spark.read.jdbc(self.jdbc_url, f"({text}) q", properties=self._jdbc_properties)
+            return self._jdbc(f"({bind(text, args or {})}) q")
         previous = self.spark.catalog.currentDatabase()
         self.spark.catalog.setCurrentDatabase(self.database)
         try:
