@@ -44,10 +44,11 @@ def test_a_landing_day_is_read_from_its_own_folder(spark, data_root, scratch):
 
 def test_a_database_table_is_read_in_key_ranges():
     spark = MagicMock()
-    spark.read.jdbc.return_value.first.return_value = MagicMock(low=3, high=90)
+    spark.read.jdbc.return_value.first.return_value = (3, 90)
     Warehouse(spark, jdbc_url="jdbc:made-up").read("fact_orders", split_by="customer_key", ranges=4)
-    options = spark.read.jdbc.call_args.kwargs
-    assert (options["column"], options["lowerBound"], options["upperBound"], options["numPartitions"]) == ("customer_key", 3, 91, 4)
+    key = '"customer_key"'
+    assert spark.read.jdbc.call_args.kwargs["predicates"] == [
+        f"{key} < 25 OR {key} IS NULL", f"{key} >= 25 AND {key} < 47", f"{key} >= 47 AND {key} < 69", f"{key} >= 69"]
 
 
 def test_product_growth(spark, scratch):

@@ -5,8 +5,9 @@ from unittest.mock import patch
 
 import pytest
 
+from tillroll import jobs
 from tillroll.operators import numbering, ordering
-from tillroll.plans import reports, staging, star
+from tillroll.plans import audits, reports, staging, star
 from tillroll.plans.run import LogRun
 
 
@@ -44,6 +45,22 @@ def test_first_seen_attributes_are_hash_aggregates(run):
     assert "SortAggregate" not in plan_text(ordering.keep_first(run.staging, "StockCode"))
 
 
+@pytest.mark.parametrize("job", [
+    jobs.top_products, jobs.sum_by_description, jobs.top_n, jobs.top_products_by_month, jobs.revenue_by_country,
+    jobs.description_conflicts, jobs.customer_country_conflicts])
+def test_reports_find_first_lines_in_hash_tables(spark, data_root, job):
+    text = plan_text(job(spark, os.path.join(data_root, "sf0.001")))
+    first = [line for line in text.splitlines() if "partial_min(position" in line]
+    assert first and all("HashAggregate" in line for line in first)
+    assert not [line for line in text.splitlines() if "SortAggregate" in line and "source_file" in line and "row_num" not in line]
+
+
+def test_a_stage_that_loses_a_line_shows_in_the_counts(run):
+    counted = audits.stage_row_counts({"staging": run.staging, "fact_orders": run.star.fact_orders.limit(run.staging.count() - 1)})
+    rows = {r.stage: (r.row_count, r.column_count) for r in counted.collect()}
+    assert rows["fact_orders"] == (rows["staging"][0] - 1, 8) and rows["staging"][1] == 11
+
+
 def test_reports_aggregate_before_joining(run):
     s = run.star
     text = reports.top_products(s.fact_orders, s.dim_products)._jdf.queryExecution() \

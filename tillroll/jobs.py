@@ -290,7 +290,7 @@ def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     star = LogRun(spark, data_dir).keyless_star
-    return reports.top_customers(star.fact(BY_CUSTOMER), star.dim_customers, 10)
+    return reports.top_customers(star.fact(BY_CUSTOMER), None, 10)
 
 
 def guest_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,7 +312,7 @@ def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every known customer scored by how recently, how often and for how much they bought."""
     star = LogRun(spark, data_dir).keyless_star
-    return customers.customer_segments(star.fact(customers.COLUMNS), star.dim_customers)
+    return customers.customer_segments(star.fact(customers.COLUMNS))
 
 
 def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,7 +333,8 @@ def cancellation_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- audits and estimates --------------------------------------------------------------
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.stage_row_counts(LogRun(spark, data_dir).lines)
+    run = LogRun(spark, data_dir)
+    return audits.stage_row_counts({"staging": run.saved_staging, **run.saved_star.tables()})
 
 
 def star_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,11 +352,11 @@ def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def description_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.description_conflicts(LogRun(spark, data_dir).lines)
+    return audits.description_conflicts(LogRun(spark, data_dir).placed_lines, "position")
 
 
 def customer_country_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.customer_country_conflicts(LogRun(spark, data_dir).lines)
+    return audits.customer_country_conflicts(LogRun(spark, data_dir).placed_lines, "position")
 
 
 def approx_dimension_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -363,7 +364,7 @@ def approx_dimension_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return estimates.approx_top_products(LogRun(spark, data_dir).lines)
+    return estimates.approx_top_products(LogRun(spark, data_dir).placed_lines)
 
 
 # --- warehouse -------------------------------------------------------------------------

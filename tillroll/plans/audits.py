@@ -7,10 +7,11 @@ second descriptions of a code, the second countries of a customer).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .. import schemas
 from ..functions.dates import truncate_to_day
 from ..functions.numbers import money
 from ..workspace import materialize
@@ -21,23 +22,15 @@ from .star import Star, drop_guests
 TOTAL_TOLERANCE = 1e-9
 
 
-def stage_row_counts(lines: DataFrame) -> DataFrame:
-    """Rows and columns of every stage output, one row per stage, from the staged lines alone.
+def stage_row_counts(stages: dict[str, DataFrame]) -> DataFrame:
+    """Rows and columns of every stage's output as it was left, one row per stage.
 
-    Staging and the fact have a row per line, a dimension one per distinct natural key.
+    Over stored tables a count reads file footers only.
     """
-    day = truncate_to_day(F.col("InvoiceDate")).alias("invoice_date")
-    stages = {"staging": lines, "dim_customers": drop_guests(lines).select("CustomerID").distinct(),
-              "dim_products": lines.select("StockCode").distinct(), "dim_date": lines.select(day).distinct(),
-              "fact_orders": lines}
-    widths = {"staging": schemas.STAGING, **schemas.STAR_TABLES}
     parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
-             .select(F.lit(name).alias("stage"), "row_count", F.lit(len(widths[name])).alias("column_count"))
+             .select(F.lit(name).alias("stage"), "row_count", F.lit(len(df.columns)).alias("column_count"))
              for name, df in stages.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def file_line_counts(staging: DataFrame, files: DataFrame) -> DataFrame:
@@ -74,7 +67,7 @@ def arrival_lag(staging: DataFrame, files: DataFrame, late_after_days: int = LAT
                     (F.col("_max_lag") / F.lit(86400.0)).alias("max_lag_days")))
 
 
-def _value_conflicts(rows: DataFrame, key: str, value: str) -> DataFrame:
+def _value_conflicts(rows: DataFrame, key: str, value: str, order_col: str) -> DataFrame:
     """(key, value, lines, kept) for keys seen with two or more distinct values.
 
     Per-key totals are a partial aggregate over the (key, value) pairs joined
@@ -83,7 +76,7 @@ def _value_conflicts(rows: DataFrame, key: str, value: str) -> DataFrame:
     """
     pairs = rows.groupBy(key, value).agg(
         F.count(F.lit(1)).cast("long").alias("lines"),
-        F.min(F.struct("source_file", "sheet_row")).alias("_first"))
+        F.min(order_col).alias("_first"))
     per_key = (pairs.groupBy(F.col(key).alias("_key"))
                .agg(F.count(F.lit(1)).alias("_values"), F.min("_first").alias("_key_first"))
                .where(F.col("_values") >= 2))
@@ -91,14 +84,14 @@ def _value_conflicts(rows: DataFrame, key: str, value: str) -> DataFrame:
             .select(key, value, "lines", (F.col("_first") == F.col("_key_first")).alias("kept")))
 
 
-def description_conflicts(staging: DataFrame) -> DataFrame:
+def description_conflicts(staging: DataFrame, order_col: str = "row_id") -> DataFrame:
     """Stock codes with several descriptions; ``kept`` marks the one the dimension keeps."""
-    return _value_conflicts(staging, "StockCode", "Description")
+    return _value_conflicts(staging, "StockCode", "Description", order_col)
 
 
-def customer_country_conflicts(staging: DataFrame) -> DataFrame:
+def customer_country_conflicts(staging: DataFrame, order_col: str = "row_id") -> DataFrame:
     """Customers with several countries; ``kept`` marks the one the dimension keeps."""
-    return _value_conflicts(staging.where(F.col("CustomerID").isNotNull()), "CustomerID", "Country")
+    return _value_conflicts(staging.where(F.col("CustomerID").isNotNull()), "CustomerID", "Country", order_col)
 
 
 def _check(name: str, passed_expr: F.Column, df: DataFrame) -> DataFrame:

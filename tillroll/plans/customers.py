@@ -38,15 +38,17 @@ def _score(customers: DataFrame, value: str, n: int) -> Column:
     return sum((p.cast("int") for p in points), F.lit(1))
 
 
-def customer_segments(fact: DataFrame, dim_cust: DataFrame) -> DataFrame:
-    """Last purchase day, invoices and revenue of every known customer, each scored from 1 to 5."""
+def customer_segments(fact: DataFrame) -> DataFrame:
+    """Last purchase day, invoices and revenue of every known customer, each scored from 1 to 5.
+
+    The fact's customer_key must be the customer number itself.
+    """
     bought = fact.where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
         F.max(F.when(_is_purchase(), F.col("invoice_date"))).alias("last_day"),
         F.count_distinct(F.when(_is_purchase(), F.col("InvoiceNo"))).alias("invoices"),
         F.sum(money(F.col("line_total"))).alias("_revenue"))
     customers = materialize(
-        bought.join(dim_cust.select("customer_key", "CustomerID"), "customer_key")
-        .select("CustomerID", "last_day", "invoices", F.col("_revenue").cast("double").alias("revenue"),
+        bought.select(F.col("customer_key").alias("CustomerID"), "last_day", "invoices", F.col("_revenue").cast("double").alias("revenue"),
                 F.round("_revenue", 2).alias("rounded")), "customer-totals")
     n = customers.count()
     return customers.select(

@@ -40,15 +40,14 @@ def approx_top_products(cleaned_log: DataFrame, n: int = 10) -> DataFrame:
     """The best-selling product descriptions by net revenue, in one pass over the log.
 
     Revenue is summed per stock code together with the code's first-seen
-    description (first by workbook path, then sheet row), map-side; the
+    description (that of the least ``position``), map-side; the
     per-code rows are then regrouped by description. Memory is bounded by the
     number of codes, not lines, and the sums are exact, so every returned
     revenue is the description's true revenue. Descriptions whose revenue is
     null are left out.
     """
-    first_seen = F.struct(F.col("source_file"), F.col("sheet_row"))
     per_code = cleaned_log.groupBy("StockCode").agg(
-        F.min_by(F.col("Description"), first_seen).alias("description"),
+        F.min_by("Description", "position").alias("description"),
         F.sum(money(line_total(F.col("Quantity"), F.col("UnitPrice")))).alias("_revenue"))
     return (per_code.groupBy("description")
             .agg(F.sum("_revenue").cast("double").alias("revenue"))

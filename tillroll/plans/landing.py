@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -10,8 +10,8 @@ from ..functions.dates import truncate_to_day
 from ..workspace import materialize
 from .staging import LOG_FIELDS, number_rows, write_staging
 
-# Rows of one landing day go to so many files at most, so that no task writes a whole busy day.
-FILES_A_DAY = 64
+# Rows of a file; a landing day with more is written by several tasks.
+FILE_ROWS = 2_000_000
 
 
 def repair_rereads(lines: DataFrame, staging_path: str, quarantine_path: str) -> DataFrame:
@@ -31,9 +31,13 @@ def write_by_landing_day(log: DataFrame, files: DataFrame, path: str) -> DataFra
     A filter on ``landing_day`` then opens that day's files only. Rows of unlisted workbooks have no day.
     """
     days = files.select("source_file", truncate_to_day(F.col("arrived_at")).alias("landing_day"))
-    rows = log.select(*LOG_FIELDS).join(days, "source_file", "left")
-    spread = F.pmod(F.xxhash64("source_file", "sheet_row"), F.lit(FILES_A_DAY))
-    (rows.repartition("landing_day", spread).write.mode("overwrite").partitionBy("landing_day").parquet(path))
+    # One row per workbook says which day it is of and how many files that day takes.
+    day_rows = F.sum("count").over(Window.partitionBy("landing_day"))
+    placed = log.groupBy("source_file").count().join(days, "source_file", "left").select(
+        "source_file", "landing_day", F.ceil(day_rows / FILE_ROWS).alias("_files"))
+    rows = log.select(*LOG_FIELDS).join(placed, "source_file")
+    spread = F.pmod(F.xxhash64("source_file", "sheet_row"), F.col("_files"))
+    (rows.repartition("landing_day", spread).drop("_files").write.mode("overwrite").partitionBy("landing_day").parquet(path))
     spark = log.sparkSession
     return spark.read.schema(schemas.LOG_BY_DAY).parquet(path).select("landing_day", *LOG_FIELDS)
 

@@ -129,12 +129,16 @@ def revenue_by_country(fact: DataFrame, dim_cust: DataFrame) -> DataFrame:
             .select("country", "revenue", "customers"))
 
 
-def top_customers(fact: DataFrame, dim_cust: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` known customers with the largest net revenue."""
+def top_customers(fact: DataFrame, dim_cust: DataFrame | None = None, n: int = 10) -> DataFrame:
+    """The ``n`` known customers with the largest net revenue.
+
+    Without ``dim_cust``, the fact's customer_key is the customer number itself.
+    """
     n = check_limit(n)
     by_customer = _partial_by(fact.where(F.col("customer_key").isNotNull()), "customer_key")
-    ids = dim_cust.select("customer_key", "CustomerID")
-    return (by_customer.join(ids, "customer_key", "inner")
+    named = (by_customer.withColumn("CustomerID", F.col("customer_key")) if dim_cust is None
+             else by_customer.join(dim_cust.select("customer_key", "CustomerID"), "customer_key"))
+    return (named
             .select("CustomerID", F.col(_PARTIAL).cast("double").alias("revenue"))
             .orderBy(F.desc_nulls_first("revenue"), F.asc_nulls_last("CustomerID"))
             .limit(n))

@@ -9,13 +9,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from ..sources import tables
 from ..workspace import materialize, scratch_path
 from . import staging as staging_plan
 from . import star as star_plan
 
 
+# Sheets have about a million rows; a position leaves room for far more.
+SHEET_ROW_BITS = 32
+
+
 class LogRun:
     """Lazily built staging and star for the tables in ``data_dir``.
 
@@ -52,10 +58,24 @@ class LogRun:
         """Staged values of all log rows, in no order and without ``row_id``."""
         return staging_plan.checked(staging_plan.clean(self.log))
 
+    @cached_property
+    def placed_lines(self) -> DataFrame:
+        """``lines`` with ``position``, one number that orders them by workbook path, then sheet row.
+
+        Spark keeps the least number of a group in a hash table; for a path and a row it would
+        sort the lines. Only the workbooks' names are read for it.
+        """
+        names = tables.invoice_lines(self.spark, self.data_dir).select("source_file").union(
+            tables.sheet_cells(self.spark, self.data_dir).select("source_file")).distinct()
+        # One row per workbook, so this window without partitions stays small.
+        workbooks = names.select("source_file", F.row_number().over(Window.orderBy("source_file")).cast("long").alias("_workbook"))
+        return (self.lines.join(workbooks, "source_file")
+                .withColumn("position", F.shiftleft("_workbook", SHEET_ROW_BITS) + F.col("sheet_row")).drop("_workbook"))
+
     @cached_property
     def keyless_star(self) -> star_plan.KeylessStar:
         """The star for reports, which need no stored keys."""
-        return star_plan.KeylessStar(self.lines)
+        return star_plan.KeylessStar(self.lines, self.placed_lines)
 
     @cached_property
     def numbered(self) -> DataFrame:

@@ -213,11 +213,12 @@ class KeylessStar:
     """Fact and dimensions for reports, straight from staged lines in any order.
 
     Natural keys stand in for the surrogate ones, so the log is neither sorted nor
-    written. A member's first line is the one with the least workbook path and sheet row.
+    written. ``placed`` are the same lines with a ``position``: a member's first line has the least.
     """
 
-    def __init__(self, lines: DataFrame):
-        self.lines = lines.withColumn("position", F.struct("source_file", "sheet_row"))
+    def __init__(self, lines: DataFrame, placed: DataFrame):
+        self.lines = lines
+        self.placed = placed
 
     def _members(self, lines: DataFrame, natural_key: str, attr: str, key: str) -> DataFrame:
         first = first_appearance(lines, natural_key, [attr], "position")
@@ -225,11 +226,11 @@ class KeylessStar:
 
     @property
     def dim_customers(self) -> DataFrame:
-        return self._members(drop_guests(self.lines), "CustomerID", "Country", "customer_key")
+        return self._members(drop_guests(self.placed), "CustomerID", "Country", "customer_key")
 
     @property
     def dim_products(self) -> DataFrame:
-        return self._members(self.lines, "StockCode", "Description", "product_key")
+        return self._members(self.placed, "StockCode", "Description", "product_key")
 
     def fact(self, columns: list[str] | tuple[str, ...]) -> DataFrame:
         """These fact columns of every line."""
