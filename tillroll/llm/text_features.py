@@ -69,9 +69,14 @@ def bounded_sample(rows: DataFrame, key: Column, most: int) -> DataFrame:
     The choice is the same in every run and doesn't depend on how rows are stored, but
     for rows with equal keys, of which any are taken.
     """
-    # The hashes alone tell where to stop, so no row that isn't chosen is moved.
-    last = rows.select(F.xxhash64(key).alias("hash")).orderBy("hash").limit(most).agg(F.max("hash")).first()[0]
-    return rows.filter(F.xxhash64(key) <= F.lit(last)).limit(most)
+    hashed = F.xxhash64(key)
+    # The hashes alone tell where to stop and how many rows with the last one belong to the
+    # sample. The others stay where they are, so that no task gets the whole sample.
+    least = rows.select(hashed.alias("hash")).orderBy("hash").limit(most)
+    last = least.groupBy("hash").count().orderBy(F.desc("hash")).first()
+    if last is None:
+        return rows.limit(0)
+    return rows.filter(hashed < last["hash"]).union(rows.filter(hashed == last["hash"]).limit(last["count"]))
 
 
 def within_bytes(sample: DataFrame, most: int) -> DataFrame:
