@@ -1,8 +1,10 @@
-"""Substring dedup by seed and extend: removes passages that an earlier document has.
+"""Removes passages that an earlier document has.
 
 Documents are joined on winnowed seeds, short runs of words that any shared passage
-must contain. A seed is extended both ways as far as the texts agree; passages of at
-least the threshold are cut from every document but the first that has them.
+must contain. Around a seed, fingerprints of all windows that hold it are compared at
+once; only where they differ are the windows compared one by one. That marks the same words
+as extending every match both ways, without bringing pairs of texts together. Passages
+of at least the threshold are cut from every document but the first that has them.
 """
 
 from __future__ import annotations

@@ -1,9 +1,10 @@
-"""Suffix-array dedup: removes every byte string of a given length that occurs anywhere else.
+"""Removes every byte string of a given length that occurs anywhere else.
 
-Suffixes are parted into ranges by their leading bytes at sampled splitters. Each
-range is sorted by multikey quicksort, which brings equal strings next to each other.
-A splitter never falls between equal strings, so neighbours across a border differ.
-Only suffixes that can repeat are sorted; `repeats` tells how the others are ruled out.
+This finds what neighbours in a suffix array would share, without sorting suffixes: their
+bytes would be shuffled many times over. Places chosen in each text are parted into ranges
+by their leading bytes at sampled splitters, and each range is sorted by fingerprints of
+what follows, one after the other, which brings equal strings next to each other. A
+splitter never falls between equal strings. `repeats` tells how places are chosen.
 """
 
 from __future__ import annotations
