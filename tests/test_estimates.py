@@ -23,7 +23,7 @@ def test_dimension_sizes_within_two_percent(run):
 
 
 def test_top_products_estimate_is_within_bounds(run):
-    got = [tuple(r) for r in estimates.approx_top_products(staging_plan.clean(run.log)).collect()]
+    got = [tuple(r) for r in estimates.approx_top_products(run.placed_lines).collect()]
     s = run.star
     exact = {r.description: r.revenue
              for r in reports.sum_by_description(s.fact_orders, s.dim_products).collect()
