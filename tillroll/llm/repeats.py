@@ -151,7 +151,9 @@ def _rows(search: Search, units: Units, found: Found, batch: pa.RecordBatch, n:
     repeats, settled = _answered(order, doc, search.earlier_only), found.settled[order.rows]
     needed = order.new_pair | ~settled
     state = np.where(order.new_pair & (repeats | settled), INFORMS, np.where(repeats, SETTLED, OPEN))[needed]
-    rows = order.rows[needed]
+    # Back in the order of the texts: rows of one text share their last columns, which then compress well.
+    by_text = np.argsort(order.rows[needed])
+    rows, state = order.rows[needed][by_text], state[by_text]
     places, grams = found.places[rows], found.grams[rows]
     spread = key[rows].view(np.uint64) % np.uint64(n)
     columns = {
