@@ -10,7 +10,7 @@ import pytest
 
 import support
 from tillroll import jobs
-from tillroll.plans import audits, baskets, customers, landing, reports, staging, star
+from tillroll.plans import audits, baskets, customers, landing, reports, revisions, staging, star
 from tillroll.plans.run import LogRun
 from tillroll.sources import cells, tables
 
@@ -109,7 +109,8 @@ def test_landed_text_and_customer_numbers(spark, landed):
 
 @pytest.mark.parametrize("name,module", [
     ("customer_segments", customers), ("customer_retention", customers),
-    ("products_bought_together", baskets), ("reread_repair", landing)])
-def test_customers_baskets_and_repair(spark, landed, name, module):
+    ("products_bought_together", baskets), ("customer_recommendations", baskets),
+    ("reread_repair", landing), ("revenue_revisions", revisions)])
+def test_jobs_with_a_statement_of_their_own(spark, landed, name, module):
     data_dir, _, con = landed
     check(con, getattr(jobs, name)(spark, data_dir), getattr(module, f"{name.upper()}_SQL"))

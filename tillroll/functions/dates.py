@@ -32,6 +32,11 @@ def truncate_to_day(ts: Column) -> Column:
     return F.to_date(ts).cast("timestamp_ntz")
 
 
+def truncate_to_month(ts: Column) -> Column:
+    """Midnight of the first day of the month, still a zone-free timestamp."""
+    return F.trunc(F.to_date(ts), "month").cast("timestamp_ntz")
+
+
 def year(ts: Column) -> Column:
     return F.year(ts).cast("int")
 

@@ -19,7 +19,7 @@ from .functions import dates
 from .functions.numbers import line_total as line_total_expr
 from .functions.text import text_or_missing
 from .operators.ordering import dense_keys, keep_first
-from .plans import audits, baskets, cancellations, customers, estimates, landing, reports
+from .plans import audits, baskets, cancellations, customers, estimates, landing, reports, revisions
 from .plans import refresh as refresh_plan
 from .plans import staging as staging_plan
 from .plans import star as star_plan
@@ -325,6 +325,16 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.products_bought_together(LogRun(spark, data_dir).lines)
 
 
+def customer_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to five products for every known customer that go with what they have bought."""
+    return baskets.customer_recommendations(LogRun(spark, data_dir).lines)
+
+
+def revenue_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue as it was known after every month in which workbooks landed."""
+    return revisions.revenue_revisions(LogRun(spark, data_dir).lines, tables.workbook_files(spark, data_dir))
+
+
 def cancellation_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cancelled line with the purchase that it undoes, so that revenue can be restated by month of sale."""
     return cancellations.cancellation_matches(LogRun(spark, data_dir, columns=cancellations.COLUMNS).staging)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import MISSING_TEXT
@@ -35,7 +35,30 @@ def products_bought_together(lines: DataFrame, one_in: int = ONE_IN) -> DataFram
         (F.col("together") * F.lit(float(baskets)) / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"))
 
 
-# Reference statement in DuckDB SQL over the landed tables, used by the tests.
+def customer_recommendations(lines: DataFrame, most: int = 5, one_in: int = ONE_IN) -> DataFrame:
+    """Up to ``most`` products per known customer that they haven't bought, best first.
+
+    A product's score sums, over what the customer has bought, the share of baskets with that
+    which also hold the product. Only pairs that ``products_bought_together`` reports count,
+    so a customer has no more candidates than there are common codes. Scores add up as
+    exact decimals, so that ties don't depend on partitions; they are broken by stock code.
+    """
+    purchases = materialize(lines.select("CustomerID", "InvoiceNo", "StockCode").distinct(), "purchases")
+    pairs = materialize(products_bought_together(purchases, one_in), "basket-pairs")
+    ways = pairs.select(F.inline(F.array(
+        F.struct(F.col("code_a").alias("StockCode"), F.col("code_b").alias("candidate"), F.col("confidence_ab").alias("confidence")),
+        F.struct(F.col("code_b").alias("StockCode"), F.col("code_a").alias("candidate"), F.col("confidence_ba").alias("confidence")))))
+    bought = (purchases.where(F.col("CustomerID").isNotNull() & ~F.col("InvoiceNo").startswith("C"))
+              .select("CustomerID", "StockCode").distinct())
+    scored = (bought.join(ways, "StockCode").groupBy("CustomerID", F.col("candidate").alias("StockCode"))
+              .agg(F.sum(F.col("confidence").cast("decimal(28, 18)")).cast("double").alias("score")))
+    best = Window.partitionBy("CustomerID").orderBy(F.round("score", 6).desc(), "StockCode")
+    return (scored.join(bought, ["CustomerID", "StockCode"], "left_anti")
+            .withColumn("place", F.row_number().over(best)).where(F.col("place") <= most)
+            .select("CustomerID", "place", "StockCode", "score"))
+
+
+# Reference statements in DuckDB SQL over the landed tables, used by the tests.
 def _reference(select: str) -> str:
     from .star import star_sql
     return star_sql(select)
@@ -51,3 +74,15 @@ SELECT a.StockCode AS code_a, b.StockCode AS code_b, count(*) AS together, count
 FROM items a JOIN items b ON a.InvoiceNo = b.InvoiceNo AND a.StockCode < b.StockCode
 JOIN codes ca ON ca.StockCode = a.StockCode JOIN codes cb ON cb.StockCode = b.StockCode, total
 GROUP BY a.StockCode, b.StockCode, ca.n, cb.n, baskets HAVING count(*) * {ONE_IN} >= baskets""")
+
+CUSTOMER_RECOMMENDATIONS_SQL = _reference(f"""
+, pairs AS ({PRODUCTS_BOUGHT_TOGETHER_SQL}),
+ways AS (SELECT code_a AS code, code_b AS candidate, confidence_ab AS confidence FROM pairs
+         UNION ALL SELECT code_b, code_a, confidence_ba FROM pairs),
+bought AS (SELECT DISTINCT CustomerID, StockCode FROM staging WHERE CustomerID IS NOT NULL AND InvoiceNo NOT LIKE 'C%'),
+scored AS (SELECT CustomerID, candidate AS StockCode, sum(confidence) AS score
+           FROM bought JOIN ways ON StockCode = code GROUP BY CustomerID, candidate)
+SELECT CustomerID, CAST(row_number() OVER (PARTITION BY CustomerID ORDER BY round(score, 6) DESC, StockCode) AS INT) AS place,
+       StockCode, score
+FROM scored s WHERE NOT EXISTS (SELECT 1 FROM bought b WHERE b.CustomerID = s.CustomerID AND b.StockCode = s.StockCode)
+QUALIFY place <= 5""")
