@@ -10,6 +10,7 @@ new catalog database, so runs never overwrite each other.
 from __future__ import annotations
 
 import uuid
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +20,16 @@ from .functions import dates
 from .functions.numbers import line_total as line_total_expr
 from .functions.text import text_or_missing
 from .operators.ordering import dense_keys, keep_first
-from .plans import audits, baskets, cancellations, customers, estimates, landing, reports, revisions
+from .plans import audits, baskets, cancellations, customers, demand, erasure, estimates, landing, reports, revisions
 from .plans import refresh as refresh_plan
 from .plans import staging as staging_plan
 from .plans import star as star_plan
 from .plans.run import LogRun
+from .plans.standing import StandingStar
 from .sources import cells, tables
 from .sources import parquet as parquet_io
 from .sources import warehouse as wh
+from .sources.publication import PublishedStar
 from .workspace import materialize
 
 
@@ -335,6 +338,11 @@ def revenue_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.revenue_revisions(LogRun(spark, data_dir).lines, tables.workbook_files(spark, data_dir))
 
 
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On how many invoices each product is expected to stand in October 2023, learnt from earlier months."""
+    return demand.product_demand_forecast(LogRun(spark, data_dir).lines, 2023, 10)
+
+
 def cancellation_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cancelled line with the purchase that it undoes, so that revenue can be restated by month of sale."""
     return cancellations.cancellation_matches(LogRun(spark, data_dir, columns=cancellations.COLUMNS).staging)
@@ -448,6 +456,39 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_plan.full_refresh(spark, data_dir, run.work_dir, _fresh_warehouse(run))
 
 
+def refreshed_star(spark: SparkSession, data_dir: str) -> StandingStar:
+    """Staging, star and warehouse right after a full refresh, for jobs that change them."""
+    run = LogRun(spark, data_dir)
+    warehouse = _fresh_warehouse(run)
+    refresh_plan.full_refresh(spark, data_dir, run.work_dir, warehouse)
+    return StandingStar(spark, run.work_dir, warehouse, tables.load_plan(spark, data_dir))
+
+
+def forget_inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse fact table once all customers who haven't bought since 1 December 2022 are erased."""
+    standing = refreshed_star(spark, data_dir)
+    erasure.forget_inactive_customers(standing, date(2022, 12, 1))
+    return standing.warehouse.read("fact_orders")
+
+
+def publish_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star of the workbooks landed before 2023, then that of all; a third attempt stops before its fact.
+
+    One row per published version and table: its rows, and whether readers get it.
+    """
+    run = LogRun(spark, data_dir)
+    published = PublishedStar(_fresh_warehouse(run))
+    early = tables.workbook_files(spark, data_dir).where(F.col("arrived_at") < F.lit(datetime(2023, 1, 1)).cast("timestamp_ntz"))
+    staged = staging_plan.stage_orders(spark, data_dir, f"{run.work_dir}/early-staging", files=early)
+    published.publish(star_plan.build_star_frames(staged).tables())
+    published.publish(star_plan.build_star_frames(run.saved_staging).tables())
+    again = star_plan.build_star_frames(run.saved_staging)
+    with published.begin() as stopped:
+        for name in ("dim_customers", "dim_products", "dim_date"):
+            stopped.add(name, getattr(again, name))
+    return published.versions()
+
+
 # Reference statements in DuckDB SQL over the landed tables, used by the tests.
 def _missing_tokens_sql() -> str:
     from .functions.text import MISSING_TOKENS

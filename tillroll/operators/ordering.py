@@ -92,11 +92,13 @@ def keep_first(df: DataFrame, key: str | Sequence[str], order_col: str = "row_id
 
 
 def dense_keys(members: DataFrame, order_col: str, key_col: str,
-               start_after: int | Column = 0, name: str = "dense-keys") -> DataFrame:
+               start_after: int | Column = 0, name: str = "dense-keys",
+               keep: Sequence[str] | None = None) -> DataFrame:
     """Number members ``start_after + 1, +2, ...`` by ascending ``order_col``.
 
     ``order_col`` must be unique per member (a first position), which makes the
-    numbering deterministic and gap-free.
+    numbering deterministic and gap-free. Only the columns in ``keep`` (default: all)
+    are written and returned beside the number.
     """
     base = start_after + 1 if not isinstance(start_after, Column) else start_after + F.lit(1)
-    return with_positions(members, [order_col], key_col, start=base, name=name)
+    return with_positions(members, [order_col], key_col, start=base, name=name, keep=keep)

@@ -29,9 +29,13 @@ def full_refresh(spark: SparkSession, data_dir: str, work_dir: str, warehouse: W
     star_plan.build_star(staged, star_dir)
     plan = plan if plan is not None else tables.load_plan(spark, data_dir)
     loaded = warehouse_load(warehouse, star_dir, plan, partition)
-    star = star_plan.read_star(spark, star_dir)
+    write_reports(star_plan.read_star(spark, star_dir), work_dir, top_n)
+    return loaded
+
+
+def write_reports(star: star_plan.Star, work_dir: str, top_n: int = 10) -> None:
+    """Save both reports over the star beside it."""
     reports.monthly_revenue(star.fact_orders) \
         .write.mode("overwrite").parquet(f"{work_dir}/reports/monthly_revenue.parquet")
     reports.top_products(star.fact_orders, star.dim_products, top_n) \
         .write.mode("overwrite").parquet(f"{work_dir}/reports/top_products.parquet")
-    return loaded

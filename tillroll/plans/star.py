@@ -45,8 +45,9 @@ def product_members(staging: DataFrame) -> DataFrame:
 
 
 def dim_customers(staging: DataFrame, start_after: int = 0) -> DataFrame:
+    # No intermediate table may tie a customer to a line: erasing customers doesn't reach it.
     keyed = dense_keys(customer_members(staging), "first_row_id", "customer_key",
-                       start_after=start_after, name="dim-customers")
+                       start_after=start_after, name="dim-customers", keep=["CustomerID", "Country"])
     return keyed.select(*schemas.DIM_CUSTOMERS.fieldNames())
 
 

@@ -82,6 +82,14 @@ class Warehouse:
             writer.mode(mode).format("parquet").saveAsTable(self.qualified(table))
         return int(seen.get["rows"])
 
+    def refill(self, df: DataFrame, table: str) -> None:
+        """Put ``df`` in place of a table's rows; unlike a replaced table, it exists throughout."""
+        if self.jdbc_url:
+            df.write.mode("overwrite").option("truncate", "true").option("batchsize", JDBC_BATCH_ROWS).jdbc(
+                self.jdbc_url, table, properties=self._jdbc_properties)
+        else:
+            df.select(*self.read(table).columns).write.insertInto(self.qualified(table), overwrite=True)
+
     def read(self, table: str, split_by: str | None = None, ranges: int = 8,
              bounds: tuple[int, int] | None = None) -> DataFrame:
         """All rows of a table.
