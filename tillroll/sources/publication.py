@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from types import TracebackType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -72,15 +72,17 @@ class PublishedStar:
         self._published(version)
         return self.warehouse.read(self._builds(name)).where(F.col("version") == version).drop("version")
 
-    def _published(self, version: int) -> DataFrame:
-        rows = self.versions().where(F.col("version") == version)
-        if rows.isEmpty():
+    def _published(self, version: int) -> list[Row]:
+        """The version's four tables and their row counts."""
+        rows = self._switches().where(F.col("version") == version).select("version", "table_name", "row_count").distinct().collect()
+        if not rows:
             raise ValueError(f"version {version} was never published")
         return rows
 
-    def _switch(self, tables: DataFrame) -> None:
+    def _switch(self, tables: list[Row] | list[tuple]) -> None:
         last = self._switches().agg(F.max("switch")).first()[0] or 0
-        self._fill(SWITCHES, "switch", last + 1, tables.select("version", "table_name", "row_count").coalesce(1))
+        self._fill(SWITCHES, "switch", last + 1, self.spark.createDataFrame(
+            tables, "version int, table_name string, row_count bigint").coalesce(1))
 
     def go_back(self, version: int) -> None:
         """Give readers an earlier version again."""
@@ -121,7 +123,7 @@ class Publication:
         builds = self.star.warehouse.read
         counts = [(self.version, name, builds(self.star._builds(name)).where(F.col("version") == self.version).count())
                   for name in schemas.STAR_TABLES]
-        self.star._switch(self.star.spark.createDataFrame(counts, "version int, table_name string, row_count bigint"))
+        self.star._switch(counts)
         self.finished = True
 
     def __enter__(self) -> "Publication":
