@@ -246,3 +246,18 @@ def test_components_need_the_whole_chain(spark):
     assert found == {(i, 1) for i in range(1, 41)} | {(99, 99), (100, 99), (101, 99)}
 
 
+
+
+def test_documents_meet_only_where_their_first_shared_shingle_lets_them_link():
+    rng = np.random.default_rng(5)
+    sets = [np.unique(rng.integers(0, 4000, rng.integers(20, 200))) for _ in range(60)]
+    sets += [np.unique(np.append(s[rng.random(len(s)) > 0.05], rng.integers(0, 4000, 2))) for s in sets]
+    rows = [(token, len(s), len(s) - place, i) for i, s in enumerate(sets) for place, token in enumerate(s[: len(s) - -(-80 * len(s) // 100) + 1])]
+    token, size, rest, owner = np.array(sorted(rows)).T
+    possible = jaccard_join.may_link(token, size, rest, 80)
+    links = {(a, b) for a in range(120) for b in range(a) if 100 * len(np.intersect1d(sets[a], sets[b])) >= 80 * len(np.union1d(sets[a], sets[b]))}
+    met = {(a, b) for t in np.unique(token) for a in owner[possible & (token == t)] for b in owner[possible & (token == t)]}
+    shared = np.isin(token, [t for t, n in zip(*np.unique(token, return_counts=True)) if n > 1])
+    assert len(links) > 30 and links <= met
+    assert possible.sum() < 0.8 * shared.sum()
+    assert jaccard_join.may_link(np.zeros(100), np.arange(1, 101) ** 4, np.ones(100), 80).all()

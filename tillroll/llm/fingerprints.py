@@ -19,7 +19,7 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 BYTE_CODES = np.random.default_rng(20240607).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Bytes of text that one call of a batch function handles together.
-BATCH_BYTES = 2_000_000
+BATCH_BYTES = 500_000
 #: Space and the controls from tab to carriage return part words; every other byte belongs to one.
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 #: Every ASCII character but letters and digits; characters beyond ASCII belong to words.

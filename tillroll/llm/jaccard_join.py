@@ -7,7 +7,9 @@ together. Pairs that survive are compared shingle by shingle.
 
 Trees are built where documents can meet: two similar sets share one of their first
 shingles in any common order, so each of those leads to a tree. Frequent shingles come
-last in that order, which keeps shared boilerplate from filling a tree.
+last in that order, which keeps shared boilerplate from filling a tree. The first shingle
+that two sets share also tells how many more they can: where that rules out all others
+with it, a document stays out of its tree, so points travel to few trees.
 
 Only components are asked for. A first pass verifies each point's best neighbour; later
 ones look at surviving pairs whose ends are still apart, a bounded number for each point
@@ -35,6 +37,8 @@ from tillroll.llm.text_features import bounded_sample
 from tillroll.workspace import materialize
 
 GROUPS = 256
+#: Up to so many documents with the same early shingle are compared by size and place before they get a tree.
+FEW = 32
 #: Points in a leaf of a tree.
 LEAF = 32
 #: A shingle is frequent if at least this many of the sampled texts have it.
@@ -110,23 +114,38 @@ def _describe(frequent: np.ndarray, shingle: int, similarity: int) -> Callable:
     return describe
 
 
-def _shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows whose token others have too, and how many have it; equal tokens are in one partition."""
+def _least_common(n: np.ndarray, m: np.ndarray, similarity: int) -> np.ndarray:
+    """Shingles that sets of these sizes must share to link."""
+    return -(-similarity * (n + m) // (100 + similarity))
+
+
+def may_link(token: np.ndarray, size: np.ndarray, rest: np.ndarray, similarity: int) -> np.ndarray:
+    """Whether another row with the same token can link with a row; equal tokens are adjacent.
+
+    rest counts a set's shingles from the token on. If it is the first that two sets share,
+    they share no more than that. Where more than FEW rows have a token, all count as possible.
+    """
+    possible = np.zeros(len(token), bool)
+    rows = np.arange(len(token))
+    for step in range(1, FEW + 1):
+        rows = rows[rows + step < len(token)]
+        rows = rows[token[rows] == token[rows + step]]
+        others = rows + step
+        near = np.minimum(rest[rows], rest[others]) >= _least_common(size[rows], size[others], similarity)
+        possible[rows[near]] = possible[others[near]] = True
+    return possible | np.isin(token, token[rows])
+
+
+def _shared_only(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.RecordBatch]:
+    """Rows that may link with others of their token, and how many these are; equal tokens are in one partition."""
     batches = list(batches)
     if batches:
-        token, digest = (np.concatenate([b.column(c).to_numpy() for b in batches]) for c in ("token", "digest"))
+        token, digest, size, rest = (np.concatenate([b.column(c).to_numpy() for b in batches]) for c in ("token", "digest", "n_shingles", "rest"))
         order = np.argsort(token)
+        order = order[may_link(token[order], size[order], rest[order], similarity)]
         token, digest = token[order], digest[order]
-        same = token[1:] == token[:-1]
-        shared = np.append(same, False) | np.insert(same, 0, False)
-        borders = np.flatnonzero(np.concatenate([[True], ~same, [True]])) if len(token) else np.zeros(1, np.int64)
-        crowd = np.repeat(np.diff(borders), np.diff(borders))
-        yield pa.RecordBatch.from_arrays([pa.array(token[shared]), pa.array(digest[shared]), pa.array(crowd[shared])], ["token", "digest", "crowd"])
-
-
-def _least_common(n: np.ndarray, m: np.ndarray, similarity: int) -> np.ndarray:
-    """Shingles that sets of these sizes must share to link."""
-    return -(-similarity * (n + m) // (100 + similarity))
+        _, group, crowd = np.unique(token, return_inverse=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(token), pa.array(digest), pa.array(crowd[group])], ["token", "digest", "crowd"])
 
 
 def _pack(points: np.ndarray, sizes: np.ndarray, depth: int) -> np.ndarray:
@@ -276,11 +295,10 @@ def in_tiles(placed: DataFrame, every: bool, block: int = CROWD) -> DataFrame:
 
 
 def _sets_of(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
-    """Shingle sets of the texts that have the digest they were looked up for."""
-    for rows, texts in text_batches(batches):
+    """Digests and shingle sets of texts."""
+    for _, texts in text_batches(batches):
         sets = shingle_sets(texts, shingle)
-        right = pa.array([_digest(s) == digest for s, digest in zip(sets, rows.column("digest").to_pylist(), strict=True)], pa.bool_())
-        yield pa.RecordBatch.from_arrays([rows.column("digest"), pa.array([s.tobytes() for s in sets], pa.binary())], ["digest", "shingles"]).filter(right)
+        yield pa.RecordBatch.from_arrays([pa.array(map(_digest, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["digest", "shingles"])
 
 
 def _verify(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.RecordBatch]:
@@ -314,7 +332,8 @@ def group_rows(documents: DataFrame, shingle: int, similarity: int, block: int =
     )
     described = materialize(described, "shingle-points")
     nodes = materialize(described.filter("n_shingles > 0").drop("doc_id").dropDuplicates(["digest"]), "shingle-nodes")
-    shared = nodes.select(F.explode("firsts").alias("token"), "digest").repartition(n, "token").mapInArrow(_shared_only, SHARED)
+    tokens = nodes.select("digest", "n_shingles", F.posexplode("firsts").alias("place", "token")).withColumn("rest", F.col("n_shingles") - F.col("place"))
+    shared = tokens.drop("place").repartition(n, "token").mapInArrow(partial(_shared_only, similarity=similarity), SHARED)
     placed = materialize(shared.join(nodes.select("digest", "n_shingles", "point"), "digest"), "shingle-trees")
 
     crowded = placed.filter(F.col("crowd") > block).select("token", "digest")
@@ -325,12 +344,15 @@ def group_rows(documents: DataFrame, shingle: int, similarity: int, block: int =
         pairs = materialize(trees.mapInArrow(_find_pairs(keep, similarity), f"{PAIRS}, cut boolean"), "shingle-pairs")
         if keep == 1:
             ends = pairs.selectExpr("a as digest").union(pairs.selectExpr("b")).union(crowded.select("digest")).distinct()
-            chosen = ends.join(nodes.select("digest", "row_key"), "digest")
-            texts = documents.select("text", row_key().alias("row_key")).join(chosen, "row_key").select("digest", "text")
+            # Written first, so that Spark knows its size: a short list goes to the texts, not all texts to it.
+            chosen = materialize(ends.join(nodes.select("digest", "row_key"), "digest").select("row_key"), "shingle-ends")
+            texts = documents.select("text", row_key().alias("row_key")).join(chosen, "row_key", "left_semi").select("text")
             sets = materialize(texts.mapInArrow(partial(_sets_of, shingle=shingle), "digest long, shingles binary").dropDuplicates(["digest"]), "shingle-sets")
-            links = _links(pairs, sets, similarity)
+            tried, links = pairs.select("a", "b"), _links(pairs, sets, similarity)
         else:
-            links = links.union(_links(pairs, sets, similarity))
+            # Most pairs whose ends are still apart were compared before and don't link.
+            links = links.union(_links(pairs.join(tried, ["a", "b"], "left_anti"), sets, similarity))
+            tried = tried.union(pairs.select("a", "b"))
         groups = connected_components(links).withColumnRenamed("node", "digest")
         if keep != 1 and pairs.filter("cut").isEmpty():
             break
@@ -354,12 +376,18 @@ def similar_groups(documents: DataFrame, shingle: int = 5, similarity: int = 80)
     return grouped.join(names, "group", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
 
 
-def one_of_each_group(documents: DataFrame, shingle: int = 5, similarity: int = 80) -> DataFrame:
-    """The row_key of one document of each group, that with the least doc_id, and of all without words."""
-    grouped = group_rows(documents, shingle, similarity)
+def surplus_of_groups(documents: DataFrame, shingle: int = 5, similarity: int = 80) -> DataFrame:
+    """The row_key of every document that isn't the only one to keep: row_key and whether one of its rows stays.
+
+    Of each group, the document with the least doc_id stays, and so do all without words. A
+    document that stays is listed only if it has several equal rows.
+    """
+    grouped = materialize(group_rows(documents, shingle, similarity), "groups")
     order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")
-    least = grouped.filter("group is not null").groupBy("group").agg(F.min(order).alias("least"))
-    return least.select("least.row_key").union(grouped.filter("group is null").select("row_key"))
+    least = grouped.filter("group is not null").groupBy("group").agg(F.min(order).alias("least"), F.count("*").alias("rows")).filter("rows > 1")
+    others = grouped.join(least, "group").select("row_key", (F.col("row_key") == F.col("least.row_key")).alias("stays"))
+    others = others.union(grouped.filter("group is null").select("row_key", F.lit(True)))
+    return others.groupBy("row_key").agg(F.first("stays").alias("stays"), F.count("*").alias("rows")).filter("not stays or rows > 1").drop("rows")
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
