@@ -7,7 +7,7 @@ import pytest
 
 from tillroll import jobs
 from tillroll.operators import numbering, ordering
-from tillroll.plans import audits, reports, staging, star
+from tillroll.plans import audits, baskets, reports, staging, star
 from tillroll.plans.run import LogRun
 
 
@@ -86,3 +86,12 @@ def test_staging_does_not_depend_on_partitioning_or_time_zone(spark, data_root):
         spark.conf.set("spark.sql.shuffle.partitions", previous[0])
         spark.conf.set("spark.sql.session.timeZone", previous[1])
     assert results[0] == results[1]
+
+
+def test_candidates_of_customers_are_not_shuffled(spark):
+    lines = spark.createDataFrame([(1, "10", "a"), (1, "10", "b"), (2, "11", "a")], "CustomerID long, InvoiceNo string, StockCode string")
+    best = baskets.customer_recommendations(lines)
+    text = plan_text(best)
+    # Plans print from the result down: candidates are listed after the last shuffle.
+    assert -1 < text.find("Generate") < text.find("Exchange hash")
+    assert [tuple(r) for r in best.collect()] == [(2, 1, "b", 0.5)]

@@ -42,19 +42,27 @@ def customer_recommendations(lines: DataFrame, most: int = 5, one_in: int = ONE_
     which also hold the product. Only pairs that ``products_bought_together`` reports count,
     so a customer has no more candidates than there are common codes. Scores add up as
     exact decimals, so that ties don't depend on partitions; they are broken by stock code.
+
+    All of a customer's products are brought into one partition before their candidates are
+    listed, so candidates, of which there are many times more than purchases, are never shuffled.
     """
     purchases = materialize(lines.select("CustomerID", "InvoiceNo", "StockCode").distinct(), "purchases")
     pairs = materialize(products_bought_together(purchases, one_in), "basket-pairs")
     ways = pairs.select(F.inline(F.array(
         F.struct(F.col("code_a").alias("StockCode"), F.col("code_b").alias("candidate"), F.col("confidence_ab").alias("confidence")),
         F.struct(F.col("code_b").alias("StockCode"), F.col("code_a").alias("candidate"), F.col("confidence_ba").alias("confidence")))))
+    ways = ways.groupBy("StockCode").agg(F.collect_list(F.struct("candidate", F.col("confidence").cast("decimal(28, 18)").alias("confidence"))).alias("ways"))
+    # A given number of partitions isn't lowered for the few purchases, which would pile up their many candidates.
+    partitions = int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bought = (purchases.where(F.col("CustomerID").isNotNull() & ~F.col("InvoiceNo").startswith("C"))
-              .select("CustomerID", "StockCode").distinct())
-    scored = (bought.join(ways, "StockCode").groupBy("CustomerID", F.col("candidate").alias("StockCode"))
-              .agg(F.sum(F.col("confidence").cast("decimal(28, 18)")).cast("double").alias("score")))
+              .select("CustomerID", "StockCode").distinct().repartition(partitions, "CustomerID"))
+    # What a customer has is a candidate without confidence. There are few ways: each pair is in one of so many baskets.
+    own = F.array(F.struct(F.col("StockCode").alias("candidate"), F.lit(None).cast("decimal(28, 18)").alias("confidence")))
+    listed = bought.join(F.broadcast(ways), "StockCode", "left").select("CustomerID", F.inline(F.concat(own, F.coalesce("ways", F.array_except(own, own)))))
+    scored = (listed.groupBy("CustomerID", F.col("candidate").alias("StockCode"))
+              .agg(F.sum("confidence").cast("double").alias("score"), F.bool_or(F.isnull("confidence")).alias("_has")).where(~F.col("_has")))
     best = Window.partitionBy("CustomerID").orderBy(F.round("score", 6).desc(), "StockCode")
-    return (scored.join(bought, ["CustomerID", "StockCode"], "left_anti")
-            .withColumn("place", F.row_number().over(best)).where(F.col("place") <= most)
+    return (scored.withColumn("place", F.row_number().over(best)).where(F.col("place") <= most)
             .select("CustomerID", "place", "StockCode", "score"))
 
 
