@@ -95,3 +95,11 @@ def test_candidates_of_customers_are_not_shuffled(spark):
     # Plans print from the result down: candidates are listed after the last shuffle.
     assert -1 < text.find("Generate") < text.find("Exchange hash")
     assert [tuple(r) for r in best.collect()] == [(2, 1, "b", 0.5)]
+
+
+def test_only_blocks_with_first_rows_are_numbered(spark, data_root):
+    run = LogRun(spark, os.path.join(data_root, "sf0.01"))
+    around = run.staging_around_first("Country")
+    assert around.count() < run.log.count()
+    first = ordering.keep_first(around, "Country").collect()
+    assert sorted(first) == sorted(ordering.keep_first(run.staging, "Country").collect())

@@ -141,7 +141,7 @@ def drop_guests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first staging row of every stock code."""
-    return keep_first(LogRun(spark, data_dir).staging, "StockCode", "row_id")
+    return keep_first(LogRun(spark, data_dir).staging_around_first("StockCode"), "StockCode", "row_id")
 
 
 def dense_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.numbering import BLOCK_ROWS
 from ..sources import tables
 from ..workspace import materialize, scratch_path
 from . import staging as staging_plan
@@ -87,6 +88,17 @@ class LogRun:
         """Staging rows, written under the checkpoint folder for all that read them."""
         return materialize(self.numbered, "staging")
 
+    def staging_around_first(self, key: str) -> DataFrame:
+        """Staging rows of those blocks of sheet rows in which a value of ``key`` is first seen.
+
+        Every value's first row is among them, with the number it has in the whole of staging.
+        The other blocks are only counted, not sorted or written.
+        """
+        block = F.floor(F.col("position") / BLOCK_ROWS).alias("_first_block")
+        blocks = materialize(self.placed_lines.groupBy(key).agg(F.min("position").alias("position")).select(block).distinct(), "first-blocks")
+        around = self.placed_lines.withColumn("_first_block", block).join(blocks, "_first_block", "left_semi")
+        return materialize(staging_plan.number_rows(around, columns=self.columns, log=self.log), "staging-around-first")
+
     @cached_property
     def saved_staging(self) -> DataFrame:
         """Staging written to this run's staging folder and read back."""
