@@ -97,6 +97,13 @@ def test_candidates_of_customers_are_not_shuffled(spark):
     assert [tuple(r) for r in best.collect()] == [(2, 1, "b", 0.5)]
 
 
+def test_a_large_log_is_numbered_in_more_tasks(spark):
+    rows = spark.range(40_000).selectExpr("'book' as source_file", "id * 1000 as sheet_row")
+    numbered = numbering.with_sheet_positions(rows, "position", task_rows=1000)
+    assert ", 40)" in plan_text(numbered)
+    assert numbered.where("position * 1000 = sheet_row").count() == 40_000
+
+
 def test_only_blocks_with_first_rows_are_numbered(spark, data_root):
     run = LogRun(spark, os.path.join(data_root, "sf0.01"))
     around = run.staging_around_first("Country")

@@ -17,6 +17,8 @@ from ..workspace import materialize
 # Sheet rows of a block, and the log rows from which it is taken to hold piles of copies.
 BLOCK_ROWS = 16_384
 CROWDED_ROWS = 1_000_000
+# Rows that one task sorts, about: larger logs get more tasks, not larger ones.
+TASK_ROWS = 1_000_000
 
 _BLOCK, _START, _ROWS = "_block", "_start", "_rows"
 
@@ -35,7 +37,7 @@ def block_starts(rows: DataFrame, workbook_order: Sequence[str], start: int) ->
 
 def with_sheet_positions(rows: DataFrame, out_col: str, workbook_order: Sequence[str] = ("source_file",), start: int = 0,
                          keep: Sequence[str] | None = None, counted: DataFrame | None = None,
-                         crowded_rows: int = CROWDED_ROWS) -> DataFrame:
+                         crowded_rows: int = CROWDED_ROWS, task_rows: int = TASK_ROWS) -> DataFrame:
     """Add ``out_col``: dense positions from ``start`` on, by workbook, then sheet row.
 
     ``workbook_order`` names columns that order the workbooks, ``source_file`` among them.
@@ -51,9 +53,13 @@ def with_sheet_positions(rows: DataFrame, out_col: str, workbook_order: Sequence
     placed = rows.withColumn(_BLOCK, block).select(*{*kept, "source_file", "sheet_row"}, _BLOCK)
     within = Window.partitionBy("source_file", _BLOCK).orderBy("sheet_row", F.xxhash64(*kept))
 
+    tasks = (starts.agg(F.sum(_ROWS)).first()[0] or 0) // task_rows
+
     def numbered(part: DataFrame, blocks: DataFrame) -> DataFrame:
-        return (part.join(blocks.select("source_file", _BLOCK, _START), ["source_file", _BLOCK])
-                .withColumn(out_col, (F.col(_START) + F.row_number().over(within) - 1).cast("long")).select(*kept, out_col))
+        part = part.join(blocks.select("source_file", _BLOCK, _START), ["source_file", _BLOCK])
+        if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+            part = part.repartition(tasks, "source_file", _BLOCK)
+        return (part.withColumn(out_col, (F.col(_START) + F.row_number().over(within) - 1).cast("long")).select(*kept, out_col))
 
     crowded = starts.where(F.col(_ROWS) > crowded_rows)
     if crowded.isEmpty():
