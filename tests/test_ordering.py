@@ -59,6 +59,19 @@ def test_sheet_positions_follow_workbook_and_row(spark, crowded_rows):
     assert [(r.source_file, r.sheet_row) for r in by_pos] == sorted(r[:2] for r in rows if r[0])
 
 
+def test_only_parts_with_copies_are_sorted_for_positions(spark):
+    # Made-up rows: two sheets without gaps, of which a few rows were read twice.
+    rows = [(f"f{i % 2}", 2 + i // 2) for i in range(20_000)] + [("f1", 70), ("f1", 5000), ("f1", 5000)]
+    df = spark.createDataFrame(rows, "source_file string, sheet_row long").repartition(5)
+    numbered = numbering.with_sheet_positions(df, "pos")
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    # The first branch of the union has most rows: it looks positions up and shuffles nothing.
+    first, second = plan[plan.find("Union"):].split("Window")
+    assert "+ _shifts#" in first and "Exchange hash" not in first and "Exchange hash" in second
+    assert [(r.source_file, r.sheet_row) for r in sorted(numbered.collect(), key=lambda r: r.pos)] == sorted(rows)
+    assert sorted(r.pos for r in numbered.select("pos").collect()) == list(range(len(rows)))
+
+
 def test_dense_keys_rank_by_first_position(spark):
     members = spark.createDataFrame([("x", 40), ("y", 3), ("z", 17)], "code string, first long")
     got = {r.code: r.key for r in ordering.dense_keys(members, "first", "key").collect()}

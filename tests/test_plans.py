@@ -32,9 +32,12 @@ def test_staging_moves_the_log_once_and_writes_only_counts(run):
     with patch.object(numbering, "materialize", wraps=numbering.materialize) as written:
         text = plan_text(staging.number_rows(run.lines, log=run.log))
     assert "SinglePartition" not in text and "rangepartitioning" not in text.lower()
-    # Above the cells' decoding there is one shuffle, by workbook and block.
-    assert "hashpartitioning(source_file" in text[:text.find("Union")] and text[:text.find("Union")].count("Exchange hash") == 1
-    assert all(set(call.args[0].columns) <= {"source_file", "_block", "_rows", "_start"} for call in written.call_args_list)
+    # Above the cells' decoding most of the log isn't shuffled at all, and the parts to sort are once, by workbook and part.
+    even, uneven = text[text.find("Union") + len("Union"):].split("Window")
+    assert "+ _shifts#" in even[:even.find("Union")] and "Exchange hash" not in even[:even.find("Union")]
+    assert "hashpartitioning(source_file" in uneven[:uneven.find("Union")] and uneven[:uneven.find("Union")].count("Exchange hash") == 1
+    assert all(set(call.args[0].columns) <= {"source_file", "_block", "_part", "_rows", "_sheet_rows", "_first", "_last", "_start", "_shift", "_shifts"}
+               for call in written.call_args_list)
 
 
 def test_first_seen_attributes_are_hash_aggregates(run):

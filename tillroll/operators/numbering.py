@@ -1,38 +1,69 @@
-"""Source positions of sheet rows from counts, without sorting the log as a whole.
+"""Source positions of sheet rows from counts, without moving or sorting most of the log.
 
-A narrow pass counts the rows of every block of sheet rows. From the counts, each
-block's first position follows: workbooks come one after the other, and so do a
-workbook's blocks. The log then needs one shuffle by block and a sort within it.
+A narrow pass notes which of every 64 sheet rows occur, and how many log rows they have.
+From that, each part's first position follows: workbooks come one after the other, and so
+do a workbook's parts. Where sheet rows follow each other, once each, a row's own number
+gives its position. Only parts with copies or gaps are shuffled and sorted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..workspace import materialize
 
-# Sheet rows of a block, and the log rows from which it is taken to hold piles of copies.
-BLOCK_ROWS = 16_384
+# Sheet rows of a block, whose parts are looked up together, and the log rows from which a part is taken to hold piles of copies.
+BLOCK_ROWS = 4096
 CROWDED_ROWS = 1_000_000
 # Rows that one task sorts, about: larger logs get more tasks, not larger ones.
 TASK_ROWS = 1_000_000
+# Sheet rows of a part: one bit each of a long. Sheets whose parts have fewer rows than the second number are sorted too.
+PART_ROWS = 64
+SPARSE_ROWS = 8
 
-_BLOCK, _START, _ROWS = "_block", "_start", "_rows"
+_BLOCK, _PART, _START, _ROWS, _SHIFT = "_block", "_part", "_start", "_rows", "_shift"
 
 
-def block_starts(rows: DataFrame, workbook_order: Sequence[str], start: int) -> DataFrame:
-    """(source_file, _block, _rows, _start): where every block of the log begins."""
-    counted = materialize(rows.groupBy(*workbook_order, _BLOCK).agg(F.count(F.lit(1)).alias(_ROWS)), "block-rows")
+def part_of(size: int) -> Column:
+    """Which stretch of ``size`` sheet rows a row is in. Never null, so that joins add no filters of their own to a scan."""
+    return F.coalesce(F.floor(F.col("sheet_row") / size), F.lit(-1))
+
+
+def part_rows(rows: DataFrame, workbook_order: Sequence[str] = ("source_file",)) -> DataFrame:
+    """Log rows (_rows) and different sheet rows (_sheet_rows) of every part, with its first and last sheet row."""
+    row = F.col("sheet_row")
+    bit = F.expr(f"shiftleft(1L, CAST(pmod(sheet_row, {PART_ROWS}) AS INT))")
+    counted = rows.where(row.isNotNull()).groupBy(*workbook_order, part_of(PART_ROWS).alias(_PART)).agg(
+        F.count(F.lit(1)).alias(_ROWS), F.bit_count(F.bit_or(bit)).alias("_sheet_rows"), F.min(row).alias("_first"), F.max(row).alias("_last"))
+    return materialize(counted, "part-rows")
+
+
+def part_starts(counted: DataFrame, workbook_order: Sequence[str], start: int) -> DataFrame:
+    """(source_file, _part, _rows, _start, _shift): where every part of the log begins.
+
+    ``_shift`` is what a position is more than the sheet row's number. It is null where rows have to be sorted.
+    """
     # One row per workbook, so this window without partitions stays small.
     before = Window.orderBy(*workbook_order).rowsBetween(Window.unboundedPreceding, -1)
-    files = (counted.groupBy(*workbook_order).agg(F.sum(_ROWS).alias("_file_rows"))
-             .select("source_file", (F.coalesce(F.sum("_file_rows").over(before), F.lit(0)) + start).alias("_file_start")))
-    earlier = Window.partitionBy("source_file").orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    return counted.join(files, "source_file").select(
-        "source_file", _BLOCK, _ROWS, (F.col("_file_start") + F.coalesce(F.sum(_ROWS).over(earlier), F.lit(0))).alias(_START))
+    files = (counted.groupBy(*workbook_order).agg(F.sum(_ROWS).alias("_file_rows"), F.count(F.lit(1)).alias("_file_parts"))
+             .select("source_file", (F.col("_file_rows") < F.col("_file_parts") * SPARSE_ROWS).alias("_sparse"),
+                     (F.coalesce(F.sum("_file_rows").over(before), F.lit(0)) + start).alias("_file_start")))
+    earlier = Window.partitionBy("source_file").orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    even = (F.col(_ROWS) == F.col("_sheet_rows")) & (F.col(_ROWS) == F.col("_last") - F.col("_first") + 1) & ~F.col("_sparse")
+    return (counted.join(files, "source_file")
+            .withColumn(_START, F.col("_file_start") + F.coalesce(F.sum(_ROWS).over(earlier), F.lit(0)))
+            .select("source_file", _PART, _ROWS, _START, F.when(even, F.col(_START) - F.col("_first")).alias(_SHIFT)))
+
+
+def block_shifts(parts: DataFrame) -> DataFrame:
+    """(source_file, _block, _shifts): the shifts of a block's parts, in order."""
+    size = BLOCK_ROWS // PART_ROWS
+    shifts = F.map_from_entries(F.collect_list(F.struct(F.pmod(_PART, F.lit(size)).cast("int"), _SHIFT)))
+    return (parts.groupBy("source_file", F.floor(F.col(_PART) / size).alias(_BLOCK)).agg(shifts.alias("_by_part"))
+            .select("source_file", _BLOCK, F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.try_element_at("_by_part", i)).alias("_shifts")))
 
 
 def with_sheet_positions(rows: DataFrame, out_col: str, workbook_order: Sequence[str] = ("source_file",), start: int = 0,
@@ -44,30 +75,32 @@ def with_sheet_positions(rows: DataFrame, out_col: str, workbook_order: Sequence
     Only the columns in ``keep`` (default: all) are returned beside the position. ``counted``
     may give the same rows before costly steps that the count doesn't need. Rows of one
     sheet row are ordered by what they hold, so copies may take each other's place and the
-    positions are the same whenever they are computed. A block crowded with copies is summed
+    positions are the same whenever they are computed. A part crowded with copies is summed
     up to one row for each different one before it is shuffled, and spread out again after.
     """
     kept = list(keep or rows.columns)
-    block = F.floor(F.col("sheet_row") / BLOCK_ROWS)
-    starts = materialize(block_starts((rows if counted is None else counted).withColumn(_BLOCK, block), workbook_order, start), "block-starts")
-    placed = rows.withColumn(_BLOCK, block).select(*{*kept, "source_file", "sheet_row"}, _BLOCK)
-    within = Window.partitionBy("source_file", _BLOCK).orderBy("sheet_row", F.xxhash64(*kept))
-
-    tasks = (starts.agg(F.sum(_ROWS)).first()[0] or 0) // task_rows
-
-    def numbered(part: DataFrame, blocks: DataFrame) -> DataFrame:
-        part = part.join(blocks.select("source_file", _BLOCK, _START), ["source_file", _BLOCK])
-        if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-            part = part.repartition(tasks, "source_file", _BLOCK)
-        return (part.withColumn(out_col, (F.col(_START) + F.row_number().over(within) - 1).cast("long")).select(*kept, out_col))
-
-    crowded = starts.where(F.col(_ROWS) > crowded_rows)
-    if crowded.isEmpty():
-        return numbered(placed, starts)
-    packed = (placed.join(crowded.select("source_file", _BLOCK, _START), ["source_file", _BLOCK])
+    parts = materialize(part_starts(part_rows(rows if counted is None else counted, workbook_order), workbook_order, start), "part-starts")
+    shifts = materialize(block_shifts(parts), "block-shifts")
+    placed = rows.select(*{*kept, "source_file", "sheet_row"})
+    part = F.pmod(F.floor(F.col("sheet_row") / PART_ROWS), F.lit(BLOCK_ROWS // PART_ROWS)).cast("int")
+    even = (placed.withColumn(_BLOCK, part_of(BLOCK_ROWS)).join(shifts, ["source_file", _BLOCK])
+            .select(*kept, (F.col("sheet_row") + F.get("_shifts", part)).alias(out_col)).where(F.col(out_col).isNotNull()))
+
+    uneven = parts.where(F.col(_SHIFT).isNull()).select("source_file", _PART, _ROWS, _START)
+    total, largest = uneven.agg(F.sum(_ROWS), F.max(_ROWS)).first()
+    if not total:
+        return even
+    placed = placed.withColumn(_PART, part_of(PART_ROWS))
+    within = Window.partitionBy("source_file", _PART).orderBy("sheet_row", F.xxhash64(*kept))
+    some = placed.join(uneven.where(F.col(_ROWS) <= crowded_rows).drop(_ROWS), ["source_file", _PART])
+    if total // task_rows > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        some = some.repartition(total // task_rows, "source_file", _PART)
+    numbered = even.unionByName(some.select(*kept, (F.col(_START) + F.row_number().over(within) - 1).cast("long").alias(out_col)))
+    if largest <= crowded_rows:
+        return numbered
+    packed = (placed.join(uneven.where(F.col(_ROWS) > crowded_rows).drop(_ROWS), ["source_file", _PART])
               .groupBy(*placed.columns, _START).agg(F.count(F.lit(1)).alias(_ROWS)))
     last = F.col(_START) + F.sum(_ROWS).over(within.rowsBetween(Window.unboundedPreceding, 0)) - 1
     spread = (packed.withColumn("_last", last)
               .withColumn(out_col, F.explode(F.sequence(F.col("_last") - F.col(_ROWS) + 1, F.col("_last")))))
-    return numbered(placed, starts.where(F.col(_ROWS) <= crowded_rows)).unionByName(
-        spread.select(*kept, F.col(out_col).cast("long").alias(out_col)))
+    return numbered.unionByName(spread.select(*kept, F.col(out_col).cast("long").alias(out_col)))
