@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.dates import truncate_to_day
+from ..operators.numbering import PART_ROWS, part_of, part_rows
 from ..workspace import materialize
 from .staging import LOG_FIELDS, number_rows, write_staging
 
@@ -19,10 +20,16 @@ def repair_rereads(lines: DataFrame, staging_path: str, quarantine_path: str) ->
 
     ``lines`` are staged values in any order. Equal lines on different sheet rows all stay.
     """
-    read = materialize(lines.groupBy(*LOG_FIELDS).agg(F.count(F.lit(1)).alias("times")), "sheet-rows")
+    # Copies lie in few parts of the sheets: only those are grouped, all other lines stay where they are.
+    parts = part_rows(lines)
+    copied = parts.where(F.col("_rows") > F.col("_sheet_rows")).select("source_file", "_part")
+    placed = lines.select(*LOG_FIELDS).withColumn("_part", part_of(PART_ROWS))
+    read = materialize(placed.join(copied, ["source_file", "_part"], "left_semi")
+                       .groupBy(*LOG_FIELDS).agg(F.count(F.lit(1)).alias("times")), "sheet-rows")
     surplus = read.where("times > 1").withColumn("copy", F.explode(F.sequence(F.lit(2), F.col("times"))))
     surplus.select(*LOG_FIELDS).write.mode("overwrite").parquet(quarantine_path)
-    return write_staging(number_rows(read.drop("times")), staging_path)
+    once = placed.join(copied, ["source_file", "_part"], "left_anti").select(*LOG_FIELDS).unionByName(read.drop("times"))
+    return write_staging(number_rows(once), staging_path)
 
 
 def write_by_landing_day(log: DataFrame, files: DataFrame, path: str) -> DataFrame:
