@@ -26,6 +26,22 @@ def test_lookup_with_guests_spreads_null_keys(spark):
     assert sum(1 for r in expected if r[1] is None and r[2] is None) == 100
 
 
+def test_a_log_is_only_shuffled_for_more_members_than_a_task_holds(spark):
+    # Made-up lines of three customers, of whom one is unknown, and of guests.
+    facts = spark.range(400).selectExpr("id as row_id", "nullif(id % 4, 0) as CustomerID")
+    dim = spark.createDataFrame([(1, 5), (2, 6)], "CustomerID long, customer_key long")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for members, shuffled in ((2, False), (1, True)):
+            found = joins.lookup_key(facts, dim, "CustomerID", "customer_key", spread_col=facts["row_id"], broadcast_members=members)
+            assert ("Exchange hash" in found._jdf.queryExecution().executedPlan().toString()) == shuffled
+            assert {tuple(r): r["count"] for r in found.groupBy("CustomerID", "customer_key").count().collect()} == {
+                (None, None, 100): 100, (1, 5, 100): 100, (2, 6, 100): 100, (3, None, 100): 100}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
 def test_star_without_broadcasts_matches(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     broadcast = LogRun(spark, data_dir).star
