@@ -66,7 +66,9 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, as little-endian 32-bit integers, and a digest of what they decode to."""
     ranks = read_ranks(default_vocabulary())
-    return decode_tokens(encode_texts(docs, ranks), ranks).select(
+    # Saved in between, so that no task keeps two Python workers and two lots of texts in memory.
+    encoded = materialize(encode_texts(docs, ranks), "token-ids")
+    return decode_tokens(encoded, ranks).select(
         "doc_id", F.expr("cast(length(token_ids) div 4 as bigint)").alias("n_tokens"), "token_ids", F.sha2("decoded", 256).alias("decoded_sha256")
     )
 

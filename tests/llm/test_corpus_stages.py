@@ -1,9 +1,12 @@
 """What the stages of the corpus pipeline drop and what they must leave alone."""
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from tillroll.llm import decontamination, license_scan, repeats, suffix_dedup
+from tillroll.llm import decontamination, fingerprints, license_scan, repeats, suffix_dedup
 from tillroll.llm.text_features import bounded_sample, within_bytes
 
 DOCS = "doc_id long, text string, source string"
@@ -58,3 +61,22 @@ def test_long_texts_full_of_matches_take_time_in_proportion():
     item = b" how many red mugs fit on the shelf above the "
     (n, words, items), = decontamination._hits([item * 20_000], [decontamination.WuManber([item])], {item: ["x"]})
     assert (n, len(words), items) == (200_000, 200_000, {"x"})
+
+
+def test_a_batch_of_many_texts_is_unpacked_slice_by_slice():
+    size = fingerprints.BATCH_BYTES
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(201), "text": ["x" * (size // 10)] * 200 + [None]})
+    tracemalloc.start()
+    rows = [(slice_.num_rows, len(texts)) for slice_, texts in fingerprints.text_batches([batch])]
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(n for n, _ in rows) == 201 and all(n == m for n, m in rows)
+    assert most < 4 * size
+
+
+def test_tokenizing_needs_one_python_worker_a_task(spark, capsys):
+    docs = spark.createDataFrame([(1, "a red mug", "a"), (2, None, "a")], DOCS)
+    tokens = corpus_pipeline.tokenize(spark, docs, "")
+    tokens.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert {r.doc_id: r.n_tokens > 0 for r in tokens.collect()} == {1: True, 2: False}

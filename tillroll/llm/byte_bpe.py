@@ -15,6 +15,7 @@ import base64
 import os
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -35,11 +36,18 @@ LEAF_TOKENS = 4096
 
 
 class Codec:
-    """Encodes and decodes with one vocabulary of ranked byte strings."""
+    """Encodes and decodes with one vocabulary of ranked byte strings; what only one of both needs is made on first use."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self._leaf = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self._tokens = {rank: token for token, rank in ranks.items()}
+        self._ranks = ranks
+
+    @cached_property
+    def _leaf(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=self._ranks, special_tokens={})
+
+    @cached_property
+    def _tokens(self) -> dict[int, bytes]:
+        return {rank: token for token, rank in self._ranks.items()}
 
     def _ids(self, text: str) -> np.ndarray:
         return self._leaf.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False)

@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15
@@ -132,15 +133,20 @@ def winnow(hashes: np.ndarray, width: int, inside: np.ndarray) -> np.ndarray:
 def text_batches(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Slices of the incoming batches with about BATCH_BYTES of text each, and their texts as UTF-8.
 
-    A null text counts as empty. A single longer text makes a slice of its own.
+    A null text counts as empty. A single longer text makes a slice of its own. Only one
+    slice's texts are held at a time, besides the batch itself.
     """
     for batch in batches:
-        texts = [x or b"" for x in batch.column(column).cast(pa.binary()).to_pylist()]
+        texts = batch.column(column).cast(pa.binary())
+
+        def part(begin: int, end: int) -> tuple[pa.RecordBatch, list[bytes]]:
+            return batch.slice(begin, end - begin), [x or b"" for x in texts.slice(begin, end - begin).to_pylist()]
+
         begin = held = 0
-        for i, text in enumerate(texts):
-            if held and held + len(text) > BATCH_BYTES:
-                yield batch.slice(begin, i - begin), texts[begin:i]
+        for i, length in enumerate(pc.fill_null(pc.binary_length(texts), 0).to_pylist()):
+            if held and held + length > BATCH_BYTES:
+                yield part(begin, i)
                 begin, held = i, 0
-            held += len(text) + 1
+            held += length + 1
         if held:
-            yield batch.slice(begin), texts[begin:]
+            yield part(begin, len(texts))
