@@ -72,6 +72,22 @@ def test_only_parts_with_copies_are_sorted_for_positions(spark):
     assert sorted(r.pos for r in numbered.select("pos").collect()) == list(range(len(rows)))
 
 
+def test_a_log_with_many_parts_is_not_shuffled_to_meet_them(spark):
+    # Made-up rows, of which one was read twice. No table counts as small enough for Spark to broadcast it.
+    rows = [("f1", 2 + i) for i in range(5_000)] + [("f1", 70)]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        numbered = numbering.with_sheet_positions(spark.createDataFrame(rows, "source_file string, sheet_row long"), "pos")
+        first, second = numbered._jdf.queryExecution().executedPlan().toString().split("Window", 1)
+        assert "BroadcastHashJoin" in first and "Exchange hash" not in first
+        # Plans print from the result down: rows are shuffled after those with a position were left out.
+        assert -1 < second.find("Exchange hash") < second.find("BroadcastHashJoin")
+        assert sorted(r.pos for r in numbered.collect()) == list(range(len(rows)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_dense_keys_rank_by_first_position(spark):
     members = spark.createDataFrame([("x", 40), ("y", 3), ("z", 17)], "code string, first long")
     got = {r.code: r.key for r in ordering.dense_keys(members, "first", "key").collect()}

@@ -23,6 +23,8 @@ TASK_ROWS = 1_000_000
 # Sheet rows of a part: one bit each of a long. Sheets whose parts have fewer rows than the second number are sorted too.
 PART_ROWS = 64
 SPARSE_ROWS = 8
+# Blocks whose shifts a task can hold: some 600 bytes each. So many have up to two billion log rows.
+BROADCAST_BLOCKS = 500_000
 
 _BLOCK, _PART, _START, _ROWS, _SHIFT = "_block", "_part", "_start", "_rows", "_shift"
 
@@ -81,25 +83,31 @@ def with_sheet_positions(rows: DataFrame, out_col: str, workbook_order: Sequence
     kept = list(keep or rows.columns)
     parts = materialize(part_starts(part_rows(rows if counted is None else counted, workbook_order), workbook_order, start), "part-starts")
     shifts = materialize(block_shifts(parts), "block-shifts")
+    if shifts.count() <= BROADCAST_BLOCKS:
+        shifts = F.broadcast(shifts)
     placed = rows.select(*{*kept, "source_file", "sheet_row"})
     part = F.pmod(F.floor(F.col("sheet_row") / PART_ROWS), F.lit(BLOCK_ROWS // PART_ROWS)).cast("int")
-    even = (placed.withColumn(_BLOCK, part_of(BLOCK_ROWS)).join(shifts, ["source_file", _BLOCK])
-            .select(*kept, (F.col("sheet_row") + F.get("_shifts", part)).alias(out_col)).where(F.col(out_col).isNotNull()))
+    shifted = (placed.withColumn(_BLOCK, part_of(BLOCK_ROWS)).join(shifts, ["source_file", _BLOCK])
+               .withColumn(out_col, F.col("sheet_row") + F.get("_shifts", part)))
+    even = shifted.select(*kept, out_col).where(F.col(out_col).isNotNull())
 
     uneven = parts.where(F.col(_SHIFT).isNull()).select("source_file", _PART, _ROWS, _START)
     total, largest = uneven.agg(F.sum(_ROWS), F.max(_ROWS)).first()
     if not total:
         return even
-    placed = placed.withColumn(_PART, part_of(PART_ROWS))
+    # The parts to sort may be too many to broadcast: rows of all others are left out before they could be shuffled to meet them.
+    unplaced = shifted.where(F.col(out_col).isNull()).select(*placed.columns, part_of(PART_ROWS).alias(_PART))
     within = Window.partitionBy("source_file", _PART).orderBy("sheet_row", F.xxhash64(*kept))
-    some = placed.join(uneven.where(F.col(_ROWS) <= crowded_rows).drop(_ROWS), ["source_file", _PART])
+    # No more than one part for each ``crowded_rows`` log rows.
+    crowded = F.broadcast(uneven.where(F.col(_ROWS) > crowded_rows).drop(_ROWS))
+    some = unplaced if largest <= crowded_rows else unplaced.join(crowded, ["source_file", _PART], "left_anti")
     if total // task_rows > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
         some = some.repartition(total // task_rows, "source_file", _PART)
+    some = some.join(uneven.where(F.col(_ROWS) <= crowded_rows).drop(_ROWS), ["source_file", _PART])
     numbered = even.unionByName(some.select(*kept, (F.col(_START) + F.row_number().over(within) - 1).cast("long").alias(out_col)))
     if largest <= crowded_rows:
         return numbered
-    packed = (placed.join(uneven.where(F.col(_ROWS) > crowded_rows).drop(_ROWS), ["source_file", _PART])
-              .groupBy(*placed.columns, _START).agg(F.count(F.lit(1)).alias(_ROWS)))
+    packed = unplaced.join(crowded, ["source_file", _PART]).groupBy(*unplaced.columns, _START).agg(F.count(F.lit(1)).alias(_ROWS))
     last = F.col(_START) + F.sum(_ROWS).over(within.rowsBetween(Window.unboundedPreceding, 0)) - 1
     spread = (packed.withColumn("_last", last)
               .withColumn(out_col, F.explode(F.sequence(F.col("_last") - F.col(_ROWS) + 1, F.col("_last")))))
