@@ -1,6 +1,7 @@
 """Cancelled lines and the purchases they undo, on made-up lines with known answers."""
 
 import datetime as dt
+import random
 
 from tillroll.plans import cancellations
 
@@ -22,6 +23,24 @@ def test_the_latest_purchase_with_enough_units_is_found(spark):
                      **{i: nothing for i in (10, 11, 12, 13, 14, 15)}}
 
 
+def test_random_lines_match_brute_force_and_only_months_with_cancellations_are_swept(spark):
+    # Made-up lines of two customers and codes over half a year.
+    draw = random.Random(5)
+    rows = [(i, f"{'C' if (gone := draw.random() < 0.2) else ''}{i}", draw.choice("AB"), draw.randint(1, 9) * (-1 if gone else 1),
+             day(draw.randint(1, 6), draw.randint(1, 9)), draw.choice((7, 8))) for i in range(400)]
+    rows += [(400 + i, str(400 + i), "kept", 1, day(2, 1), 7) for i in range(5)]  # never cancelled
+    staging = spark.createDataFrame(rows, "row_id long, InvoiceNo string, StockCode string, Quantity long, InvoiceDate timestamp_ntz, CustomerID long").repartition(3)
+    found = {r.row_id: r.purchase_row_id for r in cancellations.cancellation_matches(staging).collect()}
+
+    def undone(c):
+        fit = [p for p in rows if p[1][0] != "C" and p[2] == c[2] and p[5] == c[5] and p[4] <= c[4] and p[3] >= -c[3]]
+        return max(fit, key=lambda p: (p[4], p[0]))[0] if fit else None
+    assert found == {c[0]: undone(c) for c in rows if c[1][0] == "C"}
+    # A month's purchases that a later, larger one hides aren't carried on.
+    events = [(7, "A", 1, False, 5, 0, "1", 10), (7, "A", 2, True, 3, 1, "C2", 20), (7, "A", 2, True, 1, 2, "C3", 21), (7, "A", 3, False, 9, 3, "4", 30)]
+    assert list(cancellations._carried(iter(events))) == [(7, "A", 2, False, 5, 0, "1", 10)]
+
+
 def test_a_stack_holds_no_more_than_the_different_units():
     stack = cancellations.Stack()
     for i in range(100_000):

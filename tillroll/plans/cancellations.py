@@ -6,8 +6,8 @@ stack of purchases: a new one removes those before it with no more units, which
 never be the answer again. What is left has fewer units the later it is, so the answer is
 found by bisection, and a customer's whole history is no more than its distinct quantities.
 
-A busy customer and code is parted by month. The stacks that the months leave are few
-rows; merged in order, they give each month the stack to start from.
+A busy customer and code is parted by month. The purchases that stay on the stack at the end
+of a month are few; swept in order, they give each month with cancellations the ones to start from.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..workspace import materialize
@@ -24,10 +24,8 @@ from ..workspace import materialize
 COLUMNS = ["InvoiceNo", "StockCode", "Quantity", "InvoiceDate", "CustomerID"]
 
 _GROUP = ("CustomerID", "StockCode")
-_PURCHASE = "struct<units:long,row_id:long,invoice:string,at:timestamp_ntz>"
-_PURCHASE_ARROW = pa.struct([("units", pa.int64()), ("row_id", pa.int64()), ("invoice", pa.string()), ("at", pa.timestamp("us"))])
-# What a row is to the sweep, in the order in which rows of the same time are taken.
-CARRIED, PURCHASE, CANCELLATION = 0, 1, 2
+# What a sweep reads of each purchase or cancellation.
+_EVENT = [*_GROUP, "month", "cancelled", "units", "row_id", "InvoiceNo", "InvoiceDate"]
 
 
 class Stack:
@@ -53,9 +51,18 @@ class Stack:
         return self.purchases[low - 1] if low else None
 
 
+def _values(column: pa.Array) -> list:
+    """Plain Python values; days and times as the whole numbers that Arrow stores, which are far quicker to make."""
+    if pa.types.is_date32(column.type):
+        column = column.view(pa.int32())
+    elif pa.types.is_timestamp(column.type):
+        column = column.view(pa.int64())
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
+        yield from zip(*map(_values, batch.columns), strict=True)
 
 
 def _in_batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 8192) -> Iterator[pa.RecordBatch]:
@@ -73,39 +80,32 @@ def _in_batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 8192) -> I
         yield batch()
 
 
-def _stacks_left(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """(CustomerID, StockCode, month, stack) as each month's purchases leave it."""
-    for group, events in groupby(rows, key=lambda row: row[:3]):
-        stack = Stack()
-        for *_, kind, purchase, _ in events:
-            if kind == PURCHASE:
-                stack.push(purchase)
-        yield (*group, stack.purchases)
-
+def _carried(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """The purchases on the stack at the start of each month with cancellations, as events of that month.
 
-def _stacks_carried(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """(CustomerID, StockCode, month, stack) that each month starts from, where there is any."""
-    for group, months in groupby(rows, key=lambda row: row[:2]):
-        stack = Stack()
-        for *_, month, left in months:
-            if stack.purchases:
-                yield (*group, month, list(stack.purchases))
-            for purchase in left:
-                stack.push(purchase)
+    A month's cancellations come before its purchases here.
+    """
+    for group, events in groupby(rows, key=lambda row: row[:2]):
+        stack, begun = Stack(), None
+        for _, _, month, cancelled, units, row_id, invoice, at in events:
+            if not cancelled:
+                stack.push({"units": units, "row_id": row_id, "invoice": invoice, "at": at})
+            elif month != begun:
+                begun = month
+                for p in stack.purchases:
+                    yield (*group, month, False, p["units"], p["row_id"], p["invoice"], p["at"])
 
 
 def _matches(rows: Iterator[tuple]) -> Iterator[tuple]:
     """(row_id, purchase_row_id, purchase_invoice, purchase_date) of every cancellation."""
     for _, events in groupby(rows, key=lambda row: row[:3]):
         stack = Stack()
-        for *_, kind, event, carried in events:
-            if kind == CARRIED:
-                stack.purchases = carried
-            elif kind == PURCHASE:
-                stack.push(event)
+        for _, _, _, cancelled, units, row_id, invoice, at in events:
+            if not cancelled:
+                stack.push({"units": units, "row_id": row_id, "invoice": invoice, "at": at})
             else:
-                found = stack.latest(event["units"])
-                yield (event["row_id"], *((found["row_id"], found["invoice"], found["at"]) if found else (None, None, None)))
+                found = stack.latest(units)
+                yield (row_id, *((found["row_id"], found["invoice"], found["at"]) if found else (None, None, None)))
 
 
 def _swept(rows: DataFrame, step: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str, arrow: pa.Schema) -> DataFrame:
@@ -122,31 +122,31 @@ def cancellation_matches(staging: DataFrame) -> DataFrame:
     cancelled = F.coalesce(F.col("InvoiceNo").startswith("C"), F.lit(False))
     placed = F.col("CustomerID").isNotNull() & F.col("StockCode").isNotNull() & F.col("InvoiceDate").isNotNull()
     lines = staging.select(
-        *_GROUP, F.date_trunc("month", F.col("InvoiceDate")).cast("date").alias("month"), cancelled.alias("cancelled"), "InvoiceNo",
-        F.struct(F.abs("Quantity").alias("units"), "row_id", F.col("InvoiceNo").alias("invoice"), F.col("InvoiceDate").alias("at")).alias("event"),
+        *_GROUP, F.date_trunc("month", F.col("InvoiceDate")).cast("date").alias("month"), cancelled.alias("cancelled"),
+        F.abs("Quantity").alias("units"), "row_id", "InvoiceNo", "InvoiceDate",
         (placed & F.when(cancelled, F.col("Quantity") < 0).otherwise(F.col("Quantity") > 0)).alias("counts"))
-    asked = lines.where("cancelled and counts")
+    asked = lines.where("cancelled and counts").select(*_EVENT)
     # Most purchases are never cancelled: only customers and codes with a cancellation go on.
-    bought = lines.where("not cancelled and counts").join(asked.select(*_GROUP).distinct(), list(_GROUP), "left_semi")
-    columns = [*_GROUP, "month", "kind", "event", "stack"]
-    no_stack = F.lit(None).cast(f"array<{_PURCHASE}>").alias("stack")
+    bought = lines.where("not cancelled and counts").select(*_EVENT).join(asked.select(*_GROUP).distinct(), list(_GROUP), "left_semi")
+    month = Window.partitionBy(*_GROUP, "month")
+    later = month.orderBy(F.desc("InvoiceDate"), F.desc("row_id")).rowsBetween(Window.unboundedPreceding, -1)
+    later_units = F.max(F.when(~F.col("cancelled"), F.col("units"))).over(later)
     events = materialize(
-        bought.withColumn("kind", F.lit(PURCHASE)).unionByName(asked.withColumn("kind", F.lit(CANCELLATION)))
-        .select(*columns[:-1], no_stack), "cancellation-events")
-
-    def in_order(rows: DataFrame) -> DataFrame:
-        return (rows.repartition(*_GROUP, "month")
-                .sortWithinPartitions(*_GROUP, "month", F.col("kind") != CARRIED, "event.at", "kind", "event.row_id").select(*columns))
-
-    group = [("CustomerID", pa.int64()), ("StockCode", pa.string()), ("month", pa.date32())]
-    stacks = f"CustomerID long, StockCode string, month date, stack array<{_PURCHASE}>", pa.schema([*group, ("stack", pa.list_(_PURCHASE_ARROW))])
-    left = _swept(in_order(events), _stacks_left, *stacks)
-    carried = _swept(left.repartition(*_GROUP).sortWithinPartitions(*_GROUP, "month"), _stacks_carried, *stacks)
-    carried = carried.select(*_GROUP, "month", F.lit(CARRIED).alias("kind"), F.lit(None).cast(events.schema["event"].dataType).alias("event"), "stack")
+        bought.unionByName(asked).repartition(*_GROUP, "month")
+        .select(*_EVENT, (F.col("cancelled") | later_units.isNull() | (F.col("units") > later_units)).alias("stays"),
+                F.max("cancelled").over(month).alias("asked")), "cancellation-events")
+
+    event = ("CustomerID long, StockCode string, month date, cancelled boolean, units long, row_id long, InvoiceNo string, InvoiceDate timestamp_ntz",
+             pa.schema([("CustomerID", pa.int64()), ("StockCode", pa.string()), ("month", pa.date32()), ("cancelled", pa.bool_()), ("units", pa.int64()),
+                        ("row_id", pa.int64()), ("InvoiceNo", pa.string()), ("InvoiceDate", pa.timestamp("us"))]))
+    staying = events.where("stays").select(*_EVENT).repartition(*_GROUP)
+    carried = _swept(staying.sortWithinPartitions(*_GROUP, "month", F.desc("cancelled"), "InvoiceDate", "row_id"), _carried, *event)
+    swept = events.where("asked").select(*_EVENT).unionByName(carried).repartition(*_GROUP, "month")
     found = _swept(
-        in_order(events.unionByName(carried)), _matches, "row_id long, purchase_row_id long, purchase_invoice string, purchase_date timestamp_ntz",
+        swept.sortWithinPartitions(*_GROUP, "month", "InvoiceDate", "cancelled", "row_id"), _matches,
+        "row_id long, purchase_row_id long, purchase_invoice string, purchase_date timestamp_ntz",
         pa.schema([("row_id", pa.int64()), ("purchase_row_id", pa.int64()), ("purchase_invoice", pa.string()), ("purchase_date", pa.timestamp("us"))]))
-    return lines.where("cancelled").select("event.row_id", "InvoiceNo").join(found, "row_id", "left")
+    return lines.where("cancelled").select("row_id", "InvoiceNo").join(found, "row_id", "left")
 
 
 # Reference statement in DuckDB SQL over the landed tables, used by the tests. It
