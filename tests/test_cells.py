@@ -118,3 +118,17 @@ def test_customer_number_text(spark, landed):
         [cell("A.xlsx", 0, "Sheet1", 5, 8, "s", "abc")], schemas.SHEET_CELLS))
     with pytest.raises(Exception, match="CustomerID is not a number"):
         cells.decode_cells(bad, f).collect()
+
+
+def test_cells_are_not_shuffled_to_meet_their_headers(spark):
+    # Made-up cells. No table counts as small enough for Spark to broadcast it.
+    c = spark.createDataFrame([("f", 0, "Sheet1", 1 + i, 1, f"A{1 + i}", "s", "StockCode" if i == 0 else "007", None) for i in range(3)], schemas.SHEET_CELLS)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        decoded = cells.decode_cells(c, spark.createDataFrame([], schemas.WORKBOOK_FILES))
+        plan = decoded._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan
+        assert [r.StockCode for r in decoded.collect()] == ["007", "007"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

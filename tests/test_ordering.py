@@ -72,6 +72,20 @@ def test_only_parts_with_copies_are_sorted_for_positions(spark):
     assert sorted(r.pos for r in numbered.select("pos").collect()) == list(range(len(rows)))
 
 
+def test_values_are_made_after_rows_are_placed(spark):
+    # Made-up rows, of which one was read twice.
+    rows = [("f1", 2 + i, i) for i in range(300)] + [("f1", 70, 68)]
+    df = spark.createDataFrame(rows, "source_file string, sheet_row long, n long")
+    costly = lambda placed: placed.withColumn("n", F.sqrt("n"))
+    numbered = numbering.with_sheet_positions(df, "pos", values=costly)
+    plan = numbered._jdf.queryExecution().optimizedPlan().toString()
+    # Plans print from the result down. In both branches the root is taken above the join that tells them apart.
+    assert plan.count("SQRT") == 2
+    for branch in plan.split("SQRT")[1:]:
+        assert "Join" in branch
+    assert [r.pos for r in sorted(numbered.collect(), key=lambda r: (r.n, r.pos))] == list(range(301))
+
+
 def test_a_log_with_many_parts_is_not_shuffled_to_meet_them(spark):
     # Made-up rows, of which one was read twice. No table counts as small enough for Spark to broadcast it.
     rows = [("f1", 2 + i) for i in range(5_000)] + [("f1", 70)]

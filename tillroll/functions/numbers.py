@@ -33,7 +33,9 @@ def number_text(value: Column) -> Column:
     decimal = F.coalesce(shortest.try_cast("decimal(38,30)").cast("string"), shortest.try_cast("decimal(38,18)").cast("string"))
     as_integer = exact.cast("decimal(38,0)").cast("string")
     plain = F.regexp_replace(F.regexp_replace(decimal, "0+$", ""), "\\.$", "")
-    return (F.when(exact.isNotNull() & whole, as_integer)
+    # Most codes are plain integers already and need no arithmetic.
+    return (F.when(value.rlike("^(0|-?[1-9][0-9]{0,17})$"), value)
+            .when(exact.isNotNull() & whole, as_integer)
             .when(exact.isNotNull(), plain)
             .when(large.isNotNull(), large.cast("string"))
             .otherwise(value))

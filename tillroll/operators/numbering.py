@@ -8,7 +8,7 @@ gives its position. Only parts with copies or gaps are shuffled and sorted.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,12 +70,15 @@ def block_shifts(parts: DataFrame) -> DataFrame:
 
 def with_sheet_positions(rows: DataFrame, out_col: str, workbook_order: Sequence[str] = ("source_file",), start: int = 0,
                          keep: Sequence[str] | None = None, counted: DataFrame | None = None,
-                         crowded_rows: int = CROWDED_ROWS, task_rows: int = TASK_ROWS) -> DataFrame:
+                         crowded_rows: int = CROWDED_ROWS, task_rows: int = TASK_ROWS,
+                         values: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Add ``out_col``: dense positions from ``start`` on, by workbook, then sheet row.
 
     ``workbook_order`` names columns that order the workbooks, ``source_file`` among them.
     Only the columns in ``keep`` (default: all) are returned beside the position. ``counted``
-    may give the same rows before costly steps that the count doesn't need. Rows of one
+    may give the same rows before costly steps that the count doesn't need. ``values`` is such a
+    step that keeps every row: it is taken once a row, where the row is placed, although the log is read
+    again for the rows to sort. Rows of one
     sheet row are ordered by what they hold, so copies may take each other's place and the
     positions are the same whenever they are computed. A part crowded with copies is summed
     up to one row for each different one before it is shuffled, and spread out again after.
@@ -85,19 +88,20 @@ def with_sheet_positions(rows: DataFrame, out_col: str, workbook_order: Sequence
     shifts = materialize(block_shifts(parts), "block-shifts")
     if shifts.count() <= BROADCAST_BLOCKS:
         shifts = F.broadcast(shifts)
-    placed = rows.select(*{*kept, "source_file", "sheet_row"})
+    values = values or (lambda placed: placed)
     part = F.pmod(F.floor(F.col("sheet_row") / PART_ROWS), F.lit(BLOCK_ROWS // PART_ROWS)).cast("int")
-    shifted = (placed.withColumn(_BLOCK, part_of(BLOCK_ROWS)).join(shifts, ["source_file", _BLOCK])
+    shifted = (rows.withColumn(_BLOCK, part_of(BLOCK_ROWS)).join(shifts, ["source_file", _BLOCK])
                .withColumn(out_col, F.col("sheet_row") + F.get("_shifts", part)))
-    even = shifted.select(*kept, out_col).where(F.col(out_col).isNotNull())
+    even = values(shifted.where(F.col(out_col).isNotNull())).select(*kept, out_col)
 
     uneven = parts.where(F.col(_SHIFT).isNull()).select("source_file", _PART, _ROWS, _START)
     total, largest = uneven.agg(F.sum(_ROWS), F.max(_ROWS)).first()
     if not total:
         return even
     # The parts to sort may be too many to broadcast: rows of all others are left out before they could be shuffled to meet them.
-    unplaced = shifted.where(F.col(out_col).isNull()).select(*placed.columns, part_of(PART_ROWS).alias(_PART))
-    within = Window.partitionBy("source_file", _PART).orderBy("sheet_row", F.xxhash64(*kept))
+    unplaced = values(shifted.where(F.col(out_col).isNull())).select(*{*kept, "source_file", "sheet_row"}, part_of(PART_ROWS).alias(_PART))
+    # Sorting compares the first column fastest if it is a number.
+    within = Window.partitionBy(_PART, "source_file").orderBy("sheet_row", F.xxhash64(*kept))
     # No more than one part for each ``crowded_rows`` log rows.
     crowded = F.broadcast(uneven.where(F.col(_ROWS) > crowded_rows).drop(_ROWS))
     some = unplaced if largest <= crowded_rows else unplaced.join(crowded, ["source_file", _PART], "left_anti")

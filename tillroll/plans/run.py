@@ -81,7 +81,7 @@ class LogRun:
     @cached_property
     def numbered(self) -> DataFrame:
         """Staging rows for a single use: each further one would compute them anew."""
-        return staging_plan.number_rows(self.lines, columns=self.columns, log=self.log)
+        return staging_plan.number_rows(self.log, columns=self.columns, values=lambda rows: staging_plan.checked(staging_plan.clean(rows)))
 
     @cached_property
     def staging(self) -> DataFrame:

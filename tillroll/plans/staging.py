@@ -9,7 +9,7 @@ Copies of a row keep adjacent positions; no row is dropped or merged.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,22 +82,24 @@ def checked(cleaned: DataFrame) -> DataFrame:
                          & (F.coalesce(F.year("InvoiceDate"), F.lit(0)) < 1_000_000))
 
 
-def number_rows(cleaned: DataFrame, workbook_order: Sequence[str] = ("source_file",),
-                start: int = 0, columns: Sequence[str] | None = None, log: DataFrame | None = None) -> DataFrame:
-    """Give cleaned log rows their ``row_id`` and the staging column order.
+def number_rows(rows: DataFrame, workbook_order: Sequence[str] = ("source_file",),
+                start: int = 0, columns: Sequence[str] | None = None, log: DataFrame | None = None,
+                values: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Give log rows their ``row_id`` and the staging column order.
 
     Workbooks are numbered in the order of the columns in ``workbook_order``. ``columns``
-    names the staging columns to keep beside the number (default: all). ``log``, the rows
-    before cleaning, is enough to count them.
+    names the staging columns to keep beside the number (default: all). ``rows`` are cleaned, or
+    ``values`` cleans them once they are placed. If they are, ``log``, the rows before cleaning, is
+    enough to count them.
     """
     kept = [c for c in schemas.STAGING.fieldNames()
             if c != "row_id" and (columns is None or c in columns)]
-    return with_sheet_positions(cleaned, "row_id", workbook_order, start, kept, log).select("row_id", *kept)
+    return with_sheet_positions(rows, "row_id", workbook_order, start, kept, log, values=values).select("row_id", *kept)
 
 
 def build_staging(log: DataFrame, missing_text: str | None = MISSING_TEXT) -> DataFrame:
     """Cleaned and numbered staging rows from a raw log; only the row counts are computed at once."""
-    return number_rows(clean(log, missing_text), log=log)
+    return number_rows(log, values=lambda rows: clean(rows, missing_text))
 
 
 def write_staging(staging: DataFrame, path: str) -> DataFrame:

@@ -28,6 +28,9 @@ NUMBER_CELL = "n"
 BOOLEAN_CELL = "b"
 ERROR_CELL = "e"
 
+# Header cells that a task can hold, some 150 bytes each: eight for a workbook.
+BROADCAST_HEADERS = 1_000_000
+
 _TEXT_COLUMNS = ("InvoiceNo", "StockCode", "Description", "Country")
 _NUMBER_COLUMNS = ("Quantity", "UnitPrice", "CustomerID")
 
@@ -99,8 +102,9 @@ def decode_cells(cells: DataFrame, files: DataFrame, sheet: int | str = 0) -> Da
         "source_file", "row_num", "col_num", "cell_type", "value")
     headers = header_columns(chosen).join(
         files.select("source_file", "date1904"), "source_file", "left")
-    # One row per workbook and log column: broadcast only while that is small.
-    headers = headers
+    # One row per workbook and log column. Spark takes it to be as large as the cells, and would shuffle them all.
+    if header_columns(chosen).count() <= BROADCAST_HEADERS:
+        headers = F.broadcast(headers)
     body = chosen.where(F.col("row_num") >= 2).join(
         headers, ["source_file", "col_num"], "left")
 
@@ -118,7 +122,8 @@ def decode_cells(cells: DataFrame, files: DataFrame, sheet: int | str = 0) -> Da
         # At most one cell per (row, log column), so max() simply picks it.
         return F.max(F.when(F.col("header") == column, F.col(source))).alias(column)
 
-    rows = typed.groupBy("source_file", "row_num").agg(
+    # Spark sorts for the text columns, which is fastest by a number first.
+    rows = typed.groupBy("row_num", "source_file").agg(
         *[pick(c, "_text") for c in _TEXT_COLUMNS],
         *[pick(c, "_number") for c in _NUMBER_COLUMNS],
         pick("InvoiceDate", "_time"))
