@@ -34,7 +34,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
-from ..functions.dates import truncate_to_day
 from ..functions.numbers import money
 from ..operators.ordering import dense_keys
 from ..plans import refresh as refresh_plan
@@ -72,17 +71,17 @@ SEED_BATCH = -1
 REFRESH_BATCH = -2
 
 
-def _for_batch(dim: DataFrame, staged: DataFrame, key: str) -> DataFrame:
-    """Dimension rows whose natural key occurs in the batch (null day included).
+def _for_batch(dim: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """Dimension rows whose natural key is among the batch's members (null day included).
 
     The lookups that follow then join the batch with a table no larger than the
     batch itself.
     """
     if key == "invoice_date":
-        keys = staged.select(truncate_to_day(F.col("InvoiceDate")).alias("_key")).distinct()
+        keys = members.select(F.col(key).alias("_key"))
         return dim.join(keys, dim["invoice_date"].eqNullSafe(F.col("_key")),
                         "left_semi")
-    keys = staged.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull()).distinct()
+    keys = members.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull())
     return dim.join(keys, dim[key] == F.col("_key"), "left_semi")
 
 
@@ -238,13 +237,13 @@ class IncrementalStar:
 
     def _stage(self, files: DataFrame, batch_id: int, ends: dict[str, int]) -> DataFrame:
         """Write the batch's staging rows and move ``ends`` past them."""
-        read = self._batch_rows(self.lines, files)
         decoded = decode_cells(self._batch_rows(self.cells, files),
                                files.select("source_file", "date1904"))
-        log = staging_plan.log_from(read, decoded).join(
+        # The join that adds the arrival also picks the batch's lines.
+        log = staging_plan.log_from(self.lines, decoded).join(
             files.select("source_file", "arrived_at"), "source_file", "inner")
         numbered = staging_plan.number_rows(
-            staging_plan.clean(log), ("arrived_at", "source_file"), start=ends["next_row_id"], log=log)
+            log, ("arrived_at", "source_file"), start=ends["next_row_id"], values=staging_plan.clean)
         path = self._batch_path("staging", batch_id)
         ends["next_row_id"] += star_plan.write_table(numbered, path)
         return self.spark.read.schema(schemas.STAGING).parquet(path)
@@ -253,28 +252,30 @@ class IncrementalStar:
         """Write the batch's new members and facts, and move the last keys in ``ends`` past the members."""
         known: dict[str, DataFrame] = {}
 
-        def find_known(name: str, key: str) -> DataFrame:
+        def find_known(name: str, members: DataFrame, key: str) -> DataFrame:
             """The batch's members that the dimension has already: read once, for new members and facts alike."""
             dim = self.committed(name, before=batch_id).drop(BATCH)
-            known[name] = materialize(_for_batch(dim, staged, key), f"known-{name}")
+            known[name] = materialize(_for_batch(dim, members, key), f"known-{name}")
             return known[name]
 
         def insert(name: str, fresh: DataFrame) -> int:
             return star_plan.write_table(fresh.select(*schemas.STAR_TABLES[name].fieldNames()), self._batch_path(name, batch_id))
 
         def new_customers() -> None:
-            fresh = star_plan.customer_members(staged).join(find_known("dim_customers", "CustomerID"), "CustomerID", "left_anti")
+            members = materialize(star_plan.customer_members(staged), "batch-customers")
+            fresh = members.join(find_known("dim_customers", members, "CustomerID"), "CustomerID", "left_anti")
             ends["last_customer_key"] += insert("dim_customers", dense_keys(
                 fresh, "first_row_id", "customer_key", ends["last_customer_key"], name="new-customers"))
 
         def new_products() -> None:
-            fresh = star_plan.product_members(staged).join(find_known("dim_products", "StockCode"), "StockCode", "left_anti")
+            members = materialize(star_plan.product_members(staged), "batch-products")
+            fresh = members.join(find_known("dim_products", members, "StockCode"), "StockCode", "left_anti")
             ends["last_product_key"] += insert("dim_products", dense_keys(
                 fresh, "first_row_id", "product_key", ends["last_product_key"], name="new-products"))
 
         def new_days() -> None:
-            days = star_plan.positional_date_key(staged)
-            seen = find_known("dim_date", "invoice_date").select(F.col("invoice_date").alias("_seen"))
+            days = materialize(star_plan.positional_date_key(staged), "batch-days")
+            seen = find_known("dim_date", days, "invoice_date").select(F.col("invoice_date").alias("_seen"))
             insert("dim_date", star_plan.date_attributes(
                 days.join(seen, days["invoice_date"].eqNullSafe(seen["_seen"]), "left_anti")))
 
@@ -298,11 +299,12 @@ class IncrementalStar:
         Lines update the month of their own date however late they land: a
         month's revenue is the sum of its partials over all committed batches.
         """
-        months = (fact.groupBy(F.year("invoice_date").cast("int").alias("year"),
-                               F.month("invoice_date").cast("int").alias("month"))
-                  .agg(F.sum(money(F.col("line_total"))).alias("partial")))
-        products = (fact.groupBy("product_key")
-                    .agg(F.sum(money(F.col("line_total"))).alias("partial")))
+        # Exact amounts are costly to make of doubles, so that the fact is summed once for both.
+        sums = materialize(fact.groupBy(F.year("invoice_date").cast("int").alias("year"),
+                                        F.month("invoice_date").cast("int").alias("month"), "product_key")
+                           .agg(F.sum(money(F.col("line_total"))).alias("partial")), "revenue-sums")
+        months = sums.groupBy("year", "month").agg(F.sum("partial").alias("partial"))
+        products = sums.groupBy("product_key").agg(F.sum("partial").alias("partial"))
         star_plan.run_concurrently({
             name: (lambda n=name, df=df: df.write.mode("overwrite").parquet(self._batch_path(n, batch_id)))
             for name, df in (("rollup_months", months), ("rollup_products", products))})
